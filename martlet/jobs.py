@@ -8,11 +8,18 @@ folder (``spark.checkpoint.dir``).
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from martlet.operators import reports
+from martlet.model import PRIMARY_KEYS, SALES_FACTS, TABLE_SCHEMAS, conform
+from martlet.operators import audit, feed, generate, reports, timings, warehouse
+from martlet.plans import lab
 from martlet.plans.layout import SNOWFLAKE, STAR, Layout
-from martlet.sources.tables import read_sources
+from martlet.session import fresh_dir
+from martlet.sources.csv import read_csv, write_csv
+from martlet.sources.tables import read_sources, read_table
 
 # Tables each layout's reports read; the rest of the sources are never touched.
 _REPORT_SOURCES = [
@@ -78,3 +85,306 @@ def category_region_quarter_approx(spark: SparkSession, folder: str) -> DataFram
     return reports.category_region_quarter(
         source_layout(spark, folder, SNOWFLAKE), approximate_customers=True
     )
+
+
+# Star dimensions and warehouse builds ---------------------------------------
+
+
+def star_dim_product(spark: SparkSession, folder: str) -> DataFrame:
+    s = read_sources(spark, folder, ["products", "subcategories", "categories"])
+    return warehouse.flatten_product(s["products"], s["subcategories"], s["categories"])
+
+
+def star_dim_customer(spark: SparkSession, folder: str) -> DataFrame:
+    s = read_sources(spark, folder, ["customers", "cities", "regions", "countries"])
+    return warehouse.flatten_customer(s["customers"], s["cities"], s["regions"], s["countries"])
+
+
+def star_dim_salesperson(spark: SparkSession, folder: str) -> DataFrame:
+    s = read_sources(spark, folder, ["sales_people", "regions", "countries"])
+    return warehouse.flatten_salesperson(s["sales_people"], s["regions"], s["countries"])
+
+
+def warehouse_row_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Row count of every table of both layouts, as (layout, table_name, row_count)."""
+    sources = read_sources(spark, folder)
+    star = warehouse.row_counts(warehouse.star_tables(sources))
+    snow = warehouse.row_counts(warehouse.snowflake_tables(sources))
+    return star.select(F.lit(STAR).alias("layout"), "*").unionByName(
+        snow.select(F.lit(SNOWFLAKE).alias("layout"), "*")
+    )
+
+
+def build_star_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the star layout under a fresh folder; (table_name, row_count) as written."""
+    tables = warehouse.star_tables(read_sources(spark, folder))
+    return warehouse.store_tables(spark, tables, fresh_dir(spark, "star"))
+
+
+def build_snowflake_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    tables = warehouse.snowflake_tables(read_sources(spark, folder))
+    return warehouse.store_tables(spark, tables, fresh_dir(spark, "snowflake"))
+
+
+def conform_sales_facts(spark: SparkSession, folder: str) -> DataFrame:
+    return conform(read_table(spark, folder, "sales_facts"), SALES_FACTS)
+
+
+def fact_partitioned_write(spark: SparkSession, folder: str) -> DataFrame:
+    """Store facts partitioned by sale_year; rows per sale_year as stored."""
+    s = read_sources(spark, folder, ["sales_facts", "time_dimension"])
+    path = fresh_dir(spark, "facts_by_year")
+    warehouse.write_facts_by_year(warehouse.facts_with_year(s["sales_facts"], s["time_dimension"]), path)
+    return (
+        spark.read.parquet(path)
+        .groupBy("sale_year")
+        .agg(F.count(F.lit(1)).alias("row_count"))
+        .select(F.col("sale_year").cast("int"), "row_count")
+    )
+
+
+def monthly_trend_from_partitions(spark: SparkSession, path: str, calendar: DataFrame, year: int) -> DataFrame:
+    """The monthly trend read from a year-partitioned fact table, scanning one year folder."""
+    facts = spark.read.parquet(path).where(F.col("sale_year") == year).select("time_id", "total_amount")
+    months = calendar.where(F.col("year") == year).select("time_id", "month", "month_name")
+    return reports.monthly_totals(facts.join(months, "time_id"))
+
+
+def monthly_trend_partitioned(spark: SparkSession, folder: str, year: int = 2023) -> DataFrame:
+    s = read_sources(spark, folder, ["sales_facts", "time_dimension"])
+    path = fresh_dir(spark, "facts_by_year")
+    warehouse.write_facts_by_year(warehouse.facts_with_year(s["sales_facts"], s["time_dimension"]), path)
+    return monthly_trend_from_partitions(spark, path, s["time_dimension"], year)
+
+
+def csv_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every source table and the timing log as CSV, read back, compare as multisets."""
+    root = fresh_dir(spark, "csv")
+    frames = []
+    for name, schema in TABLE_SCHEMAS.items():
+        original = read_table(spark, folder, name)
+        write_csv(original, f"{root}/{name}")
+        back = read_csv(spark, f"{root}/{name}", schema)
+        frames.append(
+            audit.mismatched_rows(original, back).select(
+                F.lit(name).alias("table_name"),
+                F.col("left_rows").alias("rows_written"),
+                F.col("right_rows").alias("rows_read"),
+                "mismatched_rows",
+            )
+        )
+    out = frames[0]
+    for df in frames[1:]:
+        out = out.unionByName(df)
+    return out
+
+
+# Audits ------------------------------------------------------------------------
+
+
+def audit_primary_keys(spark: SparkSession, folder: str) -> DataFrame:
+    return audit.primary_keys(read_sources(spark, folder))
+
+
+def audit_not_null(spark: SparkSession, folder: str) -> DataFrame:
+    sources = read_sources(spark, folder)
+    sources["sales_facts"] = conform(sources["sales_facts"], SALES_FACTS)
+    return audit.not_null(sources)
+
+
+def audit_unique(spark: SparkSession, folder: str) -> DataFrame:
+    return audit.unique(read_sources(spark, folder, ["countries", "categories"]))
+
+
+def audit_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
+    return audit.foreign_keys(read_sources(spark, folder))
+
+
+def audit_star_keys(spark: SparkSession, folder: str) -> DataFrame:
+    return audit.star_keys(source_layout(spark, folder, STAR))
+
+
+def layout_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    sources = read_sources(spark, folder)
+    return audit.reconcile_layouts(
+        Layout.from_sources(STAR, sources), Layout.from_sources(SNOWFLAKE, sources)
+    )
+
+
+def orphan_fact_keys(spark: SparkSession, folder: str) -> DataFrame:
+    return audit.orphan_fact_keys(
+        read_sources(spark, folder, ["sales_facts", "products", "customers", "sales_people", "time_dimension"])
+    )
+
+
+# Sales feed --------------------------------------------------------------------
+
+
+def dedupe_products(spark: SparkSession, folder: str) -> DataFrame:
+    return feed.dedupe_products(read_table(spark, folder, "products"))
+
+
+def dedupe_sales_facts(spark: SparkSession, folder: str) -> DataFrame:
+    return feed.latest_deliveries(read_table(spark, folder, "sales_facts"))
+
+
+def repeated_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    return feed.repeated_deliveries(read_table(spark, folder, "sales_facts"))
+
+
+def fact_price_drift(spark: SparkSession, folder: str) -> DataFrame:
+    s = read_sources(spark, folder, ["sales_facts", "products"])
+    return feed.price_drift(s["sales_facts"], s["products"])
+
+
+def late_arrivals_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    s = read_sources(spark, folder, ["sales_facts", "time_dimension"])
+    return feed.late_arrivals_by_month(s["sales_facts"], s["time_dimension"])
+
+
+def net_amount(spark: SparkSession, folder: str) -> DataFrame:
+    return feed.net_amounts(read_table(spark, folder, "sales_facts"))
+
+
+def validate_sales_facts(spark: SparkSession, folder: str) -> DataFrame:
+    """Store failing deliveries with reasons and passing rows; return the failing ones."""
+    s = read_sources(spark, folder, ["sales_facts", "products", "customers", "sales_people", "time_dimension"])
+    root = fresh_dir(spark, "validated_facts")
+    checked = feed.check_deliveries(
+        s["sales_facts"], s["products"], s["customers"], s["sales_people"], s["time_dimension"]
+    )
+    checked.write.mode("overwrite").parquet(f"{root}/checked")
+    stored = spark.read.parquet(f"{root}/checked")
+    feed.quarantined(stored).write.mode("overwrite").parquet(f"{root}/quarantine")
+    feed.passing(stored).write.mode("overwrite").parquet(f"{root}/sales_facts")
+    return spark.read.parquet(f"{root}/quarantine")
+
+
+# Timing log --------------------------------------------------------------------
+
+
+def load_query_timings(spark: SparkSession, folder: str) -> DataFrame:
+    """Store failed measurements apart and the clean log; return the clean log."""
+    log = read_table(spark, folder, "query_timings")
+    root = fresh_dir(spark, "query_timings")
+    timings.failed_measurements(log).write.mode("overwrite").parquet(f"{root}/quarantine")
+    timings.clean_measurements(log).write.mode("overwrite").parquet(f"{root}/query_timings")
+    return spark.read.parquet(f"{root}/query_timings")
+
+
+def variant_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    return timings.compare_variants(read_table(spark, folder, "query_timings"))
+
+
+def variant_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return timings.summarize_variants(timings.compare_variants(read_table(spark, folder, "query_timings")))
+
+
+def timing_percentiles_approx(spark: SparkSession, folder: str) -> DataFrame:
+    return timings.timing_percentiles(read_table(spark, folder, "query_timings"))
+
+
+# Generation, sized like the given tables ----------------------------------------
+
+SEED = 42
+
+
+def sizes_like(spark: SparkSession, folder: str) -> tuple[generate.Sizes, dt.date]:
+    """Generation sizes equal to the given tables' distinct key counts, and the
+    calendar's range; ``as_of`` is the calendar's last day."""
+    s = read_sources(spark, folder)
+    counts = {
+        name: F.count_distinct(PRIMARY_KEYS[name]).alias(name)
+        for name in ["countries", "regions", "cities", "categories", "products", "customers", "sales_people"]
+    }
+    first = [
+        s[name].agg(expr).select(F.lit(name).alias("t"), F.col(name).alias("n"))
+        for name, expr in counts.items()
+    ]
+    first.append(s["sales_facts"].agg(F.count(F.lit(1)).alias("n")).select(F.lit("facts").alias("t"), "n"))
+    known = first[0]
+    for df in first[1:]:
+        known = known.unionByName(df)
+    n = {row["t"]: int(row["n"]) for row in known.collect()}
+    span = s["time_dimension"].agg(F.min("date").alias("a"), F.max("date").alias("b")).first()
+    sizes = generate.Sizes(
+        countries=n["countries"],
+        regions=n["regions"],
+        cities=n["cities"],
+        categories=n["categories"],
+        products=n["products"],
+        customers=n["customers"],
+        salespeople=n["sales_people"],
+        facts=n["facts"],
+        calendar_start=span["a"],
+        calendar_end=span["b"],
+    )
+    return sizes, span["b"]
+
+
+def gen_geography(spark: SparkSession, folder: str) -> DataFrame:
+    """Generate countries, regions and cities, store them as three tables, return them as levels."""
+    sizes, _ = sizes_like(spark, folder)
+    root = fresh_dir(spark, "geography")
+    written = {}
+    for name, df in generate.geography(spark, SEED, sizes).items():
+        df.write.mode("overwrite").parquet(f"{root}/{name}")
+        written[name] = spark.read.parquet(f"{root}/{name}")
+    return generate.geography_levels(written)
+
+
+def gen_taxonomy(spark: SparkSession, folder: str) -> DataFrame:
+    """Generate categories and subcategories, store them as two tables, return them joined."""
+    sizes, _ = sizes_like(spark, folder)
+    root = fresh_dir(spark, "taxonomy")
+    written = {}
+    for name, df in generate.taxonomy(spark, SEED, sizes).items():
+        df.write.mode("overwrite").parquet(f"{root}/{name}")
+        written[name] = spark.read.parquet(f"{root}/{name}")
+    return generate.taxonomy_rows(written)
+
+
+def gen_products(spark: SparkSession, folder: str) -> DataFrame:
+    sizes, _ = sizes_like(spark, folder)
+    return generate.products(spark, SEED, sizes)
+
+
+def gen_customers(spark: SparkSession, folder: str) -> DataFrame:
+    sizes, as_of = sizes_like(spark, folder)
+    return generate.customers(spark, SEED, as_of, sizes)
+
+
+def gen_salespeople(spark: SparkSession, folder: str) -> DataFrame:
+    sizes, as_of = sizes_like(spark, folder)
+    return generate.salespeople(spark, SEED, as_of, sizes)
+
+
+def gen_calendar(spark: SparkSession, folder: str) -> DataFrame:
+    sizes, _ = sizes_like(spark, folder)
+    return generate.calendar(spark, sizes.calendar_start, sizes.calendar_end)
+
+
+def gen_sales_facts(spark: SparkSession, folder: str) -> DataFrame:
+    sizes, _ = sizes_like(spark, folder)
+    return generate.sales_facts(spark, SEED, generate.products(spark, SEED, sizes), sizes)
+
+
+def generate_source_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Generate the ten source tables as headed CSV; (table_name, row_count) as written."""
+    sizes, as_of = sizes_like(spark, folder)
+    return lab.generate_sources(spark, fresh_dir(spark, "generated"), SEED, as_of, sizes)
+
+
+# The layout comparison exercise ---------------------------------------------------
+
+
+def compare_layouts(spark: SparkSession, folder: str) -> DataFrame:
+    """Store both layouts, time each report on each, log the timings; one row per report and layout."""
+    measured, _ = lab.compare_layouts(spark, read_sources(spark, folder), fresh_dir(spark, "layouts"))
+    return measured
+
+
+def lab_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Generate sources sized like the given tables, build, time and summarize both layouts."""
+    sizes, as_of = sizes_like(spark, folder)
+    return lab.lab_run(spark, fresh_dir(spark, "lab"), SEED, as_of, sizes)

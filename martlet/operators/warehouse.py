@@ -8,7 +8,7 @@ size-checked planner broadcasts them; the growing tables are never hinted.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martlet.model import SALES_FACTS, SNOWFLAKE_NAMES, SOURCE_TABLES, conform
@@ -96,3 +96,94 @@ def row_counts(tables: dict[str, DataFrame], names: list[str] | None = None) ->
     for df in counts[1:]:
         out = out.unionByName(df)
     return out
+
+
+def store_tables(spark: SparkSession, tables: dict[str, DataFrame], root: str) -> DataFrame:
+    """Write each table to ``root/<name>``, replacing earlier contents.
+
+    Returns (table_name, row_count) counted from the written files, so the
+    counts describe what was stored. A failed write raises.
+    """
+    for name, df in tables.items():
+        df.write.mode("overwrite").parquet(f"{root}/{name}")
+    return row_counts({name: spark.read.parquet(f"{root}/{name}") for name in tables})
+
+
+def facts_with_year(feed: DataFrame, calendar: DataFrame) -> DataFrame:
+    """The feed with sale_year, the calendar year of its time_id (null outside the calendar)."""
+    years = calendar.select("time_id", F.col("year").alias("sale_year"))
+    return feed.join(years, "time_id", "left").select(*feed.columns, "sale_year")
+
+
+def write_facts_by_year(facts: DataFrame, path: str) -> None:
+    """Store facts partitioned by sale_year, rows ordered by day within each year.
+
+    Range partitioning on (sale_year, time_id, sale_id) gives each task a
+    contiguous run of days, so every year folder holds few files whose row
+    groups cover narrow time_id ranges; sale_id in the range key lets one busy
+    day span several tasks instead of landing whole in one.
+    """
+    (
+        facts.repartitionByRange("sale_year", "time_id", "sale_id")
+        .sortWithinPartitions("sale_year", "time_id")
+        .write.mode("overwrite")
+        .partitionBy("sale_year")
+        .parquet(path)
+    )
+
+
+# Reference SQL over the source tables.
+
+STAR_DIM_PRODUCT_SQL = """
+SELECT p.product_id, p.product_name, p.product_code, p.unit_price, s.subcategory_name, c.category_name
+FROM products p
+JOIN subcategories s ON p.subcategory_id = s.subcategory_id
+JOIN categories c ON s.category_id = c.category_id
+"""
+
+STAR_DIM_CUSTOMER_SQL = """
+SELECT cu.customer_id, cu.customer_name, cu.email, cu.phone, cu.registration_date,
+       ci.city_name, r.region_name, co.country_name
+FROM customers cu
+JOIN cities ci ON cu.city_id = ci.city_id
+JOIN regions r ON ci.region_id = r.region_id
+JOIN countries co ON r.country_id = co.country_id
+"""
+
+STAR_DIM_SALESPERSON_SQL = """
+SELECT sp.salesperson_id, sp.salesperson_name, sp.hire_date, r.region_name, co.country_name
+FROM sales_people sp
+JOIN regions r ON sp.region_id = r.region_id
+JOIN countries co ON r.country_id = co.country_id
+"""
+
+_STAR_COUNTS = [
+    ("dim_product", f"SELECT COUNT(*) FROM ({STAR_DIM_PRODUCT_SQL})"),
+    ("dim_customer", f"SELECT COUNT(*) FROM ({STAR_DIM_CUSTOMER_SQL})"),
+    ("dim_salesperson", f"SELECT COUNT(*) FROM ({STAR_DIM_SALESPERSON_SQL})"),
+    ("dim_time", "SELECT COUNT(*) FROM time_dimension"),
+    ("sales_facts", "SELECT COUNT(*) FROM sales_facts"),
+]
+_SNOWFLAKE_COUNTS = [(SNOWFLAKE_NAMES[t], f"SELECT COUNT(*) FROM {t}") for t in SOURCE_TABLES]
+
+BUILD_STAR_WAREHOUSE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, ({count}) AS row_count" for name, count in _STAR_COUNTS
+)
+BUILD_SNOWFLAKE_WAREHOUSE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, ({count}) AS row_count" for name, count in _SNOWFLAKE_COUNTS
+)
+WAREHOUSE_ROW_COUNTS_SQL = "\nUNION ALL\n".join(
+    [f"SELECT 'star' AS layout, '{n}' AS table_name, ({c}) AS row_count" for n, c in _STAR_COUNTS]
+    + [f"SELECT 'snowflake' AS layout, '{n}' AS table_name, ({c}) AS row_count" for n, c in _SNOWFLAKE_COUNTS]
+)
+
+FACT_PARTITIONED_WRITE_SQL = """
+SELECT t.year AS sale_year, COUNT(*) AS row_count
+FROM sales_facts f LEFT JOIN time_dimension t ON f.time_id = t.time_id
+GROUP BY t.year
+"""
+
+CONFORM_SALES_FACTS_SQL = """
+SELECT sale_id, time_id, product_id, customer_id, salesperson_id, quantity, unit_price, discount, total_amount
+FROM sales_facts
+"""
