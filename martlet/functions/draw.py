@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 def draw(seed: int, tag: str, row_id: str | Column = "id") -> Column:
     """A non-negative 63-bit pseudo-random integer for this (seed, tag, row)."""
     rid = F.col(row_id) if isinstance(row_id, str) else row_id
-    return F.xxhash64(F.lit(seed), F.lit(tag), rid) & F.lit(0x7FFFFFFFFFFFFFFF)
+    return F.xxhash64(F.lit(seed), F.lit(tag), rid).bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF))
 
 
 def uniform_int(seed: int, tag: str, low: int, high: int, row_id: str | Column = "id") -> Column:
