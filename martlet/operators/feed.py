@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from martlet.functions.money import net_amount
 from martlet.model import PRODUCTS, SALES_FEED
+from martlet.plans.joins import broadcast_if_small, materialize
 
 FEED_COLUMNS = [f.name for f in SALES_FEED.fields]
 DELIVERY = ["sale_id", "ingested_at"]
@@ -139,18 +140,21 @@ RULES = [
 def _flag_orphans(feed: DataFrame, column: str, parent: DataFrame, flag: str) -> DataFrame:
     """Add boolean ``flag``: the row's non-null ``column`` matches no parent key.
 
-    The orphan keys are found from the feed's distinct keys first, so the
-    row-level join meets only keys that really are missing; a key carried by a
-    large share of the feed is reduced map-side before it is shuffled.
+    The orphan keys come from the feed's distinct keys, reduced map-side, so a
+    key carried by a large share of the feed costs one row. They are stored
+    once and counted; when they are few they are broadcast and the flag costs
+    no shuffle of the feed, otherwise the join falls back to a shuffle join.
     """
-    orphans = (
+    orphans = materialize(
         feed.where(F.col(column).isNotNull())
         .select(column)
         .distinct()
         .join(parent.select(column), column, "left_anti")
         .withColumn(flag, F.lit(True))
     )
-    return feed.join(orphans, column, "left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
+    return feed.join(broadcast_if_small(orphans), column, "left").withColumn(
+        flag, F.coalesce(F.col(flag), F.lit(False))
+    )
 
 
 def check_deliveries(

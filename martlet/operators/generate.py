@@ -76,8 +76,15 @@ class Sizes:
         return (self.calendar_end - self.calendar_start).days + 1
 
 
+# Generated rows per task: enough to amortize task start-up, small enough that
+# a lost task is cheap to redo.
+ROWS_PER_TASK = 4_000_000
+
+
 def _ids(spark: SparkSession, n: int) -> DataFrame:
-    return spark.range(1, n + 1)
+    """Ids 1..n, split into tasks of at most ``ROWS_PER_TASK`` rows."""
+    tasks = max(1, -(-n // ROWS_PER_TASK))
+    return spark.range(1, n + 1, 1, tasks)
 
 
 def geography(spark: SparkSession, seed: int, sizes: Sizes = Sizes()) -> dict[str, DataFrame]:

@@ -1,0 +1,33 @@
+"""Join helpers that decide broadcasts from a measured size.
+
+Spark broadcasts a join side on its own when the planner's size estimate is
+below ``spark.sql.autoBroadcastJoinThreshold``, and adaptive execution revisits
+the choice from runtime sizes. Where a side is computed by the job itself (for
+example the few keys that fail a check), its estimate says little, so the side
+is materialized once and its rows are counted before it is hinted.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows below which a computed join side is broadcast.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the checkpoint folder and cut its lineage."""
+    return df.checkpoint(eager=True)
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``df`` hinted for broadcast when it has at most ``max_rows`` rows, else unchanged.
+
+    Counting stops after ``max_rows + 1`` rows, so the check costs at most that much.
+    Without the hint the join falls back to a shuffle join, and adaptive
+    execution splits any skewed partition of it.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
