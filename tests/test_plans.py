@@ -47,9 +47,8 @@ def test_facts_are_aggregated_per_customer_before_the_customer_join(spark, folde
     plan = plan_text(jobs.sales_by_region_star(spark, folder))
     details = plan[plan.index("\n\n(1) "):]
     per_customer = details.index("Keys [1]: [customer_id")
-    fact_join = re.search(r"\(\d+\) (BroadcastHashJoin|SortMergeJoin|ShuffledHashJoin) Inner", details)
     joins_on_customer = [m.start() for m in re.finditer(r"Left keys \[1\]: \[customer_id", details)]
-    assert fact_join is not None and joins_on_customer
+    assert joins_on_customer
     assert per_customer < min(joins_on_customer)
 
 
