@@ -15,7 +15,6 @@ from pyspark.sql.types import StructType
 
 from martlet.functions.money import as_double, mean_as_double
 from martlet.model import QUERY_TIMINGS, SALES_FEED
-from martlet.operators import merge
 from martlet.operators.feed import latest_deliveries
 from martlet.operators.timings import TIME_SUM, winner_and_speedup
 from martlet.plans.layout import SNOWFLAKE, STAR
@@ -153,29 +152,31 @@ def run_fact_load(
     spark: SparkSession,
     source_dir: str,
     table_path: str,
-    staging_root: str,
     checkpoint: str,
-    buckets: int = 64,
     files_per_batch: int | None = 1,
 ) -> None:
-    """Load the feed into the bucketed fact table, a later delivery replacing an earlier one.
+    """Load the feed into the fact table as it arrives; a later delivery of a sale wins.
 
-    Batch 0 creates the table; every later batch is merged into the buckets it
-    touches. Merging is idempotent, so a replayed batch changes nothing.
+    Each micro-batch keeps its latest delivery per sale and is written once
+    into its own ``batch_id=<n>`` folder, so the cost of a batch is the size of
+    the batch, not of the table; a replayed batch replaces its own folder.
+    Readers resolve the latest delivery per sale across batches with
+    :func:`loaded_facts`.
     """
     feed = read_stream(spark, source_dir, SALES_FEED, files_per_batch)
+    sink = versioned_sink(table_path)
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        if batch_id == 0:
-            merge.create_fact_table(batch, table_path, buckets)
-        else:
-            merge.merge_latest(
-                spark, table_path, latest_deliveries(batch), buckets, f"{staging_root}/batch-{batch_id}"
-            )
+        sink(latest_deliveries(batch), batch_id)
 
     _run(feed, "append", load, checkpoint)
 
 
+def loaded_facts(spark: SparkSession, table_path: str) -> DataFrame:
+    """The loaded fact table: one row per sale_id, its latest delivery."""
+    return latest_deliveries(spark.read.schema(SALES_FEED).parquet(table_path))
+
+
 # Layout comparison over the timing log -------------------------------------
 
 COMPARISON_STATE = StructType.fromJson(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from conftest import assert_matches_sql, rows_of
+from compare import assert_matches_sql, rows_of
 from helpers import base_sources, fact
 
 from martlet import jobs

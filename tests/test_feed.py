@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from conftest import assert_matches_sql, rows_of
+from compare import assert_matches_sql, rows_of
 from helpers import base_sources, fact
 
 from martlet import jobs

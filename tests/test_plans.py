@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 
 import pytest
-from conftest import plan_text
+from compare import plan_text
 
 from martlet import jobs
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from conftest import assert_matches_sql, plan_text, rows_of
+from compare import assert_matches_sql, plan_text, rows_of
 from helpers import base_sources, fact
 
 from martlet import jobs

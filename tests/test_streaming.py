@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from conftest import assert_matches_sql, rows_of
+from compare import assert_matches_sql, rows_of
 from pyspark.sql import functions as F
 
 from martlet.model import QUERY_TIMINGS, SALES_FEED
@@ -64,11 +64,10 @@ def test_region_stream_and_fact_load_equal_batch_answers(spark, folder, duck):
     for chunk in chunks:
         chunk.write.mode("append").parquet(f"{root}/feed")
         streams.run_sales_by_region(spark, f"{root}/feed", regions, f"{root}/regions", f"{root}/ck1")
-        streams.run_fact_load(spark, f"{root}/feed", f"{root}/facts", f"{root}/staging", f"{root}/ck2", 8)
+        streams.run_fact_load(spark, f"{root}/feed", f"{root}/facts", f"{root}/ck2")
     assert_matches_sql(
         streams.sales_by_region(spark, f"{root}/regions"), duck, reports.SALES_BY_REGION_SNOWFLAKE_SQL)
-    loaded = spark.read.parquet(f"{root}/facts").drop("sale_bucket")
-    assert_matches_sql(loaded, duck, feed.LATEST_DELIVERIES_SQL)
+    assert_matches_sql(streams.loaded_facts(spark, f"{root}/facts"), duck, feed.LATEST_DELIVERIES_SQL)
 
 
 def test_comparison_stream_ignores_repeated_lines(spark, folder, duck):

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from conftest import assert_matches_sql, rows_of
+from compare import assert_matches_sql, rows_of
 
 from martlet import jobs
 from martlet.model import QUERY_TIMINGS
