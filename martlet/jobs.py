@@ -126,6 +126,11 @@ def build_snowflake_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.store_tables(spark, tables, fresh_dir(spark, "snowflake"))
 
 
+
+def star_vs_snowflake_storage(spark: SparkSession, folder: str) -> DataFrame:
+    """Store both layouts and report files, bytes and bytes per row of every table."""
+    return lab.storage_by_layout(spark, read_sources(spark, folder), fresh_dir(spark, "storage"))
+
 def conform_sales_facts(spark: SparkSession, folder: str) -> DataFrame:
     return conform(read_table(spark, folder, "sales_facts"), SALES_FACTS)
 
@@ -284,6 +289,11 @@ def timing_percentiles_approx(spark: SparkSession, folder: str) -> DataFrame:
     return timings.timing_percentiles(read_table(spark, folder, "query_timings"))
 
 
+
+def report_latency_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Per report, layout and week of the timing log: count, mean, approximate median, change."""
+    return timings.latency_trend(read_table(spark, folder, "query_timings"))
+
 # Generation, sized like the given tables ----------------------------------------
 
 SEED = 42

@@ -8,7 +8,7 @@ the times, so they do not depend on how the log is partitioned or ordered.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martlet.plans.layout import SNOWFLAKE, STAR
@@ -104,6 +104,41 @@ def timing_percentiles(timings: DataFrame, accuracy: int = 10000) -> DataFrame:
     )
 
 
+def latency_trend(timings: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Per (query_name, variant, week): how report times move over the life of the log.
+
+    Weeks start on Monday. Each row has the week's clean measurements, their
+    exact mean, an approximate median (a mergeable sketch per group, so one
+    report that dominates the log is still summarized map-side; rank error at
+    most n / ``accuracy``) and the ratio of the mean to the mean of the
+    report's previous week with measurements, which is above 1 when the
+    report got slower. The window for that ratio sees one row per week of one
+    report and layout, so it stays small however large the log grows.
+    """
+    weekly = (
+        clean_measurements(timings)
+        .withColumn("week_start", F.date_trunc("week", "measured_at").cast("date"))
+        .groupBy("query_name", "variant", "week_start")
+        .agg(
+            F.count(F.lit(1)).alias("measurements"),
+            F.sum(F.col("elapsed_ms").cast(TIME_SUM)).alias("_sum"),
+            F.percentile_approx("elapsed_ms", 0.5, accuracy).alias("median_ms_approx"),
+        )
+        .withColumn("mean_ms", F.col("_sum").cast("double") / F.col("measurements").cast("double"))
+    )
+    by_week = Window.partitionBy("query_name", "variant").orderBy("week_start")
+    previous = F.lag("mean_ms").over(by_week)
+    return weekly.select(
+        "query_name",
+        "variant",
+        "week_start",
+        "measurements",
+        "mean_ms",
+        "median_ms_approx",
+        F.try_divide(F.col("mean_ms"), previous).alias("vs_previous_week"),
+    )
+
+
 VARIANT_COMPARISON_SQL = """
 WITH m AS (
   SELECT DISTINCT measurement_id, query_name, variant, elapsed_ms
@@ -145,3 +180,21 @@ FROM k
 LOAD_QUERY_TIMINGS_SQL = """
 SELECT DISTINCT * FROM query_timings WHERE elapsed_ms IS NOT NULL AND elapsed_ms >= 0
 """
+
+# The exact columns of the weekly trend; the approximate median is left out.
+LATENCY_TREND_EXACT_SQL = """
+WITH m AS (
+  SELECT DISTINCT measurement_id, query_name, variant, elapsed_ms, measured_at
+  FROM query_timings WHERE elapsed_ms >= 0
+), w AS (
+  SELECT query_name, variant, CAST(date_trunc('week', measured_at) AS DATE) AS week_start,
+         COUNT(*) AS measurements,
+         CAST(SUM(CAST(elapsed_ms AS DECIMAL(38,9))) AS DOUBLE) / COUNT(*) AS mean_ms
+  FROM m GROUP BY ALL
+)
+SELECT query_name, variant, week_start, measurements, mean_ms,
+       CASE WHEN lag(mean_ms) OVER (PARTITION BY query_name, variant ORDER BY week_start) <> 0
+            THEN mean_ms / lag(mean_ms) OVER (PARTITION BY query_name, variant ORDER BY week_start)
+       END AS vs_previous_week
+FROM w
+"""

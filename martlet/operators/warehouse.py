@@ -109,6 +109,30 @@ def store_tables(spark: SparkSession, tables: dict[str, DataFrame], root: str) -
     return row_counts({name: spark.read.parquet(f"{root}/{name}") for name in tables})
 
 
+def stored_sizes(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
+    """(table_name, files, bytes) of the Parquet data files under each table's folder.
+
+    Spark's binary file source lists the files; only their path and length
+    are selected, so no file content is read. Subfolders (such as partition
+    folders) are included, and bookkeeping files (``_SUCCESS``, checksums)
+    are not counted.
+    """
+    listings = [
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", "*.parquet")
+        .load(path)
+        .select(F.lit(name).alias("table_name"), "length")
+        for name, path in paths.items()
+    ]
+    files = listings[0]
+    for listing in listings[1:]:
+        files = files.unionByName(listing)
+    return files.groupBy("table_name").agg(
+        F.count(F.lit(1)).alias("files"), F.sum("length").alias("bytes")
+    )
+
+
 def facts_with_year(feed: DataFrame, calendar: DataFrame) -> DataFrame:
     """The feed with sale_year, the calendar year of its time_id (null outside the calendar)."""
     years = calendar.select("time_id", F.col("year").alias("sale_year"))

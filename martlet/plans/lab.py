@@ -14,13 +14,20 @@ import statistics
 import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martlet.model import QUERY_TIMINGS, SALES_FACTS, SOURCE_SCHEMAS
 from martlet.operators import audit, reports, timings
 from martlet.operators.generate import Sizes, source_tables
-from martlet.operators.warehouse import snowflake_tables, star_tables, store_tables
+from martlet.operators.warehouse import (
+    SNOWFLAKE_TABLES,
+    STAR_TABLES,
+    snowflake_tables,
+    star_tables,
+    store_tables,
+    stored_sizes,
+)
 from martlet.plans.layout import SNOWFLAKE, STAR, VARIANTS, Layout
 from martlet.sources.csv import read_csv, write_csv
 
@@ -37,6 +44,30 @@ def store_layouts(spark: SparkSession, sources: dict[str, DataFrame], root: str)
     )
 
 
+def storage_by_layout(spark: SparkSession, sources: dict[str, DataFrame], root: str) -> DataFrame:
+    """Store both layouts under ``root`` and report what each table costs on disk.
+
+    Returns (layout, table_name, row_count, files, bytes, bytes_per_row,
+    layout_share), where layout_share is the table's fraction of its layout's
+    bytes: the space side of the star/snowflake trade-off, next to the
+    timings' speed side.
+    """
+    counts = store_layouts(spark, sources, root)
+    sizes = [
+        stored_sizes(spark, {name: f"{root}/{kind}/{name}" for name in names}).select(
+            F.lit(kind).alias("layout"), "*"
+        )
+        for kind, names in ((STAR, STAR_TABLES), (SNOWFLAKE, SNOWFLAKE_TABLES))
+    ]
+    per_layout = Window.partitionBy("layout")
+    return (
+        counts.join(sizes[0].unionByName(sizes[1]), ["layout", "table_name"])
+        .withColumn("bytes_per_row", F.try_divide(F.col("bytes").cast("double"), F.col("row_count")))
+        .withColumn("layout_share", F.col("bytes") / F.sum("bytes").over(per_layout))
+        .select("layout", "table_name", "row_count", "files", "bytes", "bytes_per_row", "layout_share")
+    )
+
+
 def time_reports(
     spark: SparkSession, root: str, log_path: str, warmups: int = 1, runs: int = 3
 ) -> DataFrame:

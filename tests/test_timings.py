@@ -71,3 +71,44 @@ def test_percentiles_are_within_the_rank_window(spark, folder, duck):
             exact = -(-int(q * 100) * n // 100)
             ranks = [i + 1 for i, x in enumerate(xs) if x == v]
             assert any(abs(r - exact) <= 0.01 * n for r in ranks)
+
+
+def test_latency_trend_matches_sql_and_medians_are_in_the_rank_window(spark, folder, duck):
+    got = rows_of(jobs.report_latency_trend(spark, folder))
+    exact = spark.createDataFrame([r[:5] + r[6:] for r in got])
+    assert_matches_sql(exact, duck, timings.LATENCY_TREND_EXACT_SQL)
+    values = duck.execute(
+        "SELECT query_name, variant, CAST(date_trunc('week', measured_at) AS DATE), "
+        "list(elapsed_ms ORDER BY elapsed_ms) FROM "
+        "(SELECT DISTINCT measurement_id, query_name, variant, elapsed_ms, measured_at FROM query_timings "
+        "WHERE elapsed_ms >= 0) GROUP BY ALL").fetchall()
+    medians = {r[:3]: r[5] for r in got}
+    assert len(medians) == len(values)
+    for name, variant, week, xs in values:
+        n, v = len(xs), medians[(name, variant, week)]
+        ranks = [i + 1 for i, x in enumerate(xs) if x == v]
+        assert any(abs(r - -(-n // 2)) <= max(1, 0.0001 * n) for r in ranks)
+
+
+def test_latency_trend_weeks_start_on_monday_and_skip_failures(spark):
+    def at(day, hour=12):
+        return dt.datetime(2024, 1, day, hour)
+
+    rows = [
+        (1, 1, "q", "star", 10.0, 1, at(7, 23)),   # Sunday: week of Monday 1 January
+        (2, 1, "q", "star", 30.0, 1, at(1, 0)),
+        (2, 1, "q", "star", 30.0, 1, at(1, 0)),    # repeated log line
+        (3, 1, "q", "star", None, 1, at(2)),       # failed measurement
+        (4, 1, "q", "star", -1.0, 1, at(3)),       # failed measurement
+        (5, 2, "q", "star", 0.0, 1, at(8, 0)),     # Monday: next week
+        (6, 3, "q", "star", 4.0, 1, at(22)),       # two weeks later
+        (7, 1, "q", "snowflake", 8.0, 1, at(9)),
+    ]
+    out = sorted(rows_of(timings.latency_trend(spark.createDataFrame(rows, QUERY_TIMINGS))))
+    assert [r[:5] + (r[6],) for r in out] == [
+        ("q", "snowflake", dt.date(2024, 1, 8), 1, 8.0, None),
+        ("q", "star", dt.date(2024, 1, 1), 2, 20.0, None),
+        ("q", "star", dt.date(2024, 1, 8), 1, 0.0, 0.0),
+        ("q", "star", dt.date(2024, 1, 22), 1, 4.0, None),
+    ]
+    assert [r[5] for r in out] == [8.0, 10.0, 0.0, 4.0]

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
+import pytest
 from compare import assert_matches_sql, rows_of
 from helpers import base_sources, fact
 
 from martlet import jobs
 from martlet.operators import warehouse
+from martlet.plans import lab
 from martlet.session import fresh_dir
 
 
@@ -48,3 +52,38 @@ def test_stored_build_is_idempotent(spark, folder, duck):
     assert_matches_sql(
         jobs.build_snowflake_warehouse(spark, folder), duck, warehouse.BUILD_SNOWFLAKE_WAREHOUSE_SQL
     )
+
+
+def _local(path: str) -> str:
+    return path.removeprefix("file:")
+
+
+def test_storage_by_layout_counts_every_data_file(spark):
+    sources = base_sources(spark, [
+        fact(1, 1, 1, 1, 1, 1, "10.00", "0.000", "10.00"),
+        fact(2, 2, 2, 2, 2, 2, "5.50", "0.100", "9.90"),
+    ])
+    root = fresh_dir(spark, "storage-test")
+    out = rows_of(lab.storage_by_layout(spark, sources, root))
+    assert sorted((r[0], r[1]) for r in out) == sorted(
+        [("star", t) for t in warehouse.STAR_TABLES] + [("snowflake", t) for t in warehouse.SNOWFLAKE_TABLES])
+    shares = {"star": 0.0, "snowflake": 0.0}
+    for layout, table, row_count, files, size, per_row, share in out:
+        on_disk = [
+            os.path.getsize(os.path.join(d, f))
+            for d, _, names in os.walk(_local(f"{root}/{layout}/{table}"))
+            for f in names if f.endswith(".parquet")
+        ]
+        assert (files, size) == (len(on_disk), sum(on_disk)), (layout, table)
+        assert row_count == spark.read.parquet(f"{root}/{layout}/{table}").count()
+        assert per_row == (size / row_count if row_count else None)
+        shares[layout] += share
+    assert shares["star"] == pytest.approx(1.0) and shares["snowflake"] == pytest.approx(1.0)
+    facts = {r[0]: r[2] for r in out if r[1] == "sales_facts"}
+    assert facts == {"star": 2, "snowflake": 2}
+
+
+def test_storage_job_reports_given_tables(spark, folder, duck):
+    rows = {(r[0], r[1]): r[2] for r in rows_of(jobs.star_vs_snowflake_storage(spark, folder))}
+    counts = {(r[0], r[1]): r[2] for r in duck.execute(warehouse.WAREHOUSE_ROW_COUNTS_SQL).fetchall()}
+    assert rows == counts
