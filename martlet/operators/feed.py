@@ -41,15 +41,12 @@ def latest_deliveries(feed: DataFrame) -> DataFrame:
 def repeated_deliveries(feed: DataFrame) -> DataFrame:
     """Sales delivered more than once: deliveries, distinct versions, first and last arrival.
 
-    The feed is shuffled once by sale_id; both aggregations then run in place,
-    because a hash partitioning on sale_id also clusters every wider grouping
-    that contains it.
+    The feed is first reduced to one row per distinct version with its number
+    of copies; that aggregate combines copies map-side, so a sale whose copies
+    make up a large share of the feed is collapsed before any shuffle. The
+    second aggregate, per sale_id, then reads versions only.
     """
-    versions = (
-        feed.repartition("sale_id")
-        .groupBy(*FEED_COLUMNS)
-        .agg(F.count(F.lit(1)).alias("copies"))
-    )
+    versions = feed.groupBy(*FEED_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
     return (
         versions.groupBy("sale_id")
         .agg(
@@ -63,15 +60,19 @@ def repeated_deliveries(feed: DataFrame) -> DataFrame:
 
 
 def price_drift(feed: DataFrame, products: DataFrame) -> DataFrame:
-    """Deliveries whose unit price differs from their product's catalogue price."""
+    """Deliveries whose unit price differs from their product's catalogue price.
+
+    Copies of a delivery are dropped before the join (map-side first), so a
+    heavily repeated delivery reaches the product join once.
+    """
     catalogue = dedupe_products(products).select(
         "product_id", F.col("unit_price").alias("catalogue_price")
     )
     return (
         feed.select("sale_id", "ingested_at", "product_id", F.col("unit_price").alias("fact_price"))
+        .dropDuplicates(DELIVERY)
         .join(catalogue, "product_id")
         .where(F.col("fact_price") != F.col("catalogue_price"))
-        .dropDuplicates(DELIVERY)
         .select("sale_id", "ingested_at", "product_id", "fact_price", "catalogue_price")
     )
 

@@ -55,3 +55,13 @@ def test_facts_are_aggregated_per_customer_before_the_customer_join(spark, folde
 def test_latest_delivery_limits_each_group_before_the_shuffle(spark, folder):
     plan = plan_text(jobs.dedupe_sales_facts(spark, folder))
     assert "WindowGroupLimit" in plan
+
+
+@pytest.mark.parametrize("job", [jobs.repeated_deliveries, jobs.fact_price_drift])
+def test_copies_are_combined_before_every_shuffle(spark, folder, job):
+    plan = plan_text(job(spark, folder))
+    tree = [line.strip(" +-:") for line in plan[: plan.index("\n\n(1) ")].splitlines()]
+    below_shuffles = [tree[i + 1] for i, line in enumerate(tree) if line.startswith("Exchange")]
+    assert below_shuffles
+    for child in below_shuffles:
+        assert re.match(r"(Hash|Sort|ObjectHash)Aggregate", child), child
