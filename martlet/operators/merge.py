@@ -1,9 +1,9 @@
 """Merging new and corrected sale rows into a stored fact table.
 
-The stored table is partitioned by a hash bucket of sale_id. A merge rewrites
-only the buckets the batch touches: it unions their stored rows with the batch,
-keeps the latest delivery per sale_id, stages the result, and then replaces
-just those bucket folders (dynamic partition overwrite). Re-merging a batch
+The stored table is partitioned by a hash bucket of sale_id. A merge reads and
+rewrites only the buckets the batch touches: it unions their stored rows with
+the batch, keeps the latest delivery per sale_id, stages the result, and then
+replaces just those bucket folders (dynamic partition overwrite). Re-merging a batch
 leaves the table unchanged, because a delivery never loses to itself.
 
 Writes range-partition on (bucket, sale_id): each task covers a contiguous run
@@ -48,8 +48,13 @@ def merge_latest(spark: SparkSession, path: str, batch: DataFrame, buckets: int,
     written while the same plan still reads it.
     """
     incoming = batch.select(*FEED_COLUMNS).withColumn(BUCKET, bucket_of(buckets))
-    touched = incoming.select(BUCKET).distinct()
-    stored = spark.read.parquet(path).join(touched, BUCKET, "left_semi")
+    # The touched bucket numbers: at most ``buckets`` integers, whatever the
+    # batch size. As a literal partition filter they prune the stored table's
+    # scan to those bucket folders, independent of how the join is planned.
+    touched = [row[0] for row in incoming.select(BUCKET).distinct().collect()]
+    if not touched:
+        return
+    stored = spark.read.parquet(path).where(F.col(BUCKET).isin(touched))
     merged = latest_deliveries(stored.select(*FEED_COLUMNS).unionByName(incoming.drop(BUCKET)))
     (
         merged.withColumn(BUCKET, bucket_of(buckets))

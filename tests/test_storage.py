@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from compare import assert_matches_sql, plan_text, rows_of
 from helpers import base_sources, fact
@@ -72,3 +73,30 @@ def test_merge_latest_is_idempotent_and_matches_dedupe(spark, folder, duck):
     assert sorted(rows_of(merge.read_fact_table(spark, f"{root}/t"))) == first
     assert first == sorted(rows_of(feed.latest_deliveries(facts)))
     assert_matches_sql(merge.read_fact_table(spark, f"{root}/t"), duck, feed.LATEST_DELIVERIES_SQL)
+
+
+def _bucket_files(path: str) -> dict[str, list[str]]:
+    local = path.removeprefix("file:")
+    return {
+        d: sorted(f for f in os.listdir(os.path.join(local, d)) if f.endswith(".parquet"))
+        for d in os.listdir(local) if d.startswith(merge.BUCKET)
+    }
+
+
+def test_merge_leaves_untouched_buckets_alone(spark):
+    rows = [fact(i, 1, 1, 1, 1, 1, "10.00", "0.000", "10.00", dt.datetime(2024, 1, 1)) for i in range(1, 41)]
+    root = fresh_dir(spark, "merge-buckets")
+    merge.create_fact_table(spark.createDataFrame(rows, SALES_FEED), f"{root}/t", 16)
+    before = _bucket_files(f"{root}/t")
+    correction = [fact(7, 1, 1, 1, 2, 1, "10.00", "0.000", "20.00", dt.datetime(2024, 1, 2))]
+    merge.merge_latest(spark, f"{root}/t", spark.createDataFrame(correction, SALES_FEED), 16, f"{root}/s1")
+    after = _bucket_files(f"{root}/t")
+    touched = rows_of(spark.createDataFrame(correction, SALES_FEED).select(merge.bucket_of(16)))[0][0]
+    assert {d: f for d, f in after.items() if d != f"{merge.BUCKET}={touched}"} == {
+        d: f for d, f in before.items() if d != f"{merge.BUCKET}={touched}"}
+    assert after[f"{merge.BUCKET}={touched}"] != before[f"{merge.BUCKET}={touched}"]
+    table = {r[0]: r for r in rows_of(merge.read_fact_table(spark, f"{root}/t"))}
+    assert len(table) == 40 and table[7][4] == 2
+
+    merge.merge_latest(spark, f"{root}/t", spark.createDataFrame([], SALES_FEED), 16, f"{root}/s2")
+    assert _bucket_files(f"{root}/t") == after
