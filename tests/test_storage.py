@@ -100,3 +100,19 @@ def test_merge_leaves_untouched_buckets_alone(spark):
 
     merge.merge_latest(spark, f"{root}/t", spark.createDataFrame([], SALES_FEED), 16, f"{root}/s2")
     assert _bucket_files(f"{root}/t") == after
+
+
+def test_merge_never_reads_untouched_buckets(spark):
+    rows = [fact(i, 1, 1, 1, 1, 1, "10.00", "0.000", "10.00") for i in range(1, 41)]
+    root = fresh_dir(spark, "merge-pruning")
+    merge.create_fact_table(spark.createDataFrame(rows, SALES_FEED), f"{root}/t", 16)
+    correction = spark.createDataFrame(
+        [fact(7, 1, 1, 1, 2, 1, "10.00", "0.000", "20.00", dt.datetime(2024, 1, 2))], SALES_FEED)
+    touched = rows_of(correction.select(merge.bucket_of(16)))[0][0]
+    untouched = next(d for d in _bucket_files(f"{root}/t") if d != f"{merge.BUCKET}={touched}")
+    # Made-up unreadable file: reading this bucket would fail the merge.
+    with open(os.path.join(f"{root}/t".removeprefix("file:"), untouched, "part-unreadable.parquet"), "w") as f:
+        f.write("not parquet")
+    merge.merge_latest(spark, f"{root}/t", correction, 16, f"{root}/s1")
+    merged = spark.read.parquet(f"{root}/t").where(f"{merge.BUCKET} = {touched}")
+    assert (7, 2) in rows_of(merged.select("sale_id", "salesperson_id"))
