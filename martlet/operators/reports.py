@@ -41,7 +41,7 @@ def sales_by_region(layout: Layout) -> DataFrame:
     """Total, count and mean sale amount per customer region name."""
     per_customer = layout.facts().groupBy("customer_id").agg(*_amount_parts())
     per_region = (
-        per_customer.join(layout.customer_regions(), "customer_id")
+        layout.with_customer_region(per_customer)
         .groupBy("region_name")
         .agg(*_merge_amount_parts())
     )
@@ -63,7 +63,7 @@ def top_products(layout: Layout, n: int = 10) -> DataFrame:
         F.sum("total_amount").alias("amount"), F.sum("quantity").alias("quantity")
     )
     grouped = (
-        per_product.join(layout.product_categories(), "product_id")
+        layout.with_product_category(per_product)
         .groupBy("product_id", "product_name", "category_name")
         .agg(F.sum("amount").alias("amount"), F.sum("quantity").alias("quantity"))
     )
@@ -110,7 +110,7 @@ def top_salespeople(layout: Layout, n: int = 20) -> DataFrame:
         .agg(*_amount_parts())
     )
     grouped = (
-        per_person.join(layout.salesperson_regions(), "salesperson_id")
+        layout.with_salesperson_region(per_person)
         .groupBy("salesperson_id", "salesperson_name", "region_name")
         .agg(*_merge_amount_parts())
     )
@@ -148,10 +148,8 @@ def category_region_quarter(
     facts = layout.facts().select(
         "time_id", "product_id", "customer_id", "total_amount", "quantity", "discount"
     )
-    products = layout.product_categories().select("product_id", "category_name")
     per_customer = (
-        facts.join(calendar, "time_id")
-        .join(products, "product_id")
+        layout.with_product_category(facts.join(calendar, "time_id"))
         .groupBy("category_name", "customer_id", "quarter", "year")
         .agg(
             F.sum("total_amount").alias("amount"),
@@ -166,7 +164,7 @@ def category_region_quarter(
         else F.count_distinct("customer_id")
     )
     grouped = (
-        per_customer.join(layout.customer_regions(), "customer_id")
+        layout.with_customer_region(per_customer)
         .groupBy("category_name", "region_name", "quarter", "year")
         .agg(
             F.sum("amount").alias("amount"),

@@ -4,6 +4,13 @@ Reports are written once against :class:`Layout`. The layout resolves each
 dimension to the flat attributes a report needs: the star reads them from its
 denormalized dimension tables, the snowflake joins its hierarchy. Only the
 levels a report uses are joined; the snowflake never joins the country level.
+
+Reports attach attributes with the ``with_*`` methods, which join outward from
+the report's rows one table at a time. Each join then meets a single stored
+table whose size Spark reads from its files, so Spark's own size check
+broadcasts the small levels and the report's rows are not shuffled for them.
+A hierarchy joined on its own first would be estimated (without table
+statistics) at the product of its tables' sizes and planned as a shuffle join.
 """
 
 from __future__ import annotations
@@ -50,42 +57,57 @@ class Layout:
     def calendar(self) -> DataFrame:
         return self.tables["dim_time"]
 
-    def customer_regions(self) -> DataFrame:
-        """(customer_id, region_name): the customer's region."""
+    def with_customer_region(self, df: DataFrame) -> DataFrame:
+        """``df`` (with customer_id) plus region_name, the customer's region."""
         if self.kind == STAR:
-            return self.tables["dim_customer"].select("customer_id", "region_name")
-        cities = self.tables["dim_city"].select("city_id", "region_id")
-        regions = self.tables["dim_region"].select("region_id", "region_name")
+            return df.join(self.tables["dim_customer"].select("customer_id", "region_name"), "customer_id")
         return (
-            self.tables["dim_customer"]
-            .select("customer_id", "city_id")
-            .join(cities.join(regions, "region_id"), "city_id")
-            .select("customer_id", "region_name")
+            df.join(self.tables["dim_customer"].select("customer_id", "city_id"), "customer_id")
+            .join(self.tables["dim_city"].select("city_id", "region_id"), "city_id")
+            .join(self.tables["dim_region"].select("region_id", "region_name"), "region_id")
+            .drop("city_id", "region_id")
         )
 
-    def product_categories(self) -> DataFrame:
-        """(product_id, product_name, category_name)."""
+    def with_product_category(self, df: DataFrame) -> DataFrame:
+        """``df`` (with product_id) plus product_name and category_name."""
         if self.kind == STAR:
-            return self.tables["dim_product"].select("product_id", "product_name", "category_name")
-        subcategories = self.tables["dim_subcategory"].select("subcategory_id", "category_id")
-        categories = self.tables["dim_category"].select("category_id", "category_name")
+            return df.join(
+                self.tables["dim_product"].select("product_id", "product_name", "category_name"), "product_id"
+            )
         return (
-            self.tables["dim_product"]
-            .select("product_id", "product_name", "subcategory_id")
-            .join(subcategories.join(categories, "category_id"), "subcategory_id")
-            .select("product_id", "product_name", "category_name")
+            df.join(
+                self.tables["dim_product"].select("product_id", "product_name", "subcategory_id"), "product_id"
+            )
+            .join(self.tables["dim_subcategory"].select("subcategory_id", "category_id"), "subcategory_id")
+            .join(self.tables["dim_category"].select("category_id", "category_name"), "category_id")
+            .drop("subcategory_id", "category_id")
         )
 
-    def salesperson_regions(self) -> DataFrame:
-        """(salesperson_id, salesperson_name, region_name): the salesperson's own region."""
+    def with_salesperson_region(self, df: DataFrame) -> DataFrame:
+        """``df`` (with salesperson_id) plus salesperson_name and the salesperson's own region_name."""
         if self.kind == STAR:
-            return self.tables["dim_salesperson"].select(
-                "salesperson_id", "salesperson_name", "region_name"
+            return df.join(
+                self.tables["dim_salesperson"].select("salesperson_id", "salesperson_name", "region_name"),
+                "salesperson_id",
             )
+        return (
+            df.join(
+                self.tables["dim_salesperson"].select("salesperson_id", "salesperson_name", "region_id"),
+                "salesperson_id",
+            )
+            .join(self.tables["dim_region"].select("region_id", "region_name"), "region_id")
+            .drop("region_id")
+        )
+
+    def customer_regions(self) -> DataFrame:
+        """(customer_id, region_name): the customer's region."""
+        if self.kind == STAR:
+            return self.tables["dim_customer"].select("customer_id", "region_name")
+        cities = self.tables["dim_city"].select("city_id", "region_id")
         regions = self.tables["dim_region"].select("region_id", "region_name")
         return (
-            self.tables["dim_salesperson"]
-            .select("salesperson_id", "salesperson_name", "region_id")
-            .join(regions, "region_id")
-            .select("salesperson_id", "salesperson_name", "region_name")
+            self.tables["dim_customer"]
+            .select("customer_id", "city_id")
+            .join(cities.join(regions, "region_id"), "city_id")
+            .select("customer_id", "region_name")
         )

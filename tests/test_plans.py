@@ -8,6 +8,11 @@ import pytest
 from compare import plan_text
 
 from martlet import jobs
+from martlet.operators import reports
+from martlet.plans.lab import store_layouts
+from martlet.plans.layout import Layout
+from martlet.session import fresh_dir
+from martlet.sources.tables import read_sources
 
 LAZY_JOBS = [
     jobs.sales_by_region_star, jobs.sales_by_region_snowflake, jobs.top_products_star,
@@ -65,3 +70,17 @@ def test_copies_are_combined_before_every_shuffle(spark, folder, job):
     assert below_shuffles
     for child in below_shuffles:
         assert re.match(r"(Hash|Sort|ObjectHash)Aggregate", child), child
+
+
+@pytest.fixture(scope="module")
+def stored_root(spark, folder):
+    root = fresh_dir(spark, "plan-layouts")
+    store_layouts(spark, read_sources(spark, folder), root).collect()
+    return root
+
+
+@pytest.mark.parametrize("kind", ["star", "snowflake"])
+def test_small_dimension_levels_are_broadcast_on_stored_layouts(spark, stored_root, kind):
+    layout = Layout.stored(spark, f"{stored_root}/{kind}", kind)
+    for name, report in reports.REPORTS.items():
+        assert "SortMergeJoin" not in plan_text(report(layout), "simple"), (kind, name)
