@@ -3,8 +3,9 @@
 Spark broadcasts a join side on its own when the planner's size estimate is
 below ``spark.sql.autoBroadcastJoinThreshold``, and adaptive execution revisits
 the choice from runtime sizes. Where a side is computed by the job itself (for
-example the few keys that fail a check), its estimate says little, so the side
-is materialized once and its rows are counted before it is hinted.
+example the few keys that fail a check, or a dimension flattened by joins),
+its estimate says little, so its rows are counted, up to the bound, before it
+is hinted; a side that is costly to recompute is materialized first.
 """
 
 from __future__ import annotations

@@ -25,6 +25,7 @@ from martlet.operators.warehouse import (
     snowflake_tables,
     star_tables,
 )
+from martlet.plans.joins import broadcast_if_small
 
 STAR = "star"
 SNOWFLAKE = "snowflake"
@@ -40,7 +41,13 @@ class Layout:
     def from_sources(cls, kind: str, sources: dict[str, DataFrame]) -> Layout:
         """A layout defined over the source tables without storing it."""
         if kind == STAR:
-            return cls(STAR, star_tables(sources))
+            tables = star_tables(sources)
+            # Flattened dimensions are joins, which Spark estimates at the product
+            # of their inputs' sizes; a counted row bound decides their broadcast
+            # instead, as the file size does for a stored star.
+            for name in ("dim_product", "dim_customer", "dim_salesperson"):
+                tables[name] = broadcast_if_small(tables[name])
+            return cls(STAR, tables)
         if kind == SNOWFLAKE:
             return cls(SNOWFLAKE, snowflake_tables(sources))
         raise ValueError(f"unknown layout {kind!r}")

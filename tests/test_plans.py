@@ -84,3 +84,9 @@ def test_small_dimension_levels_are_broadcast_on_stored_layouts(spark, stored_ro
     layout = Layout.stored(spark, f"{stored_root}/{kind}", kind)
     for name, report in reports.REPORTS.items():
         assert "SortMergeJoin" not in plan_text(report(layout), "simple"), (kind, name)
+
+
+@pytest.mark.parametrize("job", [jobs.sales_by_region_star, jobs.top_products_star,
+                                 jobs.top_salespeople_star, jobs.category_region_quarter_star])
+def test_flattened_star_dimensions_are_broadcast_within_their_row_bound(spark, folder, job):
+    assert "SortMergeJoin" not in plan_text(job(spark, folder), "simple")
