@@ -14,19 +14,24 @@ import base64
 import heapq
 import os
 from collections.abc import Iterator
+from itertools import chain
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from martlet.llm.words import blocks
+
 #: How these vocabularies split texts.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Distinct words whose tokens a task remembers; beyond it starts afresh.
-REMEMBERED = 300_000
-#: Longer words are merged with a queue, in n log n steps.
-LONG = 100
+REMEMBERED = 600_000
+#: Longer words are merged one by one with a queue, in n log n steps.
+LONG = 48
 
 
 def read_ranks(path: str | None = None) -> dict[bytes, int]:
@@ -36,23 +41,60 @@ def read_ranks(path: str | None = None) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in lines if line.strip())}
 
 
-def merge(word: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """The tokens of a word."""
-    if word in ranks:
-        return [ranks[word]]
-    if len(word) > LONG:
-        return _merge_long(word, ranks)
-    none = len(ranks) + 1
-    cuts = list(range(len(word) + 1))
-    pairs = [ranks.get(word[i : i + 2], none) for i in range(len(word) - 1)]
-    while pairs and (lowest := min(pairs)) < none:
-        i = pairs.index(lowest)
-        del cuts[i + 1], pairs[i]
-        if i < len(pairs):
-            pairs[i] = ranks.get(word[cuts[i] : cuts[i + 2]], none)
-        if i:
-            pairs[i - 1] = ranks.get(word[cuts[i - 1] : cuts[i + 1]], none)
-    return [ranks[word[a:b]] for a, b in zip(cuts, cuts[1:], strict=False)]
+class Merges:
+    """For each pair of tokens whose union is a token: the union's rank, which is also its id."""
+
+    def __init__(self, ranks: dict[bytes, int]) -> None:
+        self.ranks, self.none = ranks, max(ranks.values()) + 1
+        pairs = {}
+        for token, rank in ranks.items():
+            for cut in range(1, len(token)):
+                left, right = ranks.get(token[:cut]), ranks.get(token[cut:])
+                if left is not None and right is not None:
+                    pairs[left * self.none + right] = rank
+        self.keys = np.array(sorted(pairs), np.int64)
+        self.unions = np.array([pairs[k] for k in self.keys.tolist()], np.int64)
+        self.bytes = np.array([ranks[bytes([b])] for b in range(256)], np.int64)
+
+    def of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The rank of each pair's union, or none."""
+        keys = left * self.none + right
+        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        return np.where(self.keys[at] == keys, self.unions[at], self.none)
+
+    def fold(self, words: list[bytes]) -> list[bytes]:
+        """The tokens of each word as the bytes of an int32 array. All words take their next merge together."""
+        out = [b""] * len(words)
+        sizes: dict[int, list[int]] = {}
+        for i, word in enumerate(words):
+            if (rank := self.ranks.get(word)) is not None:
+                out[i] = np.int32(rank).tobytes()
+            elif len(word) > LONG:
+                out[i] = np.array(_merge_long(word, self.ranks), np.int32).tobytes()
+            else:
+                sizes.setdefault(len(word), []).append(i)
+        for size, rows in sizes.items():
+            own = np.array(rows)
+            parts = self.bytes[np.frombuffer(b"".join([words[i] for i in rows]), np.uint8).reshape(-1, size)]
+            unions = self.of(parts[:, :-1], parts[:, 1:])
+            while len(own):
+                at = unions.argmin(1) if unions.shape[1] else np.zeros(len(own), np.int64)
+                lowest = unions[np.arange(len(own)), at] if unions.shape[1] else np.full(len(own), self.none)
+                done = lowest == self.none
+                for i, tokens in zip(own[done].tolist(), parts[done].astype(np.int32), strict=True):
+                    out[i] = tokens.tobytes()
+                own, parts, unions, at, lowest = (x[~done] for x in (own, parts, unions, at, lowest))
+                if not len(own):
+                    break
+                row, width = np.arange(len(own)), parts.shape[1] - 1
+                keep = np.arange(width) + (np.arange(width) > at[:, None])
+                parts = np.take_along_axis(parts, keep, 1)
+                parts[row, at] = lowest
+                unions = np.take_along_axis(unions, keep[:, : width - 1], 1) if width > 1 else unions[:, :0]
+                for left in (at - 1, at):
+                    some = (left >= 0) & (left < width - 1)
+                    unions[row[some], left[some]] = self.of(parts[row[some], left[some]], parts[row[some], left[some] + 1])
+        return out
 
 
 def _merge_long(word: bytes, ranks: dict[bytes, int]) -> list[int]:
@@ -84,45 +126,63 @@ def _merge_long(word: bytes, ranks: dict[bytes, int]) -> list[int]:
     return out
 
 
+class Encoder:
+    """Encodes texts, remembering the tokens of what stands between two spaces."""
+
+    def __init__(self, merges: Merges, pattern: str) -> None:
+        self.merges, self.split, self.known = merges, regex.compile(pattern).findall, {}
+        self.gap = regex.compile(r"\s\s").search
+
+    def _encode(self, pieces: list[str]) -> list[bytes]:
+        words = [self.split(piece) for piece in pieces]
+        distinct = {word: i for i, word in enumerate(dict.fromkeys(chain.from_iterable(words)))}
+        tokens = self.merges.fold([word.encode() for word in distinct])
+        return [b"".join([tokens[distinct[word]] for word in own]) for own in words]
+
+    def __call__(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text as the bytes of an int32 array."""
+        # The pattern never looks past a space that stands alone, so such texts can be cut there.
+        whole = [text for text in texts if self.gap(text)]
+        found = dict(zip(whole, self._encode(whole), strict=True))
+        cut = [None if text in found else text.split(" ") for text in texts]
+        fresh = set().union(*[pieces[1:] for pieces in cut if pieces]) - self.known.keys()
+        if len(self.known) + len(fresh) > REMEMBERED:
+            self.known.clear()
+            fresh = set().union(*[pieces[1:] for pieces in cut if pieces])
+        fresh = list(fresh)
+        self.known.update(zip(fresh, self._encode([" " + piece for piece in fresh]), strict=True))
+        firsts = iter(self._encode([pieces[0] for pieces in cut if pieces]))
+        of = self.known.__getitem__
+        return [b"".join([next(firsts), *map(of, pieces[1:])]) if pieces else found[text] for text, pieces in zip(texts, cut, strict=True)]
+
+
 def encode(spark: SparkSession, text: Column, ranks: dict[bytes, int], pattern: str = PATTERN) -> Column:
     """The ids of a text as array<int>. The ranks, a fixed number, are broadcast."""
-    shared = spark.sparkContext.broadcast(ranks)
+    shared = spark.sparkContext.broadcast(Merges(ranks))
 
     @F.arrow_udf("array<int>")
     def tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        ranks, split, known = shared.value, regex.compile(pattern).findall, {}
+        encoder = Encoder(shared.value, pattern)
         for batch in batches:
-            rows = []
-            for i in range(len(batch)):
-                ids = []
-                for word in split(batch[i].as_py() or ""):
-                    own = known.get(word)
-                    if own is None:
-                        if len(known) >= REMEMBERED:
-                            known.clear()
-                        own = known[word] = merge(word.encode(), ranks)
-                    ids += own
-                rows.append(pa.array(ids, pa.int32()))
-            yield _lists(rows, pa.int32())
+            rows = [ids for _, texts in blocks(batch) for ids in encoder(texts.to_pylist())]
+            offsets = np.cumsum([0, *map(len, rows)]) // 4
+            yield pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(rows), np.int32)))
 
     return tokens(text)
 
 
-def _lists(rows: list[pa.Array], kind: pa.DataType) -> pa.Array:
-    offsets = [0]
-    for row in rows:
-        offsets.append(offsets[-1] + len(row))
-    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.concat_arrays(rows or [pa.array([], kind)]))
-
-
 def decode(spark: SparkSession, ids: Column, ranks: dict[bytes, int]) -> Column:
     """The bytes of an array of ids; null without an array. An id without a token is an error."""
-    shared = spark.sparkContext.broadcast({rank: token for token, rank in ranks.items()})
+    tokens = [b""] * (max(ranks.values()) + 1)
+    for token, rank in ranks.items():
+        tokens[rank] = token
+    shared = spark.sparkContext.broadcast(tokens)
 
     @F.arrow_udf("binary")
     def joined(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        token = shared.value.__getitem__
+        tokens = pa.array(shared.value, pa.binary())
         for batch in batches:
-            yield pa.array((None if row is None else b"".join(map(token, row)) for row in (x.as_py() for x in batch)), pa.binary())
+            pieces = pa.ListArray.from_arrays(batch.offsets, tokens.take(batch.values), mask=batch.is_null() if batch.null_count else None)
+            yield pc.binary_join(pieces, b"")
 
     return joined(ids)
