@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martlet.llm import bpe, labelled, minhash, mixing, pii, quality_model, quality_rules, toxicity
+from martlet.llm import bpe, html, labelled, minhash, mixing, pii, quality_model, quality_rules, substrings, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -75,3 +75,15 @@ def token_ids(spark: SparkSession, folder: str, ranks_path: str | None = None) -
     rows = rows.withColumn("decoded", bpe.decode(spark, F.col("ids"), ranks))
     digest = F.sha2(F.encode(F.array_join("ids", " "), "utf-8"), 256)
     return rows.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), digest.alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each web page."""
+    pages = _table(spark, folder, "pages").select("page_id", "url", html.extract(F.col("html")).alias("text"))
+    return pages.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def repeated_passages_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document repeats an earlier one, with a digest of the rest."""
+    cut = substrings.remove_repeats(_table(spark, folder, "documents").select("doc_id", "text"))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(F.encode("text", "utf-8"), 256).alias("kept_sha256"))
