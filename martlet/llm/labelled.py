@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martlet.llm.words import blocks
@@ -26,15 +26,13 @@ def sample_texts(documents: DataFrame, labels: DataFrame, per_class: int, key: s
     return found["text"].combine_chunks().cast(pa.large_string()), found["label"].to_numpy().astype(float)
 
 
-def score(documents: DataFrame, model: Callable[[pa.Array], np.ndarray], key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Returns the key and score of each document, from 0 to 1."""
+def score(documents: DataFrame, model: Callable[[pa.Array], np.ndarray], text: str = "text", prepare: Callable[[Column], Column] | None = None) -> DataFrame:
+    """Adds the model's score of each text, from 0 to 1. prepare: what to do to the text first, such as F.lower."""
 
-    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.arrow_udf("double")
+    def scores(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            for start, texts in blocks(batch["text"]):
-                scores = pa.array(model(texts).astype(float))
-                yield pa.RecordBatch.from_arrays([batch["key"].slice(start, len(texts)), scores], [key, "score"])
+            parts = [model(texts).astype(float) for _, texts in blocks(batch)]
+            yield pa.array(np.concatenate(parts) if parts else np.empty(0))
 
-    rows = documents.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    kind = rows.schema["key"].dataType.simpleString()
-    return rows.mapInArrow(scored, f"`{key}` {kind}, score double")
+    return documents.withColumn("score", scores(prepare(F.col(text)) if prepare else F.col(text)))

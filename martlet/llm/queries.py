@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martlet.llm import bpe, html, labelled, minhash, mixing, pii, quality_model, quality_rules, substrings, toxicity
+from martlet.llm import bpe, html, labelled, minhash, mixing, pii, quality_model, quality_rules, substrings, toxicity, vectors
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -58,7 +58,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each document is toxic, by a model trained on two thirds of the labelled documents."""
     documents = _table(spark, folder, "documents").select("doc_id", "text")
     model = toxicity.fit(documents, _training_labels(spark, folder, "toxic"))
-    return _scored(labelled.score(documents.withColumn("text", F.lower("text")), model), 0.7)
+    return _scored(labelled.score(documents, model, prepare=F.lower), 0.7)
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -87,3 +87,8 @@ def repeated_passages_removed(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document repeats an earlier one, with a digest of the rest."""
     cut = substrings.remove_repeats(_table(spark, folder, "documents").select("doc_id", "text"))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(F.encode("text", "utf-8"), 256).alias("kept_sha256"))
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The near copies of each embedding among those of its label."""
+    return vectors.link_vectors(_table(spark, folder, "embeddings").select("vec_id", "embedding", "label")).drop("embedding", "label")
