@@ -199,6 +199,8 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
     shared = buckets.groupBy("bucket").agg(F.min("id").alias("hub"), F.count("*").alias("n")).where("n > 1").drop("n")
     buckets = _stored(buckets.join(_stored(shared, "shared"), "bucket"), "buckets")
 
+    # Only these documents are ever compared; their texts are set aside once.
+    texts = _stored(texts.join(buckets.select("id").distinct(), "id", "left_semi"), "texts")
     pairs = _stored(buckets.where("id <> hub").select(F.col("id").alias("a"), F.col("hub").alias("b")).distinct(), "pairs")
     links = _verified(pairs, texts)
     while True:
