@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martlet.llm.rows import packed, unpacked
+from martlet.llm.rows import ROW, packed, unpacked
 
 KINDS = ("email", "ip", "card", "phone", "iban")
 
@@ -173,7 +173,8 @@ def redact(documents: DataFrame, text: str = "text") -> DataFrame:
 
     All columns stay as they are but the text. Null texts stay null.
     """
-    rows = packed(find_personal_data(documents, text), text=F.col(text), spans=F.col("spans"))
+    rows = _located(packed(documents, text=F.coalesce(text, F.lit(""))))
+    rows = rows.withColumn("spans", _merged(list(RULES)))
     by_place = F.transform("spans", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["rank"].alias("rank")))
     rows = rows.withColumn("spans", F.array_sort(by_place))
     rows = rows.withColumn("reach", running(F.transform("spans", lambda s: s["end"]), F.greatest))
@@ -186,5 +187,5 @@ def redact(documents: DataFrame, text: str = "text") -> DataFrame:
 
     rest = F.substring(F.col("text"), F.element_at("reach", -1) + 1, F.length("text"))
     clean = F.when(F.size("spans") > 0, F.concat(F.array_join(F.transform("spans", piece), ""), rest)).otherwise(F.col("text"))
-    rows = rows.withColumn("clean", clean)
+    rows = rows.withColumn("clean", F.when(F.col(ROW).getField(text).isNotNull(), clean))
     return unpacked(rows, **{text: F.col("clean")}).select(*[f"`{c}`" for c in documents.columns])
