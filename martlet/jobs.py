@@ -12,14 +12,15 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from martlet.model import PRIMARY_KEYS, SALES_FACTS, TABLE_SCHEMAS, conform
+from martlet.model import SALES_FACTS, TABLE_SCHEMAS, conform
 from martlet.operators import audit, feed, generate, reports, timings, warehouse
 from martlet.plans import lab
 from martlet.plans.layout import SNOWFLAKE, STAR, Layout
 from martlet.session import fresh_dir
 from martlet.sources.csv import read_csv, write_csv
-from martlet.sources.tables import read_sources, read_table
+from martlet.sources.tables import read_sources, read_table, table_path
 
 # Tables each layout's reports read; the rest of the sources are never touched.
 _REPORT_SOURCES = [
@@ -192,9 +193,7 @@ def audit_primary_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def audit_not_null(spark: SparkSession, folder: str) -> DataFrame:
-    sources = read_sources(spark, folder)
-    sources["sales_facts"] = conform(sources["sales_facts"], SALES_FACTS)
-    return audit.not_null(sources)
+    return audit.not_null(read_sources(spark, folder))
 
 
 def audit_unique(spark: SparkSession, folder: str) -> DataFrame:
@@ -206,7 +205,10 @@ def audit_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def audit_star_keys(spark: SparkSession, folder: str) -> DataFrame:
-    return audit.star_keys(source_layout(spark, folder, STAR))
+    """Store the star layout and audit the stored tables."""
+    root = fresh_dir(spark, "star")
+    warehouse.store_tables(spark, warehouse.star_tables(read_sources(spark, folder)), root)
+    return audit.star_keys(Layout.stored(spark, root, STAR))
 
 
 def layout_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
@@ -294,94 +296,59 @@ def report_latency_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Per report, layout and week of the timing log: count, mean, approximate median, change."""
     return timings.latency_trend(read_table(spark, folder, "query_timings"))
 
-# Generation, sized like the given tables ----------------------------------------
+# Generation --------------------------------------------------------------------
 
 SEED = 42
+AS_OF = dt.date(2024, 12, 31)
+SIZES = generate.Sizes()
 
 
-def sizes_like(spark: SparkSession, folder: str) -> tuple[generate.Sizes, dt.date]:
-    """Generation sizes equal to the given tables' distinct key counts, and the
-    calendar's range; ``as_of`` is the calendar's last day."""
-    s = read_sources(spark, folder)
-    counts = {
-        name: F.count_distinct(PRIMARY_KEYS[name]).alias(name)
-        for name in ["countries", "regions", "cities", "categories", "products", "customers", "sales_people"]
-    }
-    first = [
-        s[name].agg(expr).select(F.lit(name).alias("t"), F.col(name).alias("n"))
-        for name, expr in counts.items()
-    ]
-    first.append(s["sales_facts"].agg(F.count(F.lit(1)).alias("n")).select(F.lit("facts").alias("t"), "n"))
-    known = first[0]
-    for df in first[1:]:
-        known = known.unionByName(df)
-    n = {row["t"]: int(row["n"]) for row in known.collect()}
-    span = s["time_dimension"].agg(F.min("date").alias("a"), F.max("date").alias("b")).first()
-    sizes = generate.Sizes(
-        countries=n["countries"],
-        regions=n["regions"],
-        cities=n["cities"],
-        categories=n["categories"],
-        products=n["products"],
-        customers=n["customers"],
-        salespeople=n["sales_people"],
-        facts=n["facts"],
-        calendar_start=span["a"],
-        calendar_end=span["b"],
-    )
-    return sizes, span["b"]
+def _typed_like(spark: SparkSession, folder: str, table: str, rows: DataFrame) -> DataFrame:
+    """``rows`` with the column types of the stored table; none of its values are read."""
+    stored = spark.read.parquet(table_path(folder, table)).schema
+    return conform(rows, StructType([stored[c] for c in rows.columns]))
+
 
+def _stored_like(spark: SparkSession, folder: str, name: str, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    root = fresh_dir(spark, name)
+    for table, rows in tables.items():
+        _typed_like(spark, folder, table, rows).write.parquet(f"{root}/{table}")
+    return {table: spark.read.parquet(f"{root}/{table}") for table in tables}
 
-def gen_geography(spark: SparkSession, folder: str) -> DataFrame:
+
+def gen_geography(spark: SparkSession, folder: str, sizes: generate.Sizes = SIZES) -> DataFrame:
     """Generate countries, regions and cities, store them as three tables, return them as levels."""
-    sizes, _ = sizes_like(spark, folder)
-    root = fresh_dir(spark, "geography")
-    written = {}
-    for name, df in generate.geography(spark, SEED, sizes).items():
-        df.write.mode("overwrite").parquet(f"{root}/{name}")
-        written[name] = spark.read.parquet(f"{root}/{name}")
-    return generate.geography_levels(written)
+    return generate.geography_levels(_stored_like(spark, folder, "geography", generate.geography(spark, SEED, sizes)))
 
 
-def gen_taxonomy(spark: SparkSession, folder: str) -> DataFrame:
+def gen_taxonomy(spark: SparkSession, folder: str, sizes: generate.Sizes = SIZES) -> DataFrame:
     """Generate categories and subcategories, store them as two tables, return them joined."""
-    sizes, _ = sizes_like(spark, folder)
-    root = fresh_dir(spark, "taxonomy")
-    written = {}
-    for name, df in generate.taxonomy(spark, SEED, sizes).items():
-        df.write.mode("overwrite").parquet(f"{root}/{name}")
-        written[name] = spark.read.parquet(f"{root}/{name}")
-    return generate.taxonomy_rows(written)
+    return generate.taxonomy_rows(_stored_like(spark, folder, "taxonomy", generate.taxonomy(spark, SEED, sizes)))
 
 
-def gen_products(spark: SparkSession, folder: str) -> DataFrame:
-    sizes, _ = sizes_like(spark, folder)
-    return generate.products(spark, SEED, sizes)
+def gen_products(spark: SparkSession, folder: str, sizes: generate.Sizes = SIZES) -> DataFrame:
+    return _typed_like(spark, folder, "products", generate.products(spark, SEED, sizes))
 
 
-def gen_customers(spark: SparkSession, folder: str) -> DataFrame:
-    sizes, as_of = sizes_like(spark, folder)
-    return generate.customers(spark, SEED, as_of, sizes)
+def gen_customers(spark: SparkSession, folder: str, sizes: generate.Sizes = SIZES, as_of: dt.date = AS_OF) -> DataFrame:
+    return _typed_like(spark, folder, "customers", generate.customers(spark, SEED, as_of, sizes))
 
 
-def gen_salespeople(spark: SparkSession, folder: str) -> DataFrame:
-    sizes, as_of = sizes_like(spark, folder)
-    return generate.salespeople(spark, SEED, as_of, sizes)
+def gen_salespeople(spark: SparkSession, folder: str, sizes: generate.Sizes = SIZES, as_of: dt.date = AS_OF) -> DataFrame:
+    return _typed_like(spark, folder, "sales_people", generate.salespeople(spark, SEED, as_of, sizes))
 
 
-def gen_calendar(spark: SparkSession, folder: str) -> DataFrame:
-    sizes, _ = sizes_like(spark, folder)
-    return generate.calendar(spark, sizes.calendar_start, sizes.calendar_end)
+def gen_calendar(spark: SparkSession, folder: str, sizes: generate.Sizes = SIZES) -> DataFrame:
+    return _typed_like(spark, folder, "time_dimension", generate.calendar(spark, sizes.calendar_start, sizes.calendar_end))
 
 
-def gen_sales_facts(spark: SparkSession, folder: str) -> DataFrame:
-    sizes, _ = sizes_like(spark, folder)
-    return generate.sales_facts(spark, SEED, generate.products(spark, SEED, sizes), sizes)
+def gen_sales_facts(spark: SparkSession, folder: str, sizes: generate.Sizes = SIZES) -> DataFrame:
+    facts = generate.sales_facts(spark, SEED, generate.products(spark, SEED, sizes), sizes)
+    return _typed_like(spark, folder, "sales_facts", facts)
 
 
-def generate_source_tables(spark: SparkSession, folder: str) -> DataFrame:
+def generate_source_tables(spark: SparkSession, folder: str, sizes: generate.Sizes = SIZES, as_of: dt.date = AS_OF) -> DataFrame:
     """Generate the ten source tables as headed CSV; (table_name, row_count) as written."""
-    sizes, as_of = sizes_like(spark, folder)
     return lab.generate_sources(spark, fresh_dir(spark, "generated"), SEED, as_of, sizes)
 
 
@@ -389,12 +356,13 @@ def generate_source_tables(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def compare_layouts(spark: SparkSession, folder: str) -> DataFrame:
-    """Store both layouts, time each report on each, log the timings; one row per report and layout."""
-    measured, _ = lab.compare_layouts(spark, read_sources(spark, folder), fresh_dir(spark, "layouts"))
-    return measured
+    """Store both layouts, time each report on each, log the timings; one row per report and layout.
+
+    The reports' reconciliation between the layouts is stored beside the log.
+    """
+    return lab.compare_layouts(spark, read_sources(spark, folder), fresh_dir(spark, "layouts"))[0]
 
 
 def lab_run(spark: SparkSession, folder: str) -> DataFrame:
-    """Generate sources sized like the given tables, build, time and summarize both layouts."""
-    sizes, as_of = sizes_like(spark, folder)
-    return lab.lab_run(spark, fresh_dir(spark, "lab"), SEED, as_of, sizes)
+    """Generate sources, build, time and summarize both layouts."""
+    return lab.lab_run(spark, fresh_dir(spark, "lab"), SEED, AS_OF, SIZES)

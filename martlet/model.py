@@ -159,10 +159,7 @@ UNIQUE_COLUMNS: list[tuple[str, str]] = [("countries", "country_name"), ("catego
 
 def declared_columns(table: str) -> list[str]:
     """Declared column names of a table, in declared order."""
-    schema = TABLE_SCHEMAS[table]
-    if table == "sales_facts":
-        schema = SALES_FACTS
-    return [f.name for f in schema.fields]
+    return [f.name for f in TABLE_SCHEMAS[table].fields]
 
 
 def mandatory_columns(table: str) -> list[str]:

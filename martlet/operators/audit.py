@@ -10,7 +10,7 @@ before any shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martlet.model import FOREIGN_KEYS, PRIMARY_KEYS, UNIQUE_COLUMNS, mandatory_columns
@@ -50,10 +50,13 @@ def primary_keys(sources: dict[str, DataFrame]) -> DataFrame:
 
 
 def not_null(sources: dict[str, DataFrame]) -> DataFrame:
-    """(table_name, column_name, violations): null count of every mandatory column."""
+    """(table_name, column_name, violations): null count of every mandatory column that a table has.
+
+    Generated facts have no arrival time, for example.
+    """
     frames = []
     for table, df in sources.items():
-        columns = mandatory_columns(table)
+        columns = [c for c in mandatory_columns(table) if c in df.columns]
         counts = df.agg(
             *[F.count_if(F.col(c).isNull()).cast("bigint").alias(c) for c in columns]
         )
@@ -174,18 +177,18 @@ def mismatched_rows(left: DataFrame, right: DataFrame) -> DataFrame:
 
     A row present twice on one side needs two equal rows on the other.
     """
-    tagged = _union(
-        [
-            left.select(F.lit("left").alias("side")),
-            right.select(F.lit("right").alias("side")),
-            left.exceptAll(right).select(F.lit("only").alias("side")),
-            right.exceptAll(left).select(F.lit("only").alias("side")),
-        ]
+    sides = left.select("*", F.lit(1).alias("in_left"), F.lit(0).alias("in_right")).union(
+        right.select("*", F.lit(0), F.lit(1))
     )
-    return tagged.agg(
-        F.count_if(F.col("side") == "left").alias("left_rows"),
-        F.count_if(F.col("side") == "right").alias("right_rows"),
-        F.count_if(F.col("side") == "only").alias("mismatched_rows"),
+    rows = sides.groupBy(*left.columns).agg(F.sum("in_left").alias("in_left"), F.sum("in_right").alias("in_right"))
+
+    def total(column: Column) -> Column:
+        return F.coalesce(F.sum(column), F.lit(0))
+
+    return rows.agg(
+        total(F.col("in_left")).alias("left_rows"),
+        total(F.col("in_right")).alias("right_rows"),
+        total(F.abs(F.col("in_left") - F.col("in_right"))).alias("mismatched_rows"),
     )
 
 

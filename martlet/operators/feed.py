@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from martlet.functions.money import net_amount
 from martlet.model import PRODUCTS, SALES_FEED
-from martlet.plans.joins import broadcast_if_small, materialize
+from martlet.session import fresh_dir
 
 FEED_COLUMNS = [f.name for f in SALES_FEED.fields]
 DELIVERY = ["sale_id", "ingested_at"]
@@ -63,9 +63,11 @@ def price_drift(feed: DataFrame, products: DataFrame) -> DataFrame:
     """Deliveries whose unit price differs from their product's catalogue price.
 
     Copies of a delivery are dropped before the join (map-side first), so a
-    heavily repeated delivery reaches the product join once.
+    heavily repeated delivery reaches the product join once. Copies of a
+    catalogue row are dropped after it: without an aggregate just below the
+    join, adaptive execution can split a product that sells far more than others.
     """
-    catalogue = dedupe_products(products).select(
+    catalogue = products.select(
         "product_id", F.col("unit_price").alias("catalogue_price")
     )
     return (
@@ -74,6 +76,7 @@ def price_drift(feed: DataFrame, products: DataFrame) -> DataFrame:
         .join(catalogue, "product_id")
         .where(F.col("fact_price") != F.col("catalogue_price"))
         .select("sale_id", "ingested_at", "product_id", "fact_price", "catalogue_price")
+        .dropDuplicates(DELIVERY)
     )
 
 
@@ -143,17 +146,19 @@ def _flag_orphans(feed: DataFrame, column: str, parent: DataFrame, flag: str) ->
 
     The orphan keys come from the feed's distinct keys, reduced map-side, so a
     key carried by a large share of the feed costs one row. They are stored
-    once and counted; when they are few they are broadcast and the flag costs
-    no shuffle of the feed, otherwise the join falls back to a shuffle join.
+    as a table, whose size tells Spark whether to broadcast them; if it does,
+    the flag costs no shuffle of the feed.
     """
-    orphans = materialize(
+    path = fresh_dir(feed.sparkSession, f"orphans_{column}")
+    (
         feed.where(F.col(column).isNotNull())
         .select(column)
         .distinct()
         .join(parent.select(column), column, "left_anti")
         .withColumn(flag, F.lit(True))
+        .write.parquet(path)
     )
-    return feed.join(broadcast_if_small(orphans), column, "left").withColumn(
+    return feed.join(feed.sparkSession.read.parquet(path), column, "left").withColumn(
         flag, F.coalesce(F.col(flag), F.lit(False))
     )
 

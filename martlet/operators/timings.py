@@ -46,7 +46,7 @@ def winner_and_speedup(ratio: Column) -> tuple[Column, Column]:
 
 def compare_variants(timings: DataFrame) -> DataFrame:
     """Per report: mean star and snowflake time, their ratio, the winner and the speedup."""
-    means = timed_measurements(timings).groupBy("query_name").agg(
+    means = timings.dropDuplicates(["measurement_id"]).groupBy("query_name").agg(
         _mean_ms(STAR).alias("star_ms"), _mean_ms(SNOWFLAKE).alias("snowflake_ms")
     )
     ratio = F.try_divide(F.col("snowflake_ms"), F.col("star_ms"))
@@ -142,13 +142,13 @@ def latency_trend(timings: DataFrame, accuracy: int = 10000) -> DataFrame:
 VARIANT_COMPARISON_SQL = """
 WITH m AS (
   SELECT DISTINCT measurement_id, query_name, variant, elapsed_ms
-  FROM query_timings WHERE elapsed_ms IS NOT NULL
+  FROM query_timings
 ), means AS (
   SELECT query_name,
          CAST(SUM(CAST(elapsed_ms AS DECIMAL(38,9))) FILTER (WHERE variant = 'star') AS DOUBLE)
-           / NULLIF(COUNT(*) FILTER (WHERE variant = 'star'), 0) AS star_ms,
+           / NULLIF(COUNT(elapsed_ms) FILTER (WHERE variant = 'star'), 0) AS star_ms,
          CAST(SUM(CAST(elapsed_ms AS DECIMAL(38,9))) FILTER (WHERE variant = 'snowflake') AS DOUBLE)
-           / NULLIF(COUNT(*) FILTER (WHERE variant = 'snowflake'), 0) AS snowflake_ms
+           / NULLIF(COUNT(elapsed_ms) FILTER (WHERE variant = 'snowflake'), 0) AS snowflake_ms
   FROM m GROUP BY query_name
 ), r AS (
   SELECT *, CASE WHEN star_ms <> 0 THEN snowflake_ms / star_ms END AS ratio FROM means

@@ -74,28 +74,29 @@ def time_reports(
     """Run every report on both stored layouts; return (query_name, variant, result_rows, elapsed_ms).
 
     ``warmups`` untimed runs come first; elapsed_ms is the median of ``runs``
-    timed runs, each of which is appended to the log at ``log_path``.
+    timed runs, each of which is appended to the log at ``log_path``. The layouts
+    take turns, and each goes first in every other turn, so that neither gains
+    from what the other has warmed up.
     """
     run_id = uuid.uuid4().int >> 80
     measured = []
     log_rows = []
+    layouts = {variant: Layout.stored(spark, f"{root}/{variant}", variant) for variant in VARIANTS}
     for name, report in reports.REPORTS.items():
-        for variant in VARIANTS:
-            layout = Layout.stored(spark, f"{root}/{variant}", variant)
-            out = f"{root}/results/{name}_{variant}"
-            times = []
-            for attempt in range(warmups + runs):
+        times: dict[str, list[float]] = {variant: [] for variant in VARIANTS}
+        for attempt in range(warmups + runs):
+            for variant in VARIANTS if attempt % 2 else reversed(VARIANTS):
                 started = time.perf_counter()
-                report(layout).write.mode("overwrite").parquet(out)
-                elapsed = (time.perf_counter() - started) * 1000.0
+                report(layouts[variant]).write.mode("overwrite").parquet(f"{root}/results/{name}_{variant}")
                 if attempt >= warmups:
-                    times.append(elapsed)
-            rows = spark.read.parquet(out).count()
-            for elapsed in times:
+                    times[variant].append((time.perf_counter() - started) * 1000.0)
+        for variant in VARIANTS:
+            rows = spark.read.parquet(f"{root}/results/{name}_{variant}").count()
+            for elapsed in times[variant]:
                 log_rows.append(
                     (uuid.uuid4().int >> 80, run_id, name, variant, elapsed, rows, dt.datetime.now())
                 )
-            measured.append((name, variant, rows, statistics.median(times)))
+            measured.append((name, variant, rows, statistics.median(times[variant])))
     spark.createDataFrame(log_rows, QUERY_TIMINGS).write.mode("append").parquet(log_path)
     return spark.createDataFrame(
         measured, "query_name string, variant string, result_rows bigint, elapsed_ms double"
@@ -116,11 +117,13 @@ def compare_layouts(
     """Store both layouts under ``root``, time the reports and reconcile them.
 
     Returns the per-report timings and the reconciliation; the timings are also
-    appended to the log at ``root/query_log``.
+    appended to the log at ``root/query_log``, and the reconciliation is stored
+    at ``root/reconciliation``.
     """
     store_layouts(spark, sources, root)
     measured = time_reports(spark, root, f"{root}/query_log", warmups, runs)
-    return measured, reconcile_stored(spark, root)
+    reconcile_stored(spark, root).write.mode("overwrite").parquet(f"{root}/reconciliation")
+    return measured, spark.read.parquet(f"{root}/reconciliation")
 
 
 # Generated sources are the declared tables; the facts carry no arrival time.

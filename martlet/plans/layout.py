@@ -25,7 +25,6 @@ from martlet.operators.warehouse import (
     snowflake_tables,
     star_tables,
 )
-from martlet.plans.joins import broadcast_if_small
 
 STAR = "star"
 SNOWFLAKE = "snowflake"
@@ -36,18 +35,15 @@ VARIANTS = (STAR, SNOWFLAKE)
 class Layout:
     kind: str
     tables: dict[str, DataFrame]
+    #: The hierarchy below a star that isn't stored. Reports join outward through
+    #: it, down to the countries that the star's dimensions need.
+    levels: dict[str, DataFrame] | None = None
 
     @classmethod
     def from_sources(cls, kind: str, sources: dict[str, DataFrame]) -> Layout:
         """A layout defined over the source tables without storing it."""
         if kind == STAR:
-            tables = star_tables(sources)
-            # Flattened dimensions are joins, which Spark estimates at the product
-            # of their inputs' sizes; a counted row bound decides their broadcast
-            # instead, as the file size does for a stored star.
-            for name in ("dim_product", "dim_customer", "dim_salesperson"):
-                tables[name] = broadcast_if_small(tables[name])
-            return cls(STAR, tables)
+            return cls(STAR, star_tables(sources), snowflake_tables(sources))
         if kind == SNOWFLAKE:
             return cls(SNOWFLAKE, snowflake_tables(sources))
         raise ValueError(f"unknown layout {kind!r}")
@@ -64,47 +60,48 @@ class Layout:
     def calendar(self) -> DataFrame:
         return self.tables["dim_time"]
 
+    def _region_names(self, df: DataFrame) -> DataFrame:
+        """``df`` (with region_id) plus region_name."""
+        if self.levels is None:
+            return df.join(self.tables["dim_region"].select("region_id", "region_name"), "region_id")
+        regions = self.levels["dim_region"].select("region_id", "region_name", "country_id")
+        countries = self.levels["dim_country"].select("country_id")
+        return df.join(regions, "region_id").join(countries, "country_id").drop("country_id")
+
     def with_customer_region(self, df: DataFrame) -> DataFrame:
         """``df`` (with customer_id) plus region_name, the customer's region."""
-        if self.kind == STAR:
+        if self.kind == STAR and self.levels is None:
             return df.join(self.tables["dim_customer"].select("customer_id", "region_name"), "customer_id")
-        return (
-            df.join(self.tables["dim_customer"].select("customer_id", "city_id"), "customer_id")
-            .join(self.tables["dim_city"].select("city_id", "region_id"), "city_id")
-            .join(self.tables["dim_region"].select("region_id", "region_name"), "region_id")
-            .drop("city_id", "region_id")
+        tables = self.levels or self.tables
+        placed = df.join(tables["dim_customer"].select("customer_id", "city_id"), "customer_id").join(
+            tables["dim_city"].select("city_id", "region_id"), "city_id"
         )
+        return self._region_names(placed).drop("city_id", "region_id")
 
     def with_product_category(self, df: DataFrame) -> DataFrame:
         """``df`` (with product_id) plus product_name and category_name."""
-        if self.kind == STAR:
+        if self.kind == STAR and self.levels is None:
             return df.join(
                 self.tables["dim_product"].select("product_id", "product_name", "category_name"), "product_id"
             )
+        tables = self.levels or self.tables
         return (
-            df.join(
-                self.tables["dim_product"].select("product_id", "product_name", "subcategory_id"), "product_id"
-            )
-            .join(self.tables["dim_subcategory"].select("subcategory_id", "category_id"), "subcategory_id")
-            .join(self.tables["dim_category"].select("category_id", "category_name"), "category_id")
+            df.join(tables["dim_product"].select("product_id", "product_name", "subcategory_id"), "product_id")
+            .join(tables["dim_subcategory"].select("subcategory_id", "category_id"), "subcategory_id")
+            .join(tables["dim_category"].select("category_id", "category_name"), "category_id")
             .drop("subcategory_id", "category_id")
         )
 
     def with_salesperson_region(self, df: DataFrame) -> DataFrame:
         """``df`` (with salesperson_id) plus salesperson_name and the salesperson's own region_name."""
-        if self.kind == STAR:
+        if self.kind == STAR and self.levels is None:
             return df.join(
                 self.tables["dim_salesperson"].select("salesperson_id", "salesperson_name", "region_name"),
                 "salesperson_id",
             )
-        return (
-            df.join(
-                self.tables["dim_salesperson"].select("salesperson_id", "salesperson_name", "region_id"),
-                "salesperson_id",
-            )
-            .join(self.tables["dim_region"].select("region_id", "region_name"), "region_id")
-            .drop("region_id")
-        )
+        tables = self.levels or self.tables
+        people = tables["dim_salesperson"].select("salesperson_id", "salesperson_name", "region_id")
+        return self._region_names(df.join(people, "salesperson_id")).drop("region_id")
 
     def customer_regions(self) -> DataFrame:
         """(customer_id, region_name): the customer's region."""

@@ -1,7 +1,10 @@
 """Streaming jobs over the sales feed and the timing log.
 
-Sources are folders of Parquet files read as a file stream; files are taken in
-arrival order. Every job keeps its progress in a checkpoint folder, so stopping
+Sources are folders of Parquet files read as a file stream. All files that wait
+when a job is called are taken together, because Spark orders files by
+modification time only, and a file taken too early moves the watermark past rows
+of the others. Set ``files_per_batch`` only where each file holds later arrivals
+than every file before it. Every job keeps its progress in a checkpoint folder, so stopping
 it at any point and starting it again with the same folders resumes without
 losing or doubling input. Each ``run_*`` function processes whatever input is
 available and returns; calling it again later picks up new files.
@@ -62,7 +65,7 @@ def run_daily_sales(
     sink_path: str,
     checkpoint: str,
     lateness_days: int = 7,
-    files_per_batch: int | None = 1,
+    files_per_batch: int | None = None,
 ) -> None:
     """Daily sales totals, accepting a row until ``lateness_days`` after its sale day ends.
 
@@ -118,7 +121,7 @@ def run_sales_by_region(
     customer_regions: DataFrame,
     sink_path: str,
     checkpoint: str,
-    files_per_batch: int | None = 1,
+    files_per_batch: int | None = None,
 ) -> None:
     """Keep per-region totals of the feed current, joined to (customer_id, region_name)."""
     feed = read_stream(spark, source_dir, SALES_FEED, files_per_batch)
@@ -153,7 +156,7 @@ def run_fact_load(
     source_dir: str,
     table_path: str,
     checkpoint: str,
-    files_per_batch: int | None = 1,
+    files_per_batch: int | None = None,
 ) -> None:
     """Load the feed into the fact table as it arrives; a later delivery of a sale wins.
 
@@ -199,7 +202,7 @@ def run_variant_comparison(
     sink_path: str,
     checkpoint: str,
     duplicate_window: str = "1 hour",
-    files_per_batch: int | None = 1,
+    files_per_batch: int | None = None,
 ) -> None:
     """Keep per-report time sums and counts per layout current as measurements arrive.
 
@@ -209,8 +212,7 @@ def run_variant_comparison(
     """
     log = read_stream(spark, source_dir, QUERY_TIMINGS, files_per_batch)
     timed = (
-        log.where(F.col("elapsed_ms").isNotNull())
-        .withColumn("measured_ts", F.col("measured_at").cast("timestamp"))
+        log.withColumn("measured_ts", F.col("measured_at").cast("timestamp"))
         .withWatermark("measured_ts", duplicate_window)
         .dropDuplicates(["measurement_id", "measured_ts"])
     )

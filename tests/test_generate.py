@@ -76,8 +76,19 @@ def test_same_seed_same_rows_at_any_partitioning(spark):
         spark.conf.set("spark.sql.shuffle.partitions", "4")
 
 
-def test_jobs_size_generation_like_the_given_tables(spark, folder, duck):
-    n = duck.execute("SELECT COUNT(*) FROM sales_facts").fetchone()[0]
-    assert jobs.gen_sales_facts(spark, folder).count() == n
+def test_generation_jobs_have_fixed_default_sizes(spark, folder):
     counts = dict(rows_of(jobs.generate_source_tables(spark, folder)))
-    assert counts["time_dimension"] == 1096 and counts["sales_facts"] == n
+    assert counts == {
+        "countries": 3, "regions": 5, "cities": 20, "categories": 8, "subcategories": 24, "products": 500,
+        "customers": 2000, "sales_people": 50, "time_dimension": 1096, "sales_facts": 50_000,
+    }
+
+
+def test_generation_jobs_draw_keys_from_the_generated_parents(spark, folder):
+    levels = rows_of(jobs.gen_geography(spark, folder))
+    assert {r[3] for r in levels if r[0] == "region"} == {1}
+    assert {r[3] for r in levels if r[0] == "city"} <= set(range(1, 6))
+    assert [r[0] for r in sorted(rows_of(jobs.gen_taxonomy(spark, folder)))] == list(range(1, 25))
+    for job, column, n in ((jobs.gen_products, "subcategory_id", 24), (jobs.gen_customers, "city_id", 20), (jobs.gen_salespeople, "region_id", 5)):
+        assert {r[0] for r in job(spark, folder).select(column).distinct().collect()} == set(range(1, n + 1))
+    assert jobs.gen_sales_facts(spark, folder).count() == 50_000

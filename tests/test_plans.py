@@ -88,5 +88,5 @@ def test_small_dimension_levels_are_broadcast_on_stored_layouts(spark, stored_ro
 
 @pytest.mark.parametrize("job", [jobs.sales_by_region_star, jobs.top_products_star,
                                  jobs.top_salespeople_star, jobs.category_region_quarter_star])
-def test_flattened_star_dimensions_are_broadcast_within_their_row_bound(spark, folder, job):
+def test_star_levels_are_broadcast_by_the_size_of_their_files(spark, folder, job):
     assert "SortMergeJoin" not in plan_text(job(spark, folder), "simple")
