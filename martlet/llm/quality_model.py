@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from martlet.llm.labelled import sample_texts
-from martlet.llm.words import Words, split_words
+from martlet.llm.words import Words, blocks, split_words
 
 BUCKETS = 1 << 16
 FACTORS = 4
@@ -71,6 +71,12 @@ def features(words: Words) -> Features:
     return Features(text, feature, np.append(np.sqrt(times / counts[keys // BUCKETS]), form.ravel()), words.n_texts)
 
 
+def _joined(parts: list[tuple[int, Features]]) -> Features:
+    """The features of several blocks, each given with the row of its first text."""
+    columns = zip(*[(x.text + first, x.feature, x.value) for first, x in parts], strict=True)
+    return Features(*(np.concatenate(c) for c in columns), sum(x.n_texts for _, x in parts))
+
+
 @dataclass
 class Machine:
     weights: np.ndarray
@@ -92,11 +98,12 @@ class Machine:
 
 def train(texts: pa.Array, labels: np.ndarray, seed: int = 0) -> Machine:
     """Both labels count alike, however many texts each has."""
-    x = features(split_words(texts))
+    if len(set(labels)) < 2:
+        size = BUCKETS + len(statistics(split_words(pa.array([""], pa.large_string())))[0])
+        return Machine(np.zeros(size), np.zeros((size, FACTORS)))
+    x = _joined([(first, features(split_words(block))) for first, block in blocks(texts)])
     size = int(x.feature.max(initial=BUCKETS)) + 1
     machine = Machine(np.zeros(size), np.random.default_rng(seed).normal(scale=0.01, size=(size, FACTORS)))
-    if len(set(labels)) < 2:
-        return machine
     balance = np.where(labels == 1, 0.5 / labels.sum(), 0.5 / (1 - labels).sum())
     mean, square = np.zeros((size, FACTORS + 1)), np.zeros((size, FACTORS + 1))
     for step in range(1, STEPS + 1):

@@ -12,7 +12,6 @@ Null and empty texts have one empty passage and get its score. Case is ignored.
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -20,13 +19,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martlet.llm.labelled import sample_texts
-from martlet.llm.words import BASE, BYTE_VALUES, Words, mix, split_words
+from martlet.llm.words import BASE, BYTE_VALUES, Words, mix, split_all, split_words
 
 BUCKETS = 1 << 20
 DIMENSIONS = 8
 NGRAMS = (3, 4, 5)
 #: Words of a passage. A shorter passage is filled up with zero vectors.
 PASSAGE = 16
+#: Distinct words whose n-grams are in memory together.
+AT_ONCE = 50_000
 #: Texts of each label that a model is trained on at most.
 PER_CLASS = 3000
 #: N-grams of fewer texts keep a zero vector.
@@ -38,23 +39,10 @@ SOFTMAX_RATE = 0.05
 MOMENTUM = 0.9
 
 
-@dataclass
-class Subwords:
-    """The distinct words of some texts: n-gram buckets with their word, and the distinct word of each word."""
-
-    buckets: np.ndarray
-    owners: np.ndarray
-    sizes: np.ndarray
-    word: np.ndarray
-
-    def means(self, of_bucket: np.ndarray) -> np.ndarray:
-        return np.bincount(self.owners, of_bucket[self.buckets], len(self.sizes)) / self.sizes
-
-
-def subwords(words: Words) -> Subwords:
-    _, first, word = np.unique(words.hashes, return_index=True, return_inverse=True)
+def grams(words: Words, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The n-gram buckets of the words at these places, the word of each, and how many each word has."""
     starts, sizes = words.starts[first], words.ends[first] - words.starts[first]
-    # The distinct words side by side, each between two marks.
+    # The words side by side, each between two marks.
     owner = np.repeat(np.arange(len(first)), sizes + 2)
     begins = np.cumsum(sizes + 2) - sizes - 2
     inside = np.arange(len(owner)) - begins[owner]
@@ -67,10 +55,19 @@ def subwords(words: Words) -> Subwords:
         total = np.full(len(whole), n, np.uint64)
         for k in range(n):
             total = total * BASE + values[whole + k]
-        buckets.append(mix(total))
+        buckets.append((mix(total) % np.uint64(BUCKETS)).astype(np.int64))
         owners.append(owner[whole])
-    buckets, owners = np.concatenate(buckets) % np.uint64(BUCKETS), np.concatenate(owners)
-    return Subwords(buckets.astype(np.int64), owners, np.bincount(owners, minlength=len(first)), word)
+    owners = np.concatenate(owners)
+    return np.concatenate(buckets), owners, np.bincount(owners, minlength=len(first))
+
+
+def word_scores(words: Words, first: np.ndarray, of_bucket: np.ndarray) -> np.ndarray:
+    """The mean over each word's n-grams."""
+    out = np.empty(len(first))
+    for at in range(0, len(first), AT_ONCE):
+        buckets, owners, sizes = grams(words, first[at : at + AT_ONCE])
+        out[at : at + AT_ONCE] = np.bincount(owners, of_bucket[buckets], len(sizes)) / sizes
+    return out
 
 
 def passages(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -86,46 +83,41 @@ def train(texts: pa.Array, labels: np.ndarray, seed: int = 0) -> tuple[np.ndarra
     """For each n-gram bucket its part in the softmax's log-odds, and their constant."""
     if len(set(labels)) < 2:
         return np.zeros(BUCKETS, np.float32), -2.0 if not labels.any() else 2.0
-    words = split_words(texts)
-    parts = subwords(words)
+    words = split_all(texts)
+    _, first, own_word = np.unique(words.hashes, return_index=True, return_inverse=True)
     passage, owner = passages(words)
-    words.data = words.starts = words.ends = None
 
     # Start from how much likelier a bucket is in toxic texts, where that is no accident.
     seen = np.zeros((2, BUCKETS))
-    pairs = np.unique(words.text * len(parts.sizes) + parts.word)
-    for c in (0, 1):
-        texts_with = np.bincount(pairs[labels[pairs // len(parts.sizes)] == c] % len(parts.sizes), minlength=len(parts.sizes))
-        seen[c] = np.bincount(parts.buckets, texts_with[parts.owners], BUCKETS)
+    pairs = np.unique(words.text * len(first) + own_word)
+    texts_with = [np.bincount(pairs[labels[pairs // len(first)] == c] % len(first), minlength=len(first)) for c in (0, 1)]
+    for at in range(0, len(first), AT_ONCE):
+        buckets, owners, _ = grams(words, first[at : at + AT_ONCE])
+        for c in (0, 1):
+            seen[c] += np.bincount(buckets, texts_with[c][at : at + AT_ONCE][owners], BUCKETS)
+    del pairs, texts_with, buckets, owners
     texts_of = np.array([(labels == 0).sum(), (labels == 1).sum()])
     expected = texts_of[1] * seen.sum(0) / len(labels)
     odds = np.log((seen[1] + 0.5) / (seen[0] + 0.5) * texts_of[0] / texts_of[1])
     odds[(seen[1] - expected) < 4 * np.sqrt(expected + 0.3)] = 0
     softmax = np.random.default_rng(seed).normal(size=DIMENSIONS) * PASSAGE**0.5
-    vectors = np.outer(odds, softmax / (softmax @ softmax)) * PASSAGE
+    vectors = np.outer(odds.astype(np.float32), (softmax / (softmax @ softmax) * PASSAGE).astype(np.float32))
     constant, mild = -2.0, np.empty(0, np.int64)
 
     order = np.argsort(passage, kind="stable")
     begins = np.searchsorted(passage[order], np.arange(len(owner) + 1))
-    grams = np.argsort(parts.owners, kind="stable")
-    of_word = np.cumsum(parts.sizes) - parts.sizes
     for _ in range(TURNS):
         # Each text teaches by its worst passage; those of other texts stay when the worst one changes.
-        score = np.bincount(passage, parts.means(vectors @ softmax)[parts.word], len(owner))
+        score = np.bincount(passage, word_scores(words, first, vectors @ softmax)[own_word], len(owner))
         ranked = np.lexsort((score, owner))
         worst = ranked[np.append(np.flatnonzero(np.diff(owner[ranked])), len(ranked) - 1)]
         mild = np.union1d(mild, worst[labels == 0])
         chosen = np.append(mild, worst[labels == 1])
         target = labels[owner[chosen]]
         weight = 0.5 / np.where(target == 1, target.sum(), (1 - target).sum())
-        member, at = _ranges(begins[chosen], begins[chosen + 1] - begins[chosen])
-        word = parts.word[order[at]]
-        entry, at = _ranges(of_word[word], parts.sizes[word])
-        row, bucket, share = member[entry], parts.buckets[grams[at]], 1 / (PASSAGE * parts.sizes[word[entry]])
-        common = seen.sum(0)[bucket] >= MIN_TEXTS
-        row, share = row[common], share[common]
-        used, bucket = np.unique(bucket[common], return_inverse=True)
-        own, pace = vectors[used], [0.0, 0.0, 0.0]
+        row, bucket, share = _entries(words, first, own_word, order, begins[chosen], begins[chosen + 1], seen.sum(0) >= MIN_TEXTS)
+        used, bucket = np.unique(bucket, return_inverse=True)
+        own, pace = vectors[used].astype(float), [0.0, 0.0, 0.0]
         for _ in range(STEPS):
             score = np.bincount(row, (own @ softmax)[bucket] * share, len(chosen)) + constant
             error = (1 / (1 + np.exp(-score)) - target) * weight
@@ -136,6 +128,23 @@ def train(texts: pa.Array, labels: np.ndarray, seed: int = 0) -> tuple[np.ndarra
     return (vectors @ softmax).astype(np.float32), float(constant)
 
 
+def _entries(words: Words, first: np.ndarray, own_word: np.ndarray, order: np.ndarray, begins: np.ndarray, ends: np.ndarray, common: np.ndarray) -> list[np.ndarray]:
+    """For the n-grams of each passage: the passage, the bucket and its share in the passage's vector."""
+    parts = []
+    for start in range(0, len(begins), 1000):
+        some = slice(start, start + 1000)
+        member, at = _ranges(begins[some], ends[some] - begins[some])
+        used, word = np.unique(own_word[order[at]], return_inverse=True)
+        buckets, owners, sizes = grams(words, first[used])
+        buckets = buckets[np.argsort(owners, kind="stable")]
+        entry, at = _ranges((np.cumsum(sizes) - sizes)[word], sizes[word])
+        keep = common[buckets[at]]
+        entry, at = entry[keep], at[keep]
+        share = 1 / (PASSAGE * sizes[word[entry]])
+        parts.append(((member[entry] + start).astype(np.int32), buckets[at].astype(np.int32), share.astype(np.float32)))
+    return [np.concatenate(column) for column in zip(*parts, strict=True)]
+
+
 def _ranges(begins: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The members of ranges of integers, each with the place of its range."""
     owner = np.repeat(np.arange(len(sizes)), sizes)
@@ -144,9 +153,9 @@ def _ranges(begins: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 def probabilities(texts: pa.Array, of_bucket: np.ndarray, constant: float) -> np.ndarray:
     words = split_words(texts)
-    parts = subwords(words)
+    _, first, own_word = np.unique(words.hashes, return_index=True, return_inverse=True)
     passage, owner = passages(words)
-    score = np.bincount(passage, parts.means(of_bucket)[parts.word], len(owner)) / PASSAGE + constant
+    score = np.bincount(passage, word_scores(words, first, of_bucket)[own_word], len(owner)) / PASSAGE + constant
     worst = np.maximum.reduceat(score, np.searchsorted(owner, np.arange(len(texts)))) if len(texts) else score
     return 1 / (1 + np.exp(-worst))
 

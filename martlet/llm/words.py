@@ -91,3 +91,16 @@ def split_words(texts: pa.Array) -> Words:
     hashes = mix((sums[ends] - sums[starts]) * powers(INVERSE, len(data) + 1)[starts] + (ends - starts).astype(np.uint64))
     text = np.searchsorted(offsets, starts, "right") - 1
     return Words(data, starts, ends, text, hashes, len(texts))
+
+
+def split_all(texts: pa.Array) -> Words:
+    """The words of texts of up to 2 GB together. Only a block's running sums are in memory at a time."""
+    data, parts, at = [], [], 0
+    for first, block in blocks(texts):
+        words = split_words(block)
+        data.append(words.data)
+        parts.append(((words.starts + at).astype(np.int32), (words.ends + at).astype(np.int32), words.text + first, words.hashes))
+        at += len(words.data)
+    if not parts:
+        return split_words(pa.array([], pa.large_string()))
+    return Words(np.concatenate(data), *(np.concatenate(x) for x in zip(*parts, strict=True)), len(texts))
