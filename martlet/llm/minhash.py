@@ -10,11 +10,11 @@ exponential arrivals, each in a random slot, and a slot keeps the shingle that
 arrives first. A document's arrivals end once no slot can change. Documents that
 agree on all slots of a band meet in a bucket.
 
-No bucket lists its pairs. Each document is first compared with the bucket's
-smallest id, which settles most groups of copies. In buckets that still hold
-several groups, each document is then compared with its nearest neighbours from
-other groups, by signature, and groups that turn out to be linked are joined.
-This repeats until no link is new.
+Each document is first compared with its buckets' smallest ids, which settles most
+groups of copies. Buckets that still hold several groups are then searched in
+parts of bounded size: every pair of documents from different groups whose
+signatures are near enough is compared, once, in the first band they share. Only
+links that join two groups leave a part, so no bucket lists its pairs.
 
 Texts without words, null ones included, are never duplicates. A text of fewer
 than five words is one shingle.
@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from martlet.llm.components import connected_components
 from martlet.llm.rows import packed, unpacked
-from martlet.llm.words import BASE, Words, blocks, mix, split_words
+from martlet.llm.words import BASE, Words, blocks, mix, ranges, split_words
 from martlet.session import fresh_dir
 
 SHINGLE = 5
@@ -41,15 +41,18 @@ BANDS = 20
 SLOTS_PER_BAND = 4
 SLOTS = BANDS * SLOTS_PER_BAND
 
-#: Neighbours from other groups that a document is compared with in each turn.
-NEIGHBOURS = 4
 #: Four standard deviations below the threshold, as signatures estimate it.
 LIKELY = THRESHOLD - 4 * (THRESHOLD * (1 - THRESHOLD) / SLOTS) ** 0.5
-#: Larger buckets are compared in pairs of parts of about this size.
+#: Larger buckets are compared in pairs of parts of about so many documents and bytes of text.
 PART = 2000
+PART_BYTES = 4 << 20
 
 
-def shingles(words: Words, n: int = SHINGLE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+#: The text, the hash and the weight of each shingle.
+Shingles = tuple[np.ndarray, np.ndarray, np.ndarray]
+
+
+def shingles(words: Words, n: int = SHINGLE) -> Shingles:
     """Text, hash and weight of the distinct shingles, ordered by text and hash."""
     first, hashes = words.windows(n)
     text = words.text[first]
@@ -97,7 +100,11 @@ def band_keys(signature: np.ndarray) -> np.ndarray:
 
 def similarity(left: Words, right: Words) -> np.ndarray:
     """The probability Jaccard index of each text on the left with its counterpart on the right."""
-    a, b = shingles(left), shingles(right)
+    return shingle_similarity(shingles(left), shingles(right), left.n_texts)
+
+
+def shingle_similarity(a: Shingles, b: Shingles, n_pairs: int) -> np.ndarray:
+    """The same of texts given by their shingles."""
     pair, hashes = np.append(a[0], b[0]), np.append(a[1], b[1])
     x, y = np.append(a[2], np.zeros(len(b[2]))), np.append(np.zeros(len(a[2])), b[2])
     order = np.lexsort((hashes, pair))
@@ -113,11 +120,11 @@ def similarity(left: Words, right: Words) -> np.ndarray:
     with np.errstate(divide="ignore"):
         order = np.lexsort((y / x, pair))
     pair, x, y = pair[order], x[order], y[order]
-    begins = np.searchsorted(pair, np.arange(left.n_texts + 1))
+    begins = np.searchsorted(pair, np.arange(n_pairs + 1))
     sum_x, sum_y = np.append(0, np.cumsum(x)), np.append(0, np.cumsum(y))
     i = np.flatnonzero((x > 0) & (y > 0))
     total = (sum_x[i + 1] - sum_x[begins[pair[i]]]) / x[i] + (sum_y[begins[pair[i] + 1]] - sum_y[i + 1]) / y[i]
-    return np.bincount(pair[i], 1 / total, left.n_texts)
+    return np.bincount(pair[i], 1 / total, n_pairs)
 
 
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -130,7 +137,7 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             lists = pa.ListArray.from_arrays(np.arange(0, keys.size + 1, BANDS, dtype=np.int32), keys.ravel())
             own = batch.slice(start, len(texts)).filter(pa.array(some))
             slots = pa.array([row.tobytes() for row in signature.astype(np.uint32)], pa.binary())
-            yield pa.RecordBatch.from_arrays([own["id"], own["digest"], lists, slots], ["id", "digest", "bands", "slots"])
+            yield pa.RecordBatch.from_arrays([own["id"], own["digest"], own["size"], lists, slots], ["id", "digest", "size", "bands", "slots"])
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -142,17 +149,83 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([own["a"], own["b"]], ["a", "b"])
 
 
-def _nearest(part: pa.Table) -> pa.Table:
-    """For each document of a bucket its likeliest partners from other groups."""
-    ids, groups = part["id"].to_numpy(), part["group_id"].to_numpy()
-    slots = np.frombuffer(b"".join(part["slots"].to_pylist()), np.uint32).reshape(len(ids), SLOTS)
-    found = []
+def _slots(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint32).reshape(-1, SLOTS)
+
+
+def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The pairs whose signatures are near enough."""
+    for batch in batches:
+        equal = (_slots(batch["slots_a"]) == _slots(batch["slots_b"])).mean(1)
+        own = batch.filter(pa.array(equal >= LIKELY))
+        yield pa.RecordBatch.from_arrays([own["a"], own["b"]], ["a", "b"])
+
+
+def _partners(slots: np.ndarray, i: int, others: np.ndarray, band: int) -> np.ndarray:
+    """Those of the others that may be linked with i and share no band with it before this one."""
+    equal = slots[others] == slots[i]
+    near = equal.mean(1) >= LIKELY
+    others, equal = others[near], equal[near]
+    return others[equal.reshape(-1, BANDS, SLOTS_PER_BAND).all(2).argmax(1) == band]
+
+
+def _common_band(slots: np.ndarray) -> int:
+    """The first band that all documents of a part share."""
+    return int((slots == slots[0]).all(0).reshape(BANDS, SLOTS_PER_BAND).all(1).argmax())
+
+
+def _open(part: pa.Table) -> pa.Table:
+    """The documents of a part that may be linked with one of another group."""
+    slots, groups = _slots(part["slots"]), part["group_id"].to_numpy()
+    band, found = _common_band(slots), np.zeros(len(groups), bool)
+    for i in range(len(groups)):
+        partners = _partners(slots, i, i + 1 + np.flatnonzero(groups[i + 1 :] != groups[i]), band)
+        found[partners] = True
+        found[i] |= len(partners) > 0
+    return part.filter(pa.array(found))
+
+
+def _joining_links(part: pa.Table) -> pa.Table:
+    """Links between the documents of a part, enough to join all groups that are linked there."""
+    slots, ids = _slots(part["slots"]), part["id"].to_numpy()
+    _, groups = np.unique(part["group_id"].to_numpy(), return_inverse=True)
+    text, hashes, weights = _all_shingles(part["text"])
+    _, element = np.unique(hashes, return_inverse=True)
+    begins = np.searchsorted(text, np.arange(len(ids) + 1))
+    sums = np.bincount(text, weights, len(ids))
+    own = np.zeros(element.max(initial=0) + 1)
+    band, links = _common_band(slots), []
     for i in range(len(ids)):
-        equal = (slots == slots[i]).mean(1) * (groups != groups[i])
-        best = np.argsort(-equal, kind="stable")[:NEIGHBOURS] if len(ids) > NEIGHBOURS else np.arange(len(ids))
-        found += [(ids[i], ids[j]) for j in best if equal[j] >= LIKELY]
-    pairs = np.array(found, np.int64).reshape(-1, 2)
-    return pa.table({"a": pairs.max(1, initial=0) if len(pairs) else pairs[:, 0], "b": pairs.min(1, initial=1 << 62) if len(pairs) else pairs[:, 1]})
+        mine = slice(begins[i], begins[i + 1])
+        own[element[mine]] = weights[mine]
+        partners = _partners(slots, i, i + 1 + np.flatnonzero(groups[i + 1 :] != groups[i]), band)
+        if len(partners):
+            pair, at = ranges(begins[partners], begins[partners + 1] - begins[partners])
+            x, y = own[element[at]], weights[at]
+            common = x > 0
+            pair_, x, y_ = pair[common], x[common], y[common]
+            rest = sums[partners] - np.bincount(pair_, y_, len(partners))
+            # Never below the similarity, and equal to it where no shingle is repeated.
+            bound = np.bincount(pair_, 1 / (sums[i] / x + rest[pair_] / y_), len(partners))
+            for j in partners[bound >= THRESHOLD - 1e-9]:
+                if groups[i] == groups[j]:
+                    continue
+                a, b = ((np.zeros(e - s, np.int64), hashes[s:e], weights[s:e]) for s, e in (begins[[i, i + 1]], begins[[j, j + 1]]))
+                if shingle_similarity(a, b, 1)[0] >= THRESHOLD - 1e-9:
+                    links.append((ids[i], ids[j]))
+                    groups[groups == groups[j]] = groups[i]
+        own[element[mine]] = 0
+    pairs = np.array(links, np.int64).reshape(-1, 2)
+    return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
+
+
+def _all_shingles(texts: pa.ChunkedArray) -> Shingles:
+    """The shingles of many texts, split a block at a time."""
+    parts = []
+    for start, block in blocks(texts.cast(pa.large_string()).combine_chunks()):
+        text, hashes, weights = shingles(split_words(block))
+        parts.append((text + start, hashes, weights))
+    return tuple(np.concatenate(column) for column in zip(*parts, strict=True))
 
 
 def _stored(rows: DataFrame, name: str) -> DataFrame:
@@ -163,24 +236,28 @@ def _stored(rows: DataFrame, name: str) -> DataFrame:
 
 def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs (a, b) of ids whose texts reach the threshold."""
-    some = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    texts = _stored(texts.join(some, "id", "left_semi"), "texts")
-    left = pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
-    both = left.join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
+    left = pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")).hint("merge"), "a")
+    both = left.join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")).hint("merge"), "b")
     return _stored(both.select("a", "b", "text_a", "text_b").mapInArrow(_compare, "a long, b long"), "links")
 
 
-def _candidates(buckets: DataFrame, signed: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs of documents from buckets that hold several groups."""
+def _links_between_groups(buckets: DataFrame, signed: DataFrame, texts: DataFrame, groups: DataFrame) -> DataFrame:
+    """Links that join the groups which a bucket still holds apart."""
     placed = buckets.join(groups, "id", "left").withColumn("group_id", F.coalesce("group_id", "id"))
-    mixed = placed.groupBy("bucket").agg(F.min("group_id").alias("low"), F.max("group_id").alias("high"), F.count("*").alias("n"))
-    mixed = mixed.where("low < high").select("bucket", F.ceil(F.col("n") / PART).cast("int").alias("parts"))
+    mixed = placed.groupBy("bucket").agg(
+        F.min("group_id").alias("low"), F.max("group_id").alias("high"), F.count("*").alias("n"), F.sum("size").alias("bytes")
+    )
+    parts = F.ceil(F.greatest(F.col("n") / PART, F.col("bytes") / PART_BYTES)).cast("int")
+    mixed = mixed.where("low < high").select("bucket", parts.alias("parts"))
     rows = placed.join(_stored(mixed, "mixed"), "bucket").join(signed.select("id", "slots"), "id")
     # Each part of a large bucket meets each other part.
     own = F.pmod(F.xxhash64("id"), "parts").cast("int")
     rows = rows.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     rows = rows.select("bucket", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "id", "group_id", "slots")
-    return _stored(rows.groupBy("bucket", "i", "j").applyInArrow(_nearest, "a long, b long").distinct(), "pairs")
+    part = ["bucket", "i", "j"]
+    rows = _stored(rows.groupBy(part).applyInArrow(_open, rows.schema), "open")
+    rows = rows.join(texts.hint("merge"), "id")
+    return _stored(rows.groupBy(part).applyInArrow(_joining_links, "a long, b long"), "links")
 
 
 def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -190,27 +267,29 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
     """
     texts = documents.select(F.col(key).cast("long").alias("id"), F.coalesce(text, F.lit("")).alias("text"))
     digest = F.unhex(F.md5(F.encode("text", "utf-8")))
-    signed = _stored(texts.withColumn("digest", digest).mapInArrow(_sign, "id long, digest binary, bands array<long>, slots binary"), "signatures")
+    size = F.octet_length("text").cast("long")
+    schema = "id long, digest binary, size long, bands array<long>, slots binary"
+    signed = _stored(texts.select("id", "text", digest.alias("digest"), size.alias("size")).mapInArrow(_sign, schema), "signatures")
 
     copies = _stored(signed.groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1"), "copies")
     firsts = _stored(signed.select("id", "digest").join(copies, "digest", "left").select("id", F.coalesce("first", "id").alias("first")), "firsts")
     single = signed.join(firsts.where("id = first").select("id"), "id", "left_semi")
-    buckets = _stored(single.select("id", F.explode("bands").alias("bucket")), "buckets")
+    buckets = _stored(single.select("id", "size", F.explode("bands").alias("bucket")), "buckets")
     shared = buckets.groupBy("bucket").agg(F.min("id").alias("hub"), F.count("*").alias("n")).where("n > 1").drop("n")
     buckets = _stored(buckets.join(_stored(shared, "shared"), "bucket"), "buckets")
 
+    pairs = buckets.where("id <> hub").select(F.col("id").alias("a"), F.col("hub").alias("b")).distinct()
+    for end in ("a", "b"):
+        pairs = pairs.join(signed.select(F.col("id").alias(end), F.col("slots").alias(f"slots_{end}")), end)
+    pairs = _stored(pairs.select("a", "b", "slots_a", "slots_b").mapInArrow(_alike, "a long, b long"), "pairs")
     # Only these documents are ever compared; their texts are set aside once.
-    texts = _stored(texts.join(buckets.select("id").distinct(), "id", "left_semi"), "texts")
-    pairs = _stored(buckets.where("id <> hub").select(F.col("id").alias("a"), F.col("hub").alias("b")).distinct(), "pairs")
+    compared = buckets.select("id").distinct()
+    texts = _stored(texts.hint("merge").join(compared, "id", "left_semi"), "texts")
     links = _verified(pairs, texts)
-    while True:
-        groups = _stored(connected_components(links).withColumnRenamed("component", "group_id"), "groups")
-        fresh = _stored(_candidates(buckets.drop("hub"), signed, groups).join(pairs, ["a", "b"], "left_anti"), "pairs")
-        found = _verified(fresh, texts)
-        if found.isEmpty():
-            break
-        pairs, links = pairs.union(fresh), links.union(found)
-    return firsts.join(groups.withColumnRenamed("id", "first"), "first", "left").select("id", F.coalesce("group_id", "first").alias("group_id"))
+    groups = _stored(connected_components(links).withColumnRenamed("component", "group_id"), "groups")
+    links = links.union(_links_between_groups(buckets.drop("hub"), signed, texts, groups))
+    groups = connected_components(links).select(F.col("id").alias("first"), F.col("component").alias("group_id"))
+    return firsts.join(groups, "first", "left").select("id", F.coalesce("group_id", "first").alias("group_id"))
 
 
 def mark_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martlet.llm.labelled import sample_texts
-from martlet.llm.words import BASE, BYTE_VALUES, Words, mix, split_all, split_words
+from martlet.llm.words import BASE, BYTE_VALUES, Words, mix, ranges, split_all, split_words
 
 BUCKETS = 1 << 20
 DIMENSIONS = 8
@@ -133,11 +133,11 @@ def _entries(words: Words, first: np.ndarray, own_word: np.ndarray, order: np.nd
     parts = []
     for start in range(0, len(begins), 1000):
         some = slice(start, start + 1000)
-        member, at = _ranges(begins[some], ends[some] - begins[some])
+        member, at = ranges(begins[some], ends[some] - begins[some])
         used, word = np.unique(own_word[order[at]], return_inverse=True)
         buckets, owners, sizes = grams(words, first[used])
         buckets = buckets[np.argsort(owners, kind="stable")]
-        entry, at = _ranges((np.cumsum(sizes) - sizes)[word], sizes[word])
+        entry, at = ranges((np.cumsum(sizes) - sizes)[word], sizes[word])
         keep = common[buckets[at]]
         entry, at = entry[keep], at[keep]
         share = 1 / (PASSAGE * sizes[word[entry]])
@@ -145,12 +145,6 @@ def _entries(words: Words, first: np.ndarray, own_word: np.ndarray, order: np.nd
     return [np.concatenate(column) for column in zip(*parts, strict=True)]
 
 
-def _ranges(begins: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The members of ranges of integers, each with the place of its range."""
-    owner = np.repeat(np.arange(len(sizes)), sizes)
-    return owner, np.arange(len(owner)) - (np.cumsum(sizes) - sizes)[owner] + begins[owner]
-
-
 def probabilities(texts: pa.Array, of_bucket: np.ndarray, constant: float) -> np.ndarray:
     words = split_words(texts)
     _, first, own_word = np.unique(words.hashes, return_index=True, return_inverse=True)

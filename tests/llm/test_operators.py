@@ -103,6 +103,26 @@ def test_components_equal_a_plain_union(spark):
     assert all(found.get(x, x) == find(x) for x in root)
 
 
+def test_groups_equal_those_of_all_links(spark, monkeypatch):
+    """Many texts that are alike but not linked stand beside the few that are."""
+    monkeypatch.setattr(minhash, "PART", 25)
+    base, draw, texts = prose(1, 150), random.Random(5), []
+    for i in range(150):
+        words = list(base)
+        for at in draw.sample(range(150), draw.choice([1, 3, 4, 5, 6])):
+            words[at] = f"w{i}x{at}"
+        texts.append(" ".join(words + words[: 20 * (i % 2)]))
+    left, right = np.triu_indices(len(texts), 1)
+    split = [minhash.split_words(pa.array([texts[i] for i in side], pa.large_string())) for side in (left, right)]
+    linked = minhash.similarity(*split) >= minhash.THRESHOLD
+    group = np.arange(len(texts))
+    for a, b in zip(left[linked], right[linked], strict=True):
+        group[group == max(group[a], group[b])] = min(group[a], group[b])
+    assert 1 < len(set(group)) < len(texts)
+    rows = minhash.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.id: r.group_id for r in rows} == dict(enumerate(group))
+
+
 def test_near_duplicates_are_grouped(documents):
     group = {r.doc_id: r.group_id for r in minhash.mark_duplicates(documents).collect()}
     assert group[15] == group[16] == 3 and group[20] == 19
