@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from martlet.model import SALES_FACTS, TABLE_SCHEMAS, conform
-from martlet.operators import audit, feed, generate, reports, timings, warehouse
+from martlet.operators import audit, feed, generate, reports, timings, trends, warehouse
 from martlet.plans import lab
 from martlet.plans.layout import SNOWFLAKE, STAR, Layout
 from martlet.session import fresh_dir
@@ -249,6 +249,16 @@ def late_arrivals_by_month(spark: SparkSession, folder: str) -> DataFrame:
     return feed.late_arrivals_by_month(s["sales_facts"], s["time_dimension"])
 
 
+def monthly_restatement(spark: SparkSession, folder: str) -> DataFrame:
+    s = read_sources(spark, folder, ["sales_facts", "time_dimension"])
+    return trends.monthly_restatement(s["sales_facts"], s["time_dimension"])
+
+
+def customer_retention(spark: SparkSession, folder: str) -> DataFrame:
+    s = read_sources(spark, folder, ["sales_facts", "customers", "time_dimension"])
+    return trends.customer_retention(s["sales_facts"], s["customers"], s["time_dimension"])
+
+
 def net_amount(spark: SparkSession, folder: str) -> DataFrame:
     return feed.net_amounts(read_table(spark, folder, "sales_facts"))
 
@@ -287,6 +297,10 @@ def variant_summary(spark: SparkSession, folder: str) -> DataFrame:
     return timings.summarize_variants(timings.compare_variants(read_table(spark, folder, "query_timings")))
 
 
+def layout_speed_confidence(spark: SparkSession, folder: str) -> DataFrame:
+    return timings.speed_confidence(read_table(spark, folder, "query_timings"))
+
+
 def timing_percentiles_approx(spark: SparkSession, folder: str) -> DataFrame:
     return timings.timing_percentiles(read_table(spark, folder, "query_timings"))
 

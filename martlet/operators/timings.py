@@ -57,6 +57,26 @@ def compare_variants(timings: DataFrame) -> DataFrame:
     )
 
 
+def speed_confidence(timings: DataFrame) -> DataFrame:
+    """Per report, whether one layout is faster beyond noise, from the runs that timed both.
+
+    The bounds are those of a 95% interval around the mean difference, snowflake
+    minus star. A layout wins only if the interval leaves out zero.
+    """
+    runs = clean_measurements(timings).where(F.col("run_id").isNotNull()).groupBy("query_name", "run_id").agg(
+        (_mean_ms(SNOWFLAKE) - _mean_ms(STAR)).alias("difference")
+    )
+    difference = F.col("difference")
+    stats = runs.where(difference.isNotNull()).groupBy("query_name").agg(
+        F.count("*").alias("pairs"),
+        (F.sum(difference.cast(TIME_SUM)).cast("double") / F.count("*")).alias("mean_difference_ms"),
+        (1.96 * F.stddev_samp(difference) / F.sqrt(F.count("*"))).alias("margin"),
+    )
+    low, high = F.col("mean_difference_ms") - F.col("margin"), F.col("mean_difference_ms") + F.col("margin")
+    winner = F.when(low > 0, STAR).when(high < 0, SNOWFLAKE).otherwise("undecided")
+    return stats.select("query_name", "pairs", "mean_difference_ms", low.alias("low_ms"), high.alias("high_ms"), winner.alias("winner"))
+
+
 def summarize_variants(comparison: DataFrame) -> DataFrame:
     """One row over the per-report comparison rows that have a ratio.
 
@@ -198,3 +218,23 @@ SELECT query_name, variant, week_start, measurements, mean_ms,
        END AS vs_previous_week
 FROM w
 """
+
+SPEED_CONFIDENCE_SQL = """
+WITH m AS (
+  SELECT DISTINCT measurement_id, run_id, query_name, variant, elapsed_ms FROM query_timings WHERE elapsed_ms >= 0
+), sides AS (
+  SELECT query_name, run_id, variant, avg(elapsed_ms) AS ms FROM m GROUP BY ALL
+), d AS (
+  SELECT a.query_name, b.ms - a.ms AS difference
+  FROM sides a JOIN sides b ON a.query_name = b.query_name AND a.run_id = b.run_id
+  WHERE a.variant = 'star' AND b.variant = 'snowflake'
+), s AS (
+  SELECT query_name, count(*) AS pairs, avg(difference) AS mean_difference_ms,
+         1.96 * stddev_samp(difference) / sqrt(count(*)) AS margin
+  FROM d GROUP BY query_name
+)
+SELECT query_name, pairs, mean_difference_ms, mean_difference_ms - margin AS low_ms, mean_difference_ms + margin AS high_ms,
+       CASE WHEN mean_difference_ms - margin > 0 THEN 'star' WHEN mean_difference_ms + margin < 0 THEN 'snowflake'
+            ELSE 'undecided' END AS winner
+FROM s
+"""
