@@ -1,7 +1,8 @@
 """Turns a folder's documents into a training corpus, one operator after another.
 
 Each stage takes the documents that the one before it kept. All but the last
-return the columns of documents: doc_id, text, lang, source and n_chars.
+return the columns of documents: doc_id, text, lang, source and n_chars. From the
+mixture on, a document that should weigh more than its text comes several times.
 """
 
 from __future__ import annotations
@@ -36,8 +37,8 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Samples documents so that no source, language or kind of text outweighs the others."""
-    return mixing.mix(docs).where("sampled").select(docs.columns)
+    """Samples and repeats documents so that no source, language or kind of text outweighs the others."""
+    return mixing.resample(docs).select(docs.columns)
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ Documents fall into cells by their traits: source, language and topic. The
 cells' token weights are scaled to the target shares of each trait in turn
 until all hold together. A cell whose weight fell is thinned to it by sampling
 documents; a cell whose weight rose is kept whole, and its weight says how many
-times a training run should read it.
+times a training run should read it. Resampling writes it so many times instead.
 
 Null traits are a value of their own. Null and empty texts have no tokens;
 they count as one token, so that each cell has a weight.
@@ -63,6 +63,19 @@ def rake(cells: DataFrame, targets: Mapping[str, Mapping[str, float]], traits: t
     return cells.withColumn("weight", F.col("weight") * F.lit((sums[0] or 0) / (sums[1] or 1)))
 
 
+def _rated(documents: DataFrame, key: str, text: str, traits: Mapping[str, Column] | None, targets: Mapping[str, Mapping[str, float]] | None, seed: int) -> DataFrame:
+    """The packed documents with tokens, a draw below 1, and rate, the tokens their cell should have for each it has."""
+    traits = traits or {"source": F.col("source"), "lang": F.col("lang"), "topic": topic_of(F.col(text))}
+    cell = F.to_json(F.array(*[F.coalesce(c.cast("string"), F.lit("")) for c in traits.values()]))
+    # Documents without a key are told apart by their text.
+    draw = F.pmod(F.xxhash64(F.lit(seed), F.col(key), F.when(F.col(key).isNull(), F.col(text))), F.lit(1 << 53)) / float(1 << 53)
+    rows = packed(documents, draw=draw, tokens=tokens_of(F.col(text)), cell=cell, **{f"trait_{k}": F.coalesce(c.cast("string"), F.lit("")) for k, c in traits.items()})
+    names = {f"trait_{k}": k for k in traits}
+    cells = rows.groupBy("cell", *names).agg(F.sum("tokens").alias("tokens")).withColumnsRenamed(names)
+    rates = rake(cells, targets or {}, tuple(traits)).select("cell", (F.col("weight") / F.col("tokens")).alias("rate"))
+    return rows.drop(*names).join(rates, "cell")
+
+
 def mix(documents: DataFrame, key: str = "doc_id", text: str = "text", traits: Mapping[str, Column] | None = None, targets: Mapping[str, Mapping[str, float]] | None = None, seed: int = 0) -> DataFrame:
     """Adds tokens, weight, probability and sampled; no row is dropped.
 
@@ -70,20 +83,24 @@ def mix(documents: DataFrame, key: str = "doc_id", text: str = "text", traits: M
     of its key, so a rerun makes the same choice, and repeated rows share it.
     weight times the sampled tokens has the target shares.
     """
-    traits = traits or {"source": F.col("source"), "lang": F.col("lang"), "topic": topic_of(F.col(text))}
-    cell = F.to_json(F.array(*[F.coalesce(c.cast("string"), F.lit("")) for c in traits.values()]))
-    rows = packed(documents, key=F.col(key), tokens=tokens_of(F.col(text)), cell=cell, **{f"trait_{k}": F.coalesce(c.cast("string"), F.lit("")) for k, c in traits.items()})
-    names = {f"trait_{k}": k for k in traits}
-    cells = rows.groupBy("cell", *names).agg(F.sum("tokens").alias("tokens")).withColumnsRenamed(names)
-    rates = rake(cells, targets or {}, tuple(traits)).select("cell", (F.col("weight") / F.col("tokens")).alias("rate"))
-
-    rows = rows.drop(*names).join(rates, "cell")
+    rows = _rated(documents, key, text, traits, targets, seed)
     probability = F.least(F.col("rate"), F.lit(1.0))
-    draw = F.pmod(F.xxhash64(F.lit(seed), "key"), F.lit(1 << 53)) / float(1 << 53)
     return unpacked(
         rows,
         tokens=F.col("tokens"),
         weight=F.when(probability > 0, F.col("rate") / probability).otherwise(0.0),
         probability=probability,
-        sampled=draw < probability,
+        sampled=F.col("draw") < probability,
     )
+
+
+def resample(documents: DataFrame, key: str = "doc_id", text: str = "text", traits: Mapping[str, Column] | None = None, targets: Mapping[str, Mapping[str, float]] | None = None, seed: int = 0) -> DataFrame:
+    """The documents in the target shares: those of thinned cells are sampled as by mix, and others are repeated.
+
+    A document comes as often as the whole part of its cell's rate says, and once
+    more with the fraction as probability, by the same hash of its key.
+    """
+    rows = _rated(documents, key, text, traits, targets, seed)
+    whole = F.floor("rate")
+    times = (whole + (F.col("draw") < F.col("rate") - whole).cast("int")).cast("int")
+    return unpacked(rows.withColumn("time", F.explode(F.array_repeat(F.lit(0), times))))

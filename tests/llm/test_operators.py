@@ -9,7 +9,9 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
+import corpus_pipeline
 from martlet.llm import bpe, html, labelled, minhash, mixing, pii, quality_model, quality_rules, substrings, toxicity, vectors
 from martlet.llm.components import connected_components
 
@@ -86,6 +88,22 @@ def test_mixing_keeps_every_row(documents):
     assert mixing.mix(documents.limit(0)).count() == 0
 
 
+def test_the_mixture_stage_stores_the_target_shares(spark):
+    """A tenth of the documents has another source, a fifth another language and an eighth is tables."""
+    rows = [(None if i % 7 == 0 else i, f"{i:07} " + ("| a " if i % 8 == 3 else "word ") * 40, "de" if i % 5 == 0 else "en", "rare" if i % 10 < 1 else "common") for i in range(20_000)]
+    given = spark.createDataFrame(rows, DOCS)
+    stored = corpus_pipeline.mix_sources(spark, given, "")
+    assert stored.columns == given.columns
+
+    def shares(docs, trait):
+        tokens = dict(docs.groupBy(trait).agg(F.sum(mixing.tokens_of(F.col("text")))).collect())
+        return {k: n / sum(tokens.values()) for k, n in tokens.items()}
+
+    for trait in (F.col("source"), F.col("lang"), mixing.topic_of(F.col("text"))):
+        powers = {k: share**mixing.TEMPERATURE for k, share in shares(given, trait).items()}
+        assert shares(stored, trait) == pytest.approx({k: x / sum(powers.values()) for k, x in powers.items()}, abs=0.006)
+
+
 def test_components_equal_a_plain_union(spark):
     draw = random.Random(4)
     links = [(draw.randrange(200), draw.randrange(200)) for _ in range(120)] + [(500 + i, 501 + i) for i in range(40)]
