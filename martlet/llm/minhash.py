@@ -17,7 +17,9 @@ signatures are near enough is compared, once, in the first band they share. Only
 links that join two groups leave a part, so no bucket lists its pairs.
 
 Texts without words, null ones included, are never duplicates. A text of fewer
-than five words is one shingle.
+than five words is one shingle. Documents without an id are not compared. Of rows
+that repeat both id and text one is kept; if an id has several texts, the one with
+the smallest digest is compared, and the others are kept.
 """
 
 from __future__ import annotations
@@ -30,7 +32,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martlet.llm.components import connected_components
-from martlet.llm.rows import packed, unpacked
+from martlet.llm.rows import digest, first_of, packed, unpacked
 from martlet.llm.words import BASE, Words, blocks, mix, ranges, split_words
 from martlet.session import fresh_dir
 
@@ -261,18 +263,21 @@ def _links_between_groups(buckets: DataFrame, signed: DataFrame, texts: DataFram
 
 
 def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The documents that have words, as id and group_id, the smallest id of the document's group.
+    """The documents that have an id and words, as id, digest of the text, and group_id, the smallest id of the group.
 
-    key must be an integer that is unique and not null.
+    key must be an integer. Each id comes once.
     """
-    texts = documents.select(F.col(key).cast("long").alias("id"), F.coalesce(text, F.lit("")).alias("text"))
-    digest = F.unhex(F.md5(F.encode("text", "utf-8")))
+    texts = documents.where(F.col(key).isNotNull()).select(F.col(key).cast("long").alias("id"), F.coalesce(text, F.lit("")).alias("text"))
     size = F.octet_length("text").cast("long")
     schema = "id long, digest binary, size long, bands array<long>, slots binary"
-    signed = _stored(texts.select("id", "text", digest.alias("digest"), size.alias("size")).mapInArrow(_sign, schema), "signatures")
+    signed = _stored(texts.select("id", "text", digest(F.col("text")).alias("digest"), size.alias("size")).mapInArrow(_sign, schema), "signatures")
+    repeated = not _stored(signed.groupBy("id").agg(F.count("*").alias("n")).where("n > 1"), "repeated").isEmpty()
+    if repeated:
+        one = F.min_by(F.struct(*signed.columns[1:]), "digest").alias("one")
+        signed = _stored(signed.groupBy("id").agg(one).select("id", "one.*"), "signatures")
 
     copies = _stored(signed.groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1"), "copies")
-    firsts = _stored(signed.select("id", "digest").join(copies, "digest", "left").select("id", F.coalesce("first", "id").alias("first")), "firsts")
+    firsts = _stored(signed.select("id", "digest").join(copies, "digest", "left").select("id", "digest", F.coalesce("first", "id").alias("first")), "firsts")
     single = signed.join(firsts.where("id = first").select("id"), "id", "left_semi")
     buckets = _stored(single.select("id", "size", F.explode("bands").alias("bucket")), "buckets")
     shared = buckets.groupBy("bucket").agg(F.min("id").alias("hub"), F.count("*").alias("n")).where("n > 1").drop("n")
@@ -284,17 +289,26 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
     pairs = _stored(pairs.select("a", "b", "slots_a", "slots_b").mapInArrow(_alike, "a long, b long"), "pairs")
     # Only these documents are ever compared; their texts are set aside once.
     compared = buckets.select("id").distinct()
-    texts = _stored(texts.hint("merge").join(compared, "id", "left_semi"), "texts")
+    texts = texts.hint("merge").join(compared, "id", "left_semi")
+    if repeated:
+        texts = texts.withColumn("digest", digest(F.col("text"))).join(signed.select("id", "digest"), ["id", "digest"], "left_semi")
+        texts = texts.drop("digest").dropDuplicates(["id"])
+    texts = _stored(texts, "texts")
     links = _verified(pairs, texts)
     groups = _stored(connected_components(links).withColumnRenamed("component", "group_id"), "groups")
     links = links.union(_links_between_groups(buckets.drop("hub"), signed, texts, groups))
     groups = connected_components(links).select(F.col("id").alias("first"), F.col("component").alias("group_id"))
-    return firsts.join(groups, "first", "left").select("id", F.coalesce("group_id", "first").alias("group_id"))
+    return firsts.join(groups, "first", "left").select("id", "digest", F.coalesce("group_id", "first").alias("group_id"))
 
 
 def mark_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Adds group_id and kept: whether the document is the first of its group. Others are their own group."""
+    """Adds group_id and kept: whether the document is the first of its group. Others are their own group.
+
+    Rows without an id have no group_id and are kept. No row is dropped.
+    """
     groups = near_duplicates(documents, key, text)
-    rows = packed(documents, id=F.col(key).cast("long")).join(groups, "id", "left")
+    own = digest(F.coalesce(text, F.lit("")))
+    rows = packed(documents, id=F.col(key).cast("long"), digest=own, place=F.monotonically_increasing_id()).join(groups, ["id", "digest"], "left")
+    rows = rows.withColumn("first", first_of("place", "id", "digest"))
     group = F.coalesce("group_id", "id")
-    return unpacked(rows, group_id=group, kept=group == F.col("id"))
+    return unpacked(rows, group_id=group, kept=F.col("id").isNull() | ((group == F.col("id")) & F.col("first")))

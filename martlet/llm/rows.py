@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 ROW = "row"
@@ -18,3 +18,12 @@ def unpacked(rows: DataFrame, **results: Column) -> DataFrame:
     taken = {k.lower() for k in results}
     kept = [f.name for f in rows.schema[ROW].dataType.fields if f.name.lower() not in taken]
     return rows.select(*[F.col(ROW).getField(c).alias(c) for c in kept], *[c.alias(k) for k, c in results.items()])
+
+
+def digest(text: Column) -> Column:
+    return F.unhex(F.md5(F.encode(text, "utf-8")))
+
+
+def first_of(place: str, *same: str) -> Column:
+    """Whether a row has the lowest place among those that are equal in the other columns."""
+    return F.col(place) == F.min(place).over(Window.partitionBy(*same))

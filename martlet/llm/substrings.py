@@ -10,7 +10,8 @@ repeats, whose words are removed.
 Whole copies are found by a digest of their text, and only the first of them is
 searched. Words are runs of characters other than ASCII white space. Windows are
 compared by 64-bit hashes. Null and empty texts have no words; texts of fewer
-than thirteen words are left as they are.
+than thirteen words are left as they are. Documents without an id are not compared.
+Rows that repeat both id and text count as copies of the first of them.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martlet.llm.rows import packed, unpacked
+from martlet.llm.rows import digest, first_of, packed, unpacked
 from martlet.llm.words import BASE, Words, blocks, mix, split_words
 from martlet.session import fresh_dir
 
@@ -124,14 +125,13 @@ def _stored(rows: DataFrame, name: str) -> DataFrame:
 
 
 def repeated_windows(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Documents with something to remove: id, copy (all is) and windows, the hashes of those that go."""
-    texts = documents.select(F.col(key).cast("long").alias("id"), F.coalesce(text, F.lit("")).alias("text"))
-    digest = F.unhex(F.md5(F.encode("text", "utf-8")))
-    seeds = _stored(texts.withColumn("digest", digest).mapInArrow(_find_anchors, "id long, digest binary, anchors array<long>"), "anchors")
+    """Ids with something to remove, each once: copies, the digests of texts that go, and windows, the hashes of those that go."""
+    texts = documents.where(F.col(key).isNotNull()).select(F.col(key).cast("long").alias("id"), F.coalesce(text, F.lit("")).alias("text"))
+    seeds = _stored(texts.withColumn("digest", digest(F.col("text"))).mapInArrow(_find_anchors, "id long, digest binary, anchors array<long>"), "anchors")
 
     firsts = _stored(seeds.groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1"), "copies")
-    copies = _stored(seeds.select("id", "digest").join(firsts, "digest").where("id <> first").select("id"), "copies")
-    single = seeds.join(copies, "id", "left_anti").select("id", F.explode("anchors").alias("anchor"))
+    copies = _stored(seeds.select("id", "digest").join(firsts, "digest").where("id <> first").select("id", "digest").distinct(), "copies")
+    single = seeds.join(copies, ["id", "digest"], "left_anti").select("id", F.explode("anchors").alias("anchor"))
     several = lambda rows, by: rows.groupBy(by).agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last").drop("last")
     shared = _stored(several(single, "anchor").select("anchor"), "shared")
     places = _stored(single.join(shared, "anchor").groupBy("id").agg(F.collect_list("anchor").alias("anchors")), "places")
@@ -139,17 +139,21 @@ def repeated_windows(documents: DataFrame, key: str = "doc_id", text: str = "tex
     windows = _stored(texts.join(places, "id").select("id", "text", "anchors").mapInArrow(_extend, "id long, window long"), "windows")
     repeats = _stored(several(windows, "window"), "repeats")
     later = windows.join(repeats, "window").where("id > first").groupBy("id").agg(F.collect_list("window").alias("windows"))
-    none = F.array().cast("array<long>")
-    return _stored(later.select("id", F.lit(False).alias("copy"), "windows").union(copies.select("id", F.lit(True), none)), "removed")
+    return _stored(later.join(copies.groupBy("id").agg(F.collect_list("digest").alias("copies")), "id", "full"), "removed")
 
 
 def remove_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Replaces the text by its kept words, joined by one space, and adds n_words and n_removed.
 
-    key must be an integer that is unique and not null.
+    key must be an integer. No row is dropped.
     """
-    gone = repeated_windows(documents, key, text)
-    rows = packed(documents, id=F.col(key).cast("long"), text=F.coalesce(text, F.lit(""))).join(gone, "id", "left")
+    gone = repeated_windows(documents, key, text).withColumn("spread", F.lit(0).cast("long"))
+    own = F.coalesce(text, F.lit(""))
+    # Rows without an id match nothing; they are spread over the partitions.
+    spread = F.when(F.col(key).isNull(), F.xxhash64(own)).otherwise(0)
+    rows = packed(documents, id=F.col(key).cast("long"), text=own, digest=digest(own), spread=spread, place=F.monotonically_increasing_id())
+    rows = rows.join(gone, ["id", "spread"], "left").withColumn("first", first_of("place", "id", "spread", "digest"))
+    copy = F.coalesce(F.array_contains("copies", F.col("digest")), F.lit(False)) | (F.col("id").isNotNull() & ~F.col("first"))
     cut = F.arrow_udf(_cut, "text string, n_words long, n_removed long")
-    rows = rows.withColumn("cut", cut("text", F.coalesce("windows", F.array().cast("array<long>")), F.coalesce("copy", F.lit(False))))
+    rows = rows.withColumn("cut", cut("text", F.coalesce("windows", F.array().cast("array<long>")), copy))
     return unpacked(rows, **{text: F.col("cut.text"), "n_words": F.col("cut.n_words"), "n_removed": F.col("cut.n_removed")})

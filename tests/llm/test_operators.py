@@ -162,6 +162,33 @@ def test_shared_passages_are_removed_from_later_documents(documents):
         assert (r.n_words, r.n_removed) == (len(words), len(gone))
 
 
+@pytest.fixture(scope="module")
+def repeated(spark):
+    """Repeated rows, rows without an id, and an id with two texts."""
+    a, b, c, d = (" ".join(prose(i, 80)) for i in range(4))
+    rows = [(1, a), (2, a), (2, a), (2, a), (3, b), (3, b), (4, f"{b} more"), (4, f"{b} more"), (None, a), (None, a), (None, c), (5, c), (6, d), (6, a), (7, None), (7, None)]
+    return spark.createDataFrame(rows, "doc_id long, text string").repartition(3), (a, b, c, d)
+
+
+def test_one_of_repeated_rows_is_kept_and_all_without_an_id(repeated):
+    documents, (a, b, c, d) = repeated
+    rows = minhash.mark_duplicates(documents).collect()
+    assert Counter((r.doc_id, r.text) for r in rows) == Counter((r.doc_id, r.text) for r in documents.collect())
+    kept = Counter((r.doc_id, r.text) for r in rows if r.kept)
+    # Of the two texts of 6 one is compared; the other one stays in any case.
+    assert kept.pop((6, d)) == 1 and kept.pop((6, a), 1) == 1
+    assert kept == {(1, a): 1, (3, b): 1, (None, a): 2, (None, c): 1, (5, c): 1, (7, None): 1}
+    assert all(r.group_id == {2: 1, 4: 3}.get(r.doc_id, r.doc_id) for r in rows if r.doc_id != 6)
+
+
+def test_repeated_rows_keep_their_text_once_and_all_without_an_id(repeated):
+    documents, (a, b, c, d) = repeated
+    rows = substrings.remove_repeats(documents).collect()
+    assert Counter(r.doc_id for r in rows) == Counter(r.doc_id for r in documents.collect())
+    left = Counter((r.doc_id, r.text) for r in rows if r.text)
+    assert left == {(1, a): 1, (3, b): 1, (4, "more"): 1, (None, a): 2, (None, c): 1, (5, c): 1, (6, d): 1}
+
+
 def test_vectors_link_as_in_a_full_comparison(spark):
     draw = np.random.default_rng(2)
     rows = draw.normal(size=(400, 16))
