@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from martlet.model import SALES_FACTS, TABLE_SCHEMAS, conform
+from martlet.model import PRIMARY_KEYS, SALES_FACTS, TABLE_SCHEMAS, conform
 from martlet.operators import audit, feed, generate, reports, timings, trends, warehouse
 from martlet.plans import lab
 from martlet.plans.layout import SNOWFLAKE, STAR, Layout
@@ -377,6 +377,29 @@ def compare_layouts(spark: SparkSession, folder: str) -> DataFrame:
     return lab.compare_layouts(spark, read_sources(spark, folder), fresh_dir(spark, "layouts"))[0]
 
 
+def sizes_like(spark: SparkSession, folder: str) -> generate.Sizes:
+    """As many rows as the given tables have, over the same calendar. Repeated dimension rows count once."""
+    s = read_sources(spark, folder)
+    dimensions = ["countries", "regions", "cities", "categories", "subcategories", "products", "customers", "sales_people"]
+    # Facts need a row of each dimension to refer to.
+    n = {t: max(1, s[t].agg(F.count_distinct(PRIMARY_KEYS[t])).first()[0]) for t in dimensions}
+    start, end = s["time_dimension"].agg(F.min("date"), F.max("date")).first()
+    return generate.Sizes(
+        countries=n["countries"],
+        regions=n["regions"],
+        cities=n["cities"],
+        categories=n["categories"],
+        subcategories_per_category=max(1, round(n["subcategories"] / n["categories"])),
+        products=n["products"],
+        customers=n["customers"],
+        salespeople=n["sales_people"],
+        facts=s["sales_facts"].count(),
+        calendar_start=start or SIZES.calendar_start,
+        calendar_end=end or SIZES.calendar_end,
+    )
+
+
 def lab_run(spark: SparkSession, folder: str) -> DataFrame:
-    """Generate sources, build, time and summarize both layouts."""
-    return lab.lab_run(spark, fresh_dir(spark, "lab"), SEED, AS_OF, SIZES)
+    """Generate sources as large as the given tables, build, time and summarize both layouts."""
+    sizes = sizes_like(spark, folder)
+    return lab.lab_run(spark, fresh_dir(spark, "lab"), SEED, sizes.calendar_end, sizes)

@@ -10,6 +10,7 @@ from compare import assert_matches_sql, rows_of
 from martlet import jobs
 from martlet.operators import audit, generate
 from martlet.operators.generate import Sizes
+from martlet.sources.tables import read_sources
 
 SMALL = Sizes(products=60, customers=80, salespeople=12, facts=3000)
 AS_OF = dt.date(2024, 12, 31)
@@ -84,6 +85,14 @@ def test_generation_jobs_have_fixed_default_sizes(spark, folder):
     }
 
 
+def test_the_exercise_is_as_large_as_the_given_tables(spark, folder, monkeypatch):
+    monkeypatch.setattr(jobs.lab, "lab_run", lambda spark, root, seed, as_of, sizes: sizes)
+    sizes, given = jobs.lab_run(spark, folder), read_sources(spark, folder)
+    assert sizes.facts == given["sales_facts"].count() != Sizes().facts
+    assert sizes.customers == given["customers"].count() and sizes.days == given["time_dimension"].count()
+    assert sizes.products == given["products"].select("product_id").distinct().count()
+
+
 def test_generation_jobs_draw_keys_from_the_generated_parents(spark, folder):
     levels = rows_of(jobs.gen_geography(spark, folder))
     assert {r[3] for r in levels if r[0] == "region"} == {1}
