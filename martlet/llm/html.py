@@ -8,6 +8,9 @@ paragraphs of prose. An <article> or <main> element gets a head start.
 
 Navigation, headers, footers, sidebars, forms, adverts, notices and comments are
 left out before scoring, by element or by the words in their class, id or role.
+Words don't count for what holds an <article> or <main> element of some size, as
+"has-sidebar" may stand on a container of the whole page, nor for any element if
+they leave hardly any text.
 
 Null and empty pages have an empty text. Unclosed elements end with their parent.
 """
@@ -37,7 +40,7 @@ BLOCKS = frozenset(
 CLOSES = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 DROPPED = frozenset("nav footer aside form button select head menu dialog".split())
 UNLIKELY = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|header|masthead|menu|modal|nav|navbar|navigation|"
+    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|(?<!article[_-])(?<!entry[_-])(?<!post[_-])(?<!story[_-])header|masthead|menu|modal|nav|navbar|navigation|"
     r"newsletter|notice|pager|pagination|popup|promo|promoted|related|replies|respond|share|sharing|sidebar|social|sponsor|sponsored|subscribe|toolbar|widget|complementary|contentinfo|search)(?:$|[\s_-])",
     re.I,
 )
@@ -45,6 +48,8 @@ HEAD_START = {"article": 25.0, "main": 15.0}
 #: A sibling is kept from this share of the best score on.
 SIBLING_SHARE = 0.2
 STEPS_UP = 4
+#: Words that leave less than both, in characters and as a share of the text, are ignored.
+LITTLE, LITTLE_SHARE = 200, 0.1
 
 
 @dataclass(eq=False)
@@ -52,6 +57,7 @@ class Node:
     name: str
     parent: Node | None
     dropped: bool = False
+    unlikely: bool = False
     score: float = 0.0
     chars: int = 0
     link_chars: int = 0
@@ -64,12 +70,8 @@ class Node:
             node = node.parent
 
 
-def _unlikely(name: str, attributes: str, parent: Node) -> bool:
-    if name in DROPPED or (name == "header" and parent.name not in HEAD_START):
-        return True
-    if name in ("html", "body", "article", "main") or not attributes:
-        return False
-    return any(UNLIKELY.search(a or b or c) for a, b, c in NAMES.findall(attributes))
+def _unlikely(attributes: str) -> bool:
+    return bool(attributes) and any(UNLIKELY.search(a or b or c) for a, b, c in NAMES.findall(attributes))
 
 
 def parse(page: str) -> tuple[Node, list[tuple[Node, str, int]]]:
@@ -126,7 +128,8 @@ def parse(page: str) -> tuple[Node, list[tuple[Node, str, int]]]:
             if name == "a":
                 links = 1
             if name not in VOID and not token[3].endswith("/"):
-                node = Node(name, node, node.dropped or _unlikely(name, token[3], node))
+                dropped = node.dropped or name in DROPPED or (name == "header" and node.name not in HEAD_START)
+                node = Node(name, node, dropped, _unlikely(token[3]))
     add(page[at:])
     end_block()
     return root, found
@@ -142,9 +145,28 @@ def _closed(node: Node, names: set[str]) -> Node:
     return node
 
 
+def _likely(found: list[tuple[Node, str, int]]) -> list[tuple[Node, str, int]]:
+    """The blocks outside of elements that are unlikely by their words."""
+    sizes: dict[Node, int] = {}
+    for owner, block, _ in found:
+        for node in (owner, *owner.above()):
+            if node.name in HEAD_START and not node.unlikely:
+                sizes[node] = sizes.get(node, 0) + len(block)
+    largest = {name: max((n for x, n in sizes.items() if x.name == name), default=0) for name in HEAD_START}
+    # Comments and teasers may be articles too, but are short or named so.
+    holders = {x for node, n in sizes.items() if n >= SIBLING_SHARE * largest[node.name] for x in node.above()}
+
+    def out(node: Node) -> bool:
+        return node.unlikely and node not in holders and node.name not in ("html", "body", "article", "main")
+
+    likely = [x for x in found if not any(out(node) for node in (x[0], *x[0].above()))]
+    left, whole = (sum(len(block) for _, block, _ in x) for x in (likely, found))
+    return found if left < min(LITTLE, LITTLE_SHARE * whole) else likely
+
+
 def main_text(page: str) -> str:
     """The blocks of the main content, joined by line breaks."""
-    _, found = parse(page)
+    found = _likely(parse(page)[1])
     nodes: dict[Node, None] = {}
     for i, (owner, block, linked) in enumerate(found):
         points = 1 + block.count(",") + min(len(block) / 100, 3)

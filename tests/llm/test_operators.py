@@ -222,6 +222,15 @@ def test_main_text_leaves_out_what_surrounds_it():
     assert html.main_text("") == "" and html.main_text("plain") == "plain"
 
 
+def test_words_in_a_class_never_drop_the_main_text():
+    text = "A sentence, long enough, that says something. " * 5
+    article = f"<article><div class=article-header><h1>Title</h1></div><p>{text}</p></article>"
+    comments = f"<div id=comments><article class=comment><p>{text}</p></article></div>"
+    for name in ("has-sidebar", "no-sidebar", "has-header", "nav-open"):
+        assert html.main_text(f"<div class={name}>{article}{comments}</div>") == f"Title\n{text.strip()}"
+        assert html.main_text(f"<div class='{name}'><p>{text}</p></div><p>Imprint</p>").startswith(text.strip())
+
+
 def test_models_tell_labels_apart_in_texts_they_never_saw(spark):
     # "grobian" stands for an insult; the last letters vary as in misspellings.
     def text(i: int, bad: bool) -> str:
