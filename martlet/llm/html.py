@@ -193,7 +193,7 @@ def main_text(page: str) -> str:
     for node in nodes:
         if node.parent is best.parent and node is not best and best.name not in HEAD_START:
             prose = node.name == "p" and node.chars > 80 and node.link_chars < node.chars / 4
-            if prose or value(node) >= max(10.0, SIBLING_SHARE * value(best)):
+            if prose or (node.link_chars < node.chars / 2 and value(node) >= SIBLING_SHARE * value(best)):
                 kept.update(node.blocks)
     return "\n".join(found[i][1] for i in sorted(kept))
 

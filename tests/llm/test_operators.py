@@ -231,6 +231,13 @@ def test_words_in_a_class_never_drop_the_main_text():
         assert html.main_text(f"<div class='{name}'><p>{text}</p></div><p>Imprint</p>").startswith(text.strip())
 
 
+def test_a_short_section_beside_the_best_one_is_main_text():
+    text = "A sentence, long enough, that says something. " * 3
+    links = "<div><p><a href=/a>One, of many</a></p><p><a href=/b>Another, of many</a></p></div>"
+    page = f"<body><section>{f'<p>{text}</p>' * 3}</section><section><p>The end, {text}</p></section>{links}</body>"
+    assert html.main_text(page).split("\n") == [text.strip()] * 3 + [f"The end, {text.strip()}"]
+
+
 def test_models_tell_labels_apart_in_texts_they_never_saw(spark):
     # "grobian" stands for an insult; the last letters vary as in misspellings.
     def text(i: int, bad: bool) -> str:
