@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from martlet.llm.labelled import sample_texts
+from martlet.llm.labelled import sample_texts, train_in_task
 from martlet.llm.words import Words, blocks, split_words
 
 BUCKETS = 1 << 16
@@ -123,4 +123,4 @@ def train(texts: pa.Array, labels: np.ndarray, seed: int = 0) -> Machine:
 
 def fit(documents: DataFrame, labels: DataFrame, per_class: int = PER_CLASS) -> Callable[[pa.Array], np.ndarray]:
     """labels: doc_id and label, 1 for good. Returns a function that scores a block of texts."""
-    return train(*sample_texts(documents, labels, per_class))
+    return train_in_task(sample_texts(documents, labels, per_class), train)

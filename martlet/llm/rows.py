@@ -27,3 +27,17 @@ def digest(text: Column) -> Column:
 def first_of(place: str, *same: str) -> Column:
     """Whether a row has the lowest place among those that are equal in the other columns."""
     return F.col(place) == F.min(place).over(Window.partitionBy(*same))
+
+
+def set_aside(rows: DataFrame, *results: str) -> dict[str, str]:
+    """New names for the columns that an operator's results would replace, for withColumnsRenamed."""
+    taken = {c.lower() for c in rows.columns}
+    names = {}
+    for column in rows.columns:
+        if column.lower() in results:
+            name = f"{column}_given"
+            while name.lower() in taken:
+                name += "_"
+            taken.add(name.lower())
+            names[column] = name
+    return names

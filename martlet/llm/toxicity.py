@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martlet.llm.labelled import sample_texts
+from martlet.llm.labelled import sample_texts, train_in_task
 from martlet.llm.words import BASE, BYTE_VALUES, Words, mix, ranges, split_all, split_words
 
 BUCKETS = 1 << 20
@@ -156,6 +156,5 @@ def probabilities(texts: pa.Array, of_bucket: np.ndarray, constant: float) -> np
 
 def fit(documents: DataFrame, labels: DataFrame, per_class: int = PER_CLASS) -> Callable[[pa.Array], np.ndarray]:
     """labels: doc_id and label, 1 for toxic. Returns a function that scores a block of lower-case texts."""
-    texts, known = sample_texts(documents.withColumn("text", F.lower("text")), labels, per_class)
-    of_bucket, constant = train(texts, known)
+    of_bucket, constant = train_in_task(sample_texts(documents.withColumn("text", F.lower("text")), labels, per_class), train)
     return lambda block: probabilities(block, of_bucket, constant)
