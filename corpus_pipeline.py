@@ -13,22 +13,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martlet.llm import bpe, labelled, minhash, mixing, pii, toxicity
+from martlet.llm.rows import set_aside
 from martlet.session import fresh_dir
 
 #: Documents that are toxic with at least this probability go.
 TOXIC = 0.7
 
 
+def _with_columns_of(docs: DataFrame, rows: DataFrame, own: dict[str, str]) -> DataFrame:
+    """rows with the columns of docs, of which some had been renamed by own."""
+    return rows.select([F.col(f"`{own.get(c, c)}`").alias(c) for c in docs.columns])
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that a model trained on the labelled ones finds toxic."""
     labels = spark.read.parquet(f"{sf_dir.rstrip('/')}/labels.parquet").select("doc_id", F.col("toxic").alias("label"))
-    scores = labelled.score(docs, toxicity.fit(docs, labels), prepare=F.lower)
-    return scores.where(F.col("score") < TOXIC).select(docs.columns)
+    own = set_aside(docs, "score")
+    scores = labelled.score(docs.withColumnsRenamed(own), toxicity.fit(docs, labels), prepare=F.lower)
+    return _with_columns_of(docs, scores.where(F.col("score") < TOXIC), own)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps the first document of each group of near copies."""
-    return minhash.mark_duplicates(docs).where("kept").select(docs.columns)
+    own = set_aside(docs, "kept", "group_id")
+    return _with_columns_of(docs, minhash.mark_duplicates(docs.withColumnsRenamed(own)).where("kept"), own)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
