@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martlet.llm import bpe, html, labelled, minhash, mixing, pii, quality_model, quality_rules, substrings, toxicity, vectors
+from martlet.llm import bpe, html, labelled, minhash, mixing, phrases, pii, quality_model, quality_rules, resampling, substrings, toxicity, vectors, warc
+from martlet.session import fresh_dir
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -92,3 +93,23 @@ def repeated_passages_removed(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The near copies of each embedding among those of its label."""
     return vectors.link_vectors(_table(spark, folder, "embeddings").select("vec_id", "embedding", "label")).drop("embedding", "label")
+
+
+def page_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Each page as the record that an archive of all pages gives back."""
+    path = fresh_dir(spark, "archive")
+    warc.store(_table(spark, folder, "pages"), path, date="1970-01-01T00:00:00Z")
+    return warc.records(spark, path).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def benchmark_like_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """How much each document reads like the benchmark texts, and the tenth of them drawn by it."""
+    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    weighed = resampling.weigh(documents, _table(spark, folder, "benchmark").select("text")).drop("text")
+    drawn = resampling.draw(weighed, percent=10, seed="2024")
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def striking_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words occur together most strikingly often."""
+    return phrases.collocations(_table(spark, folder, "documents").select("text", "lang"))

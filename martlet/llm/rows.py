@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from martlet.session import fresh_dir
+
 ROW = "row"
 
 
@@ -41,3 +43,27 @@ def set_aside(rows: DataFrame, *results: str) -> dict[str, str]:
             taken.add(name.lower())
             names[column] = name
     return names
+
+
+def numbered(rows: DataFrame, order: list[Column], counted: Column) -> tuple[DataFrame, int]:
+    """Adds place, a row's number from 1 in this order over the whole table, and returns how many rows are counted.
+
+    Spark sorts by ranges. Once the sorted rows are stored, the number of rows in
+    the ranges before gives each row's place, so no task sees the whole table.
+    """
+    spark = rows.sparkSession
+    path = fresh_dir(spark, "ordered")
+    sorted_rows = rows.withColumn("is_counted", counted).orderBy(*order)
+    sorted_rows.withColumn("place", F.monotonically_increasing_id()).write.parquet(path)
+    stored = spark.read.parquet(path)
+    # monotonically_increasing_id has the task in its upper bits and the row in the lower 33.
+    task = F.shiftright("place", 33)
+    sizes = stored.groupBy(task.alias("task")).agg(F.count("*").alias("n"), F.count_if("is_counted").alias("counted")).collect()
+    before, total = {}, 0
+    for size in sorted(sizes):
+        before[size["task"]] = total
+        total += size["n"]
+    starts = spark.createDataFrame(list(before.items()) or [(0, 0)], "task long, before long")
+    placed = stored.withColumn("task", task).join(F.broadcast(starts), "task")
+    place = F.col("before") + F.col("place").bitwiseAND((1 << 33) - 1) + 1
+    return placed.withColumn("place", place).drop("task", "before", "is_counted"), sum(s["counted"] for s in sizes)

@@ -1,6 +1,6 @@
 """Words of many texts at once, as numpy arrays over their UTF-8 bytes.
 
-A word is a run of bytes other than ASCII white space. Words are compared by
+A word is a run of bytes other than ASCII white space, unless a caller names other breaks. Words are compared by
 64-bit hashes, all computed together from running sums over the bytes.
 """
 
@@ -16,6 +16,8 @@ import pyarrow as pa
 BLOCK_BYTES = 1 << 20
 
 SPACE = np.isin(np.arange(256), [32, *range(9, 14)])
+#: Each byte value, but A to Z as a to z.
+LOWER = np.arange(256, dtype=np.uint8) + 32 * np.isin(np.arange(256), np.arange(65, 91)).astype(np.uint8)
 BASE = np.uint64(0x9E3779B97F4A7C15)
 #: BASE times this is 1 modulo 2^64.
 INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -79,13 +81,20 @@ def blocks(texts: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[tuple[int, pa.
         start = stop
 
 
-def split_words(texts: pa.Array) -> Words:
-    """texts: a block of large strings without nulls."""
+def lowered(texts: pa.Array) -> pa.Array:
+    """Large strings without nulls, with the letters A to Z in lower case and all others as they are."""
+    _, offsets, raw = texts.buffers()
+    data = pa.py_buffer(LOWER[np.frombuffer(raw, np.uint8)]) if raw else raw
+    return pa.LargeStringArray.from_buffers(len(texts), offsets, data, offset=texts.offset)
+
+
+def split_words(texts: pa.Array, breaks: np.ndarray = SPACE) -> Words:
+    """texts: a block of large strings without nulls. breaks: whether each byte value stands between words."""
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
     raw = texts.buffers()[2]
     data = np.frombuffer(raw, np.uint8)[offsets[0] : offsets[-1]] if raw and offsets[-1] > offsets[0] else np.empty(0, np.uint8)
     offsets = offsets - offsets[0]
-    inside = ~SPACE[data]
+    inside = ~breaks[data]
     edge = np.zeros(len(data) + 1, bool)  # a text begins here
     edge[offsets] = True
     before = np.concatenate([[False], inside])
