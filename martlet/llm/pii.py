@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from martlet.llm.rows import ROW, packed, unpacked
 
-KINDS = ("email", "ip", "card", "phone", "iban")
+KINDS = ("email", "ip", "card", "phone", "iban", "secret")
 
 OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 
@@ -25,6 +25,7 @@ OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 THRESHOLD = 0.5
 CONTEXT_BONUS = 0.3
 CONTEXT_CHARS = 40
+CHUNK = 1024
 
 
 @dataclass(frozen=True)
@@ -51,6 +52,8 @@ RULES = (
     Rule("grouped_phone", "phone", r"\+[0-9]{1,3}[\x20.-]?(?:\([0-9]{1,4}\)[\x20.-]?)?[0-9]{2,4}(?:[\x20.-][0-9]{2,4}){1,3}(?![0-9])", "+", 0.7, "phone|tel|call|fax|mobil"),
     Rule("local_phone", "phone", r"(?<![0-9+])(?:\([0-9]{3}\)\x20?|[0-9]{3}[\x20.-])[0-9]{3}[\x20.-][0-9]{4}(?![0-9])", "", 0.3, "phone|tel|call|fax|mobil"),
     Rule("iban", "iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}(?![A-Za-z0-9])", "", 0.8, "iban|konto|account|bank|compte|cuenta"),
+    # A long mix of letters and digits is a secret only where the text before it says so.
+    Rule("secret", "secret", r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]*+[0-9])[A-Za-z0-9_-]{20,256}+(?![A-Za-z0-9_-])", "", 0.3, "token|secret|passw|api.?key|credential|bearer"),
 )
 BASE = ("email", "ip", "card", "phone")
 
@@ -143,11 +146,13 @@ def _located(rows: DataFrame) -> DataFrame:
     return rows
 
 
-def _merged(rules: list[Rule]) -> Column:
-    """The rules' spans by kind and start; of equal spans the one with the highest score."""
-    spans = F.array_sort(F.concat(*[F.col(f"spans_{r.name}") for r in rules]))
+def _merged(rows: DataFrame, name: str) -> DataFrame:
+    """Adds the spans of all rules by kind and start; of equal spans the one with the highest score."""
     same = lambda x, y: (x["rank"] == y["rank"]) & (x["start"] == y["start"]) & (x["end"] == y["end"])
-    return F.when(F.size(spans) > 0, F.filter(spans, lambda x, i: ~F.coalesce(same(x, F.get(spans, i + 1)), F.lit(False)))).otherwise(spans)
+    last = F.filter("sorted", lambda x, i: ~F.coalesce(same(x, F.get("sorted", i + 1)), F.lit(False)))
+    # As a column of its own the array is sorted once, not again for each span.
+    rows = rows.withColumn("sorted", F.array_sort(F.concat(*[F.col(f"spans_{r.name}") for r in RULES])))
+    return rows.withColumn(name, F.when(F.size("sorted") > 0, last).otherwise(F.col("sorted")))
 
 
 def find_personal_data(documents: DataFrame, text: str = "text") -> DataFrame:
@@ -158,7 +163,7 @@ def find_personal_data(documents: DataFrame, text: str = "text") -> DataFrame:
     what the other rules find.
     """
     rows = _located(packed(documents, text=F.coalesce(F.col(text), F.lit(""))))
-    rows = rows.withColumns({"all": _merged(list(RULES)), "base": F.concat(*[F.col(f"spans_{k}") for k in BASE])})
+    rows = _merged(rows, "all").withColumn("base", F.concat(*[F.col(f"spans_{k}") for k in BASE]))
     return unpacked(rows, spans=F.col("all"), base_spans=F.col("base"))
 
 
@@ -174,15 +179,23 @@ def redact(documents: DataFrame, text: str = "text") -> DataFrame:
     All columns stay as they are but the text. Null texts stay null.
     """
     rows = _located(packed(documents, text=F.coalesce(text, F.lit(""))))
-    rows = rows.withColumn("spans", _merged(list(RULES)))
+    rows = _merged(rows, "spans")
     by_place = F.transform("spans", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["rank"].alias("rank")))
     rows = rows.withColumn("spans", F.array_sort(by_place))
     rows = rows.withColumn("reach", running(F.transform("spans", lambda s: s["end"]), F.greatest))
+    # Spark finds a place in a text by counting from its start, so pieces are cut from short chunks.
+    chunks = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{CHUNK}}}"), F.lit(0))
+    rows = rows.withColumn("chunks", F.when(F.size("spans") > 0, chunks))
     labels = F.array(*[F.lit(f"[{k.upper()}]") for k in KINDS])
 
+    def between(start: Column, end: Column) -> Column:
+        first = F.floor(start / CHUNK).cast("int")
+        some = F.slice("chunks", first + 1, F.floor(end / CHUNK).cast("int") - first + 1)
+        return F.substring(F.array_join(some, ""), start - first * CHUNK + 1, end - start)
+
     def piece(span: Column, i: Column) -> Column:
         done = F.coalesce(F.get("reach", i - 1), F.lit(0))
-        new = F.concat(F.substring(F.col("text"), done + 1, span["start"] - done), F.get(labels, span["rank"]))
+        new = F.concat(between(done, span["start"]), F.get(labels, span["rank"]))
         return F.when(span["start"] >= done, new).otherwise("")
 
     rest = F.substring(F.col("text"), F.element_at("reach", -1) + 1, F.length("text"))

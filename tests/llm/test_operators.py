@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -55,6 +56,22 @@ def test_personal_data_is_found_and_redacted(spark):
     assert found[6].text is None and found[7].text == ""
 
 
+def test_secrets_need_a_word_that_names_them(spark):
+    # Made-up tokens.
+    code = "2abc3ff2ca8fb1e4c565a0eb63815530a948bdde"
+    rows = [(f'token = "{code}" end',), (f"commit {code} end",), ("the token authenticationisalongword",)]
+    texts = [r.text for r in pii.redact(spark.createDataFrame(rows, "text string")).collect()]
+    assert texts == ['token = "[SECRET]" end', rows[1][0], rows[2][0]]
+
+
+def test_a_text_with_very_many_matches_is_redacted_in_seconds(spark):
+    # Invented addresses.
+    rows = spark.createDataFrame([(" ".join(f"user{i}@mail.test" for i in range(50_000)),)], "text string")
+    began = time.monotonic()
+    assert pii.redact(rows).first().text == " ".join(["[EMAIL]"] * 50_000)
+    assert time.monotonic() - began < 60
+
+
 def test_text_statistics_equal_a_plain_count(documents):
     def count(text):
         words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
