@@ -24,7 +24,9 @@ TRAITS = ("source", "lang", "topic")
 
 #: Target shares are the traits' own shares to this power, evened out, unless they are given.
 TEMPERATURE = 0.8
+#: Sweeps over all traits at most. They end when no cell's weight changes by more than this share.
 SWEEPS = 12
+SETTLED = 1e-6
 BYTES_PER_TOKEN = 4
 
 
@@ -51,14 +53,20 @@ def rake(cells: DataFrame, targets: Mapping[str, Mapping[str, float]], traits: t
             return F.coalesce(F.try_element_at(shares, F.coalesce(trait, F.lit(""))), F.lit(0.0))
         return F.sum("tokens").over(Window.partitionBy(trait)) ** TEMPERATURE
 
+    spark, path = cells.sparkSession, fresh_dir(cells.sparkSession, "cells")
     cells = cells.withColumns({f"target_{t}": target(t) for t in traits}).withColumn("weight", F.col("tokens").cast("double"))
-    for _ in range(sweeps):
+    # Each sweep is stored: one plan of all sweeps would be planned anew after each of its many shuffles.
+    for sweep in range(sweeps):
+        cells = cells.withColumn("before", F.col("weight"))
         for t in traits:
             now = F.sum("weight").over(Window.partitionBy(t))
             cells = cells.withColumn("weight", F.when(now > 0, F.col("weight") * F.col(f"target_{t}") / now).otherwise(0.0))
-    path = fresh_dir(cells.sparkSession, "cells")
-    cells.drop(*[f"target_{t}" for t in traits]).write.parquet(path)
-    cells = cells.sparkSession.read.parquet(path)
+        cells.write.parquet(f"{path}/{sweep}")
+        cells = spark.read.parquet(f"{path}/{sweep}")
+        moved = cells.where("before > 0").agg(F.max(F.abs(F.col("weight") / F.col("before") - 1))).first()[0]
+        if not moved or moved < SETTLED:
+            break
+    cells = cells.drop("before", *[f"target_{t}" for t in traits])
     sums = cells.agg(F.sum("tokens"), F.sum("weight")).first()
     return cells.withColumn("weight", F.col("weight") * F.lit((sums[0] or 0) / (sums[1] or 1)))
 
