@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from martlet.model import PRIMARY_KEYS, SALES_FACTS, TABLE_SCHEMAS, conform
-from martlet.operators import audit, feed, generate, reports, timings, trends, warehouse
+from martlet.operators import audit, clean_star, cube, feed, generate, reports, timings, trends, warehouse
 from martlet.plans import lab
 from martlet.plans.layout import SNOWFLAKE, STAR, Layout
 from martlet.session import fresh_dir
 from martlet.sources.csv import read_csv, write_csv
+from martlet.sources.named import replace_table, store_named
 from martlet.sources.tables import read_sources, read_table, table_path
 
 # Tables each layout's reports read; the rest of the sources are never touched.
@@ -117,14 +118,35 @@ def warehouse_row_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_star_warehouse(spark: SparkSession, folder: str) -> DataFrame:
-    """Store the star layout under a fresh folder; (table_name, row_count) as written."""
-    tables = warehouse.star_tables(read_sources(spark, folder))
-    return warehouse.store_tables(spark, tables, fresh_dir(spark, "star"))
+    """Replace the tables ``star_<name>``; (table_name, row_count) as written."""
+    return warehouse.row_counts(store_named(spark, warehouse.star_tables(read_sources(spark, folder)), STAR))
 
 
 def build_snowflake_warehouse(spark: SparkSession, folder: str) -> DataFrame:
-    tables = warehouse.snowflake_tables(read_sources(spark, folder))
-    return warehouse.store_tables(spark, tables, fresh_dir(spark, "snowflake"))
+    """Replace the tables ``snowflake_<name>``; (table_name, row_count) as written."""
+    return warehouse.row_counts(store_named(spark, warehouse.snowflake_tables(read_sources(spark, folder)), SNOWFLAKE))
+
+
+def load_clean_star(spark: SparkSession, folder: str) -> DataFrame:
+    """Replace the tables ``clean_star_<name>``; their sales per year, category and region."""
+    sources = read_sources(spark, folder)
+    star = store_named(spark, {"sales_facts": clean_star.clean_facts(sources["sales_facts"])}, "clean_star")
+    keys = replace_table(clean_star.fact_keys(star["sales_facts"]), "clean_star_keys")
+    members = clean_star.known_members(sources)
+    complete = {d: clean_star.with_unknown_members(rows, d, keys) for d, rows in members.items()}
+    return clean_star.sales_by_year_category_region(star | store_named(spark, complete, "clean_star"))
+
+
+def sales_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Replace the table ``sales_cube``; its rows without the grouping id."""
+    tables = ["products", "subcategories", "categories", "customers", "cities", "regions", "countries", "time_dimension", "sales_facts"]
+    return replace_table(cube.sales_cube(read_sources(spark, folder, tables)), "sales_cube").drop("level")
+
+
+def fact_bucketed_write(spark: SparkSession, folder: str, buckets: int = 16) -> DataFrame:
+    """Replace the table ``facts_by_sale``, bucketed by sale; rows and sales of each bucket."""
+    facts = replace_table(read_table(spark, folder, "sales_facts"), "facts_by_sale", bucket_by=(buckets, "sale_id"))
+    return warehouse.bucket_sizes(facts, buckets)
 
 
 

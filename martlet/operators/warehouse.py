@@ -8,7 +8,7 @@ size-checked planner broadcasts them; the growing tables are never hinted.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martlet.model import SALES_FACTS, SNOWFLAKE_NAMES, SOURCE_TABLES, conform
@@ -156,6 +156,21 @@ def write_facts_by_year(facts: DataFrame, path: str) -> None:
     )
 
 
+def bucket_sizes(facts: DataFrame, buckets: int) -> DataFrame:
+    """Rows and distinct sales of each bucket of a table that is bucketed by sale_id.
+
+    Each sale is counted by its latest delivery, which is found within the bucket:
+    only the sums of buckets are shuffled.
+    """
+    latest_first = Window.partitionBy("sale_id").orderBy(F.desc("ingested_at"))
+    bucket = F.pmod(F.hash("sale_id"), F.lit(buckets)).alias("bucket")
+    return (
+        facts.withColumn("version", F.row_number().over(latest_first))
+        .groupBy(bucket)
+        .agg(F.count(F.lit(1)).alias("row_count"), F.count_if(F.col("version") == 1).alias("sale_count"))
+    )
+
+
 # Reference SQL over the source tables.
 
 STAR_DIM_PRODUCT_SQL = """
