@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from martlet.model import PRIMARY_KEYS, SALES_FACTS, TABLE_SCHEMAS, conform
-from martlet.operators import audit, clean_star, cube, feed, generate, reports, timings, trends, warehouse
+from martlet.operators import audit, clean_star, clustering, cube, feed, generate, reports, timings, trends, warehouse
 from martlet.plans import lab
 from martlet.plans.layout import SNOWFLAKE, STAR, Layout
 from martlet.session import fresh_dir
 from martlet.sources.csv import read_csv, write_csv
-from martlet.sources.named import replace_table, store_named
+from martlet.sources.named import name_csv, replace_table, store_named
 from martlet.sources.tables import read_sources, read_table, table_path
 
 # Tables each layout's reports read; the rest of the sources are never touched.
@@ -150,6 +150,12 @@ def fact_bucketed_write(spark: SparkSession, folder: str, buckets: int = 16) ->
 
 
 
+def fact_clustered_write(spark: SparkSession, folder: str, blocks: int = 64) -> DataFrame:
+    """Replace the table ``facts_clustered``; rows and ranges of its blocks, each a file."""
+    facts = clustering.clustered(read_table(spark, folder, "sales_facts"), blocks)
+    return clustering.block_ranges(replace_table(facts, "facts_clustered"))
+
+
 def star_vs_snowflake_storage(spark: SparkSession, folder: str) -> DataFrame:
     """Store both layouts and report files, bytes and bytes per row of every table."""
     return lab.storage_by_layout(spark, read_sources(spark, folder), fresh_dir(spark, "storage"))
@@ -159,12 +165,11 @@ def conform_sales_facts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fact_partitioned_write(spark: SparkSession, folder: str) -> DataFrame:
-    """Store facts partitioned by sale_year; rows per sale_year as stored."""
+    """Replace the table ``facts_by_year``, partitioned by sale_year; rows per sale_year as stored."""
     s = read_sources(spark, folder, ["sales_facts", "time_dimension"])
-    path = fresh_dir(spark, "facts_by_year")
-    warehouse.write_facts_by_year(warehouse.facts_with_year(s["sales_facts"], s["time_dimension"]), path)
+    facts = warehouse.clustered_by_year(warehouse.facts_with_year(s["sales_facts"], s["time_dimension"]))
     return (
-        spark.read.parquet(path)
+        replace_table(facts, "facts_by_year", partition_by=["sale_year"])
         .groupBy("sale_year")
         .agg(F.count(F.lit(1)).alias("row_count"))
         .select(F.col("sale_year").cast("int"), "row_count")
@@ -384,8 +389,17 @@ def gen_sales_facts(spark: SparkSession, folder: str, sizes: generate.Sizes = SI
 
 
 def generate_source_tables(spark: SparkSession, folder: str, sizes: generate.Sizes = SIZES, as_of: dt.date = AS_OF) -> DataFrame:
-    """Generate the ten source tables as headed CSV; (table_name, row_count) as written."""
-    return lab.generate_sources(spark, fresh_dir(spark, "generated"), SEED, as_of, sizes)
+    """Generate the ten source tables as headed CSV, with the types of the given ones; (table_name, row_count) as written.
+
+    The tables ``generated_<name>`` lead to the new files, no longer to those of an earlier run.
+    """
+    root = fresh_dir(spark, "generated")
+    given = {t: spark.read.parquet(table_path(folder, t)).schema for t in lab.GENERATED_SCHEMAS}
+    schemas = {t: StructType([given[t][c] for c in schema.names]) for t, schema in lab.GENERATED_SCHEMAS.items()}
+    counts = lab.generate_sources(spark, root, SEED, as_of, sizes, schemas)
+    for table, schema in schemas.items():
+        name_csv(spark, f"generated_{table}", f"{root}/{table}", schema)
+    return counts
 
 
 # The layout comparison exercise ---------------------------------------------------

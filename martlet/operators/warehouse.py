@@ -139,21 +139,20 @@ def facts_with_year(feed: DataFrame, calendar: DataFrame) -> DataFrame:
     return feed.join(years, "time_id", "left").select(*feed.columns, "sale_year")
 
 
-def write_facts_by_year(facts: DataFrame, path: str) -> None:
-    """Store facts partitioned by sale_year, rows ordered by day within each year.
+def clustered_by_year(facts: DataFrame) -> DataFrame:
+    """Facts dealt and sorted to be stored by sale_year, rows ordered by day within each year.
 
     Range partitioning on (sale_year, time_id, sale_id) gives each task a
     contiguous run of days, so every year folder holds few files whose row
     groups cover narrow time_id ranges; sale_id in the range key lets one busy
     day span several tasks instead of landing whole in one.
     """
-    (
-        facts.repartitionByRange("sale_year", "time_id", "sale_id")
-        .sortWithinPartitions("sale_year", "time_id")
-        .write.mode("overwrite")
-        .partitionBy("sale_year")
-        .parquet(path)
-    )
+    return facts.repartitionByRange("sale_year", "time_id", "sale_id").sortWithinPartitions("sale_year", "time_id")
+
+
+def write_facts_by_year(facts: DataFrame, path: str) -> None:
+    """Store facts partitioned by sale_year at ``path``."""
+    clustered_by_year(facts).write.mode("overwrite").partitionBy("sale_year").parquet(path)
 
 
 def bucket_sizes(facts: DataFrame, buckets: int) -> DataFrame:

@@ -16,8 +16,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from martlet.model import QUERY_TIMINGS, SALES_FACTS, SOURCE_SCHEMAS
+from martlet.model import QUERY_TIMINGS, SALES_FACTS, SOURCE_SCHEMAS, conform
 from martlet.operators import audit, reports, timings
 from martlet.operators.generate import Sizes, source_tables
 from martlet.operators.warehouse import (
@@ -131,17 +132,18 @@ GENERATED_SCHEMAS = {**SOURCE_SCHEMAS, "sales_facts": SALES_FACTS}
 
 
 def generate_sources(
-    spark: SparkSession, root: str, seed: int, as_of: dt.date, sizes: Sizes
+    spark: SparkSession, root: str, seed: int, as_of: dt.date, sizes: Sizes, schemas: dict[str, StructType] | None = None
 ) -> DataFrame:
     """Generate the ten source tables, write each as headed CSV under ``root/<table>``.
 
-    Returns (table_name, row_count) of the written files.
+    ``schemas`` gives the columns' types, by default the declared ones. Returns (table_name, row_count) of the written files.
     """
     counts = []
     for name, df in source_tables(spark, seed, as_of, sizes).items():
-        write_csv(df, f"{root}/{name}")
+        schema = (schemas or GENERATED_SCHEMAS)[name]
+        write_csv(conform(df, schema), f"{root}/{name}")
         counts.append(
-            read_csv(spark, f"{root}/{name}", GENERATED_SCHEMAS[name])
+            read_csv(spark, f"{root}/{name}", schema)
             .agg(F.count(F.lit(1)).alias("row_count"))
             .select(F.lit(name).alias("table_name"), "row_count")
         )

@@ -138,3 +138,28 @@ def test_refreshed_star_equals_a_rebuilt_one_and_other_partitions_stay(spark, fo
         assert values(spark.table(f"flat_{dimension}").select(rows.columns)) == values(rows)
     assert len(before & files()) > len(before) / 3 and before != files()
     assert refresh.refresh_star(spark, "snow", "flat", changes).isEmpty()
+
+
+def test_clustered_facts_put_each_value_into_few_blocks(spark, folder):
+    blocks = jobs.fact_clustered_write(spark, folder).collect()
+    feed = read_table(spark, folder, "sales_facts")
+    assert values(spark.table("facts_clustered")) == values(feed)
+    assert len(blocks) == 64 and [b.block for b in sorted(blocks)] == list(range(64))
+    assert max(b.row_count for b in blocks) <= 2 * feed.count() / 64
+    for column in ("time_id", "product_id", "customer_id"):
+        found = [r[0] for r in feed.select(column).distinct().collect()]
+        holding = [sum(b[f"min_{column}"] <= v <= b[f"max_{column}"] for b in blocks) for v in found]
+        assert sum(holding) / len(holding) <= 64 * 0.4
+
+
+def test_generated_tables_are_replaced_by_name_with_the_given_types(spark, folder):
+    for _ in range(2):
+        counts = dict(jobs.generate_source_tables(spark, folder).collect())
+        assert {t: spark.table(f"generated_{t}").count() for t in counts} == counts
+    assert spark.table("generated_products").schema["unit_price"].dataType == read_table(spark, folder, "products").schema["unit_price"].dataType
+
+
+def test_facts_by_year_are_replaced_by_name(spark, folder):
+    first = values(jobs.fact_partitioned_write(spark, folder))
+    assert values(jobs.fact_partitioned_write(spark, folder)) == first
+    assert spark.table("facts_by_year").count() == sum(r.row_count for r in jobs.fact_partitioned_write(spark, folder).collect())
