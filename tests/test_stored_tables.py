@@ -10,7 +10,7 @@ from helpers import D, base_sources, fact
 from pyspark.sql import functions as F
 
 from martlet import jobs
-from martlet.operators import clean_star, cube, history, refresh
+from martlet.operators import clean_star, cube, history, refresh, replica
 from martlet.operators.feed import latest_deliveries
 from martlet.operators.warehouse import snowflake_tables
 from martlet.sources.named import replace_partitions, replace_table, store_named
@@ -163,3 +163,23 @@ def test_facts_by_year_are_replaced_by_name(spark, folder):
     first = values(jobs.fact_partitioned_write(spark, folder))
     assert values(jobs.fact_partitioned_write(spark, folder)) == first
     assert spark.table("facts_by_year").count() == sum(r.row_count for r in jobs.fact_partitioned_write(spark, folder).collect())
+
+
+def test_replica_is_mended_where_it_differs_and_nowhere_else(spark, folder):
+    facts = latest_deliveries(read_table(spark, folder, "sales_facts"))
+    replica.store_facts(facts, "true_facts")
+    ids = [r[0] for r in facts.where("time_id = 400 and total_amount is not null").select("sale_id").orderBy("sale_id").limit(3).collect()]
+    drifted = facts.where(F.col("sale_id") != ids[0])
+    # One sale has another day, 200 days later, and another has no amount.
+    day = F.when(F.col("sale_id") == ids[1], 600).otherwise(F.col("time_id")).cast("long")
+    amount = F.when(F.col("sale_id") != ids[2], F.col("total_amount"))
+    replica.store_facts(drifted.withColumns({"time_id": day, "total_amount": amount}), "drifted_facts")
+    files = lambda: {r[0] for r in spark.table("drifted_facts").select(F.input_file_name()).distinct().collect()}
+    before = files()
+
+    expected = [(ids[0], "missing", None), (ids[1], "changed", ["time_id"]), (ids[2], "changed", ["total_amount"])]
+    assert values(replica.repair_replica(spark, "true_facts", "drifted_facts")) == sorted(expected, key=str)
+    assert values(spark.table("drifted_facts")) == values(spark.table("true_facts"))
+    parts = spark.table("true_facts").select("part").distinct().count()
+    assert len({f.rsplit("/", 2)[1] for f in before - files()}) == 2 < parts
+    assert replica.repair_replica(spark, "true_facts", "drifted_facts").isEmpty()
