@@ -131,10 +131,13 @@ def _stored(rows: DataFrame, name: str) -> DataFrame:
 
 
 def link_vectors(vectors: DataFrame, key: str = "vec_id", vector: str = "embedding", label: str = "label", seed: int = 0) -> DataFrame:
-    """Adds n_links, component_id (the smallest key that links reach) and kept (whether that is its own)."""
+    """Adds n_links, component_id (the smallest key that links reach) and kept (whether that is its own).
+
+    Rows without a key link with nothing and are kept.
+    """
     sound = F.forall(vector, lambda x: x.isNotNull() & (F.abs(x) < float("inf"))) & F.exists(vector, lambda x: x != 0)
     group = F.concat_ws(":", F.size(vector), F.col(label).cast("string"))
-    rows = vectors.where(F.col(label).isNotNull() & sound).select(F.col(key).cast("long").alias("id"), group.alias("label"), F.col(vector).alias("vector"))
+    rows = vectors.where(F.col(key).isNotNull() & F.col(label).isNotNull() & sound).select(F.col(key).cast("long").alias("id"), group.alias("label"), F.col(vector).alias("vector"))
     share = min(1.0, SAMPLE / max(rows.count(), 1))
     sample = rows.where(F.pmod(F.xxhash64(F.lit(seed), "id"), F.lit(1 << 30)) < share * (1 << 30)).limit(2 * SAMPLE).toArrow().combine_chunks()
     random, trees = np.random.default_rng(seed), {}
@@ -163,4 +166,4 @@ def link_vectors(vectors: DataFrame, key: str = "vec_id", vector: str = "embeddi
     components = connected_components(found.select(F.col("id").alias("a"), F.col("reach").alias("b")))
     out = packed(vectors, id=F.col(key).cast("long")).join(counts, "id", "left").join(components, "id", "left")
     component = F.coalesce("component", "id")
-    return unpacked(out, n_links=F.coalesce("n_links", F.lit(0)), component_id=component, kept=component == F.col("id"))
+    return unpacked(out, n_links=F.coalesce("n_links", F.lit(0)), component_id=component, kept=F.coalesce(component == F.col("id"), F.lit(True)))

@@ -212,10 +212,12 @@ def test_vectors_link_as_in_a_full_comparison(spark):
     rows[200:300] = rows[:100] + draw.normal(scale=0.04, size=(100, 16))
     rows[300:340] = rows[0] + draw.normal(scale=0.02, size=(40, 16))
     table = [(i, [float(x) for x in v], i % 2) for i, v in enumerate(rows)]
-    table += [(900, None, 1), (901, [0.0] * 16, 1), (902, [float("nan")] * 16, 1), (903, table[0][1], None), (904, [1.0], 1)]
+    table += [(900, None, 1), (901, [0.0] * 16, 1), (902, [float("nan")] * 16, 1), (903, table[0][1], None), (904, [1.0], 1), (None, table[0][1], 0)]
     unit = rows / np.linalg.norm(rows, axis=1, keepdims=True)
     linked = (unit @ unit.T >= 0.98) & (np.arange(400)[:, None] % 2 == np.arange(400) % 2)
-    found = {r.vec_id: r.n_links for r in vectors.link_vectors(spark.createDataFrame(table, "vec_id long, embedding array<double>, label int")).collect()}
+    got = vectors.link_vectors(spark.createDataFrame(table, "vec_id long, embedding array<double>, label int")).collect()
+    found = {r.vec_id: r.n_links for r in got}
+    assert [(r.n_links, r.component_id, r.kept) for r in got if r.vec_id is None] == [(0, None, True)]
     assert [found[i] for i in range(400)] == (linked.sum(1) - 1).tolist()
     assert all(found[i] == 0 for i in range(900, 905))
 
