@@ -4,23 +4,25 @@ Each paragraph gives points for its length and its commas to its parent and,
 halved with every step, to the containers above. A container's points are
 discounted by the share of its text that stands in links. The best container is
 kept, and with it those of its siblings that score nearly as well or are plain
-paragraphs of prose. An <article> or <main> element gets a head start.
+paragraphs of prose. An <article> or <main> element gets a head start, in
+proportion to its share of the page's text.
 
-Navigation, headers, footers, sidebars, forms, adverts, notices and comments are
-left out before scoring, by element or by the words in their class, id or role.
-Words don't count for what holds an <article> or <main> element of some size, as
-"has-sidebar" may stand on a container of the whole page, nor for any element if
-they leave hardly any text.
+Navigation, forms, adverts, notices and reader comments are left out before
+scoring, by element or by the names in their class, id or role. Names such as
+"sidebar" or "related" only score an element down, as they may stand on a container
+of the whole page; inside the container that is kept, such elements are left out. A
+name counts only as a whole: "share-buttons" does, but "share-price" doesn't.
 
 Null and empty pages have an empty text. Unclosed elements end with their parent.
+The time is in proportion to the length of the page, however deep its elements nest.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass, field
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -28,9 +30,11 @@ from pyspark.sql import functions as F
 
 TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<![^<>]*>|<\?[^<>]*>|<(/?)([a-zA-Z][^\s/<>]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+#: The words of a name like "share-buttons" or "shareButtons"; digits and single letters don't count.
+PARTS = re.compile(r"[A-Z]{2,}(?![a-z])|[A-Z]?[a-z]+")
 
 #: Their content isn't markup.
-RAW = frozenset("script style textarea title noscript template iframe svg xmp".split())
+RAW = {x: re.compile(rf"</{x}\s*>", re.I) for x in "script style textarea title noscript template iframe svg xmp".split()}
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 BLOCKS = frozenset(
     "address article aside blockquote body center dd details div dl dt fieldset figcaption figure footer form "
@@ -39,29 +43,47 @@ BLOCKS = frozenset(
 #: They end an open paragraph, heading or item of the same kind.
 CLOSES = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 DROPPED = frozenset("nav footer aside form button select head menu dialog".split())
-UNLIKELY = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|(?<!article[_-])(?<!entry[_-])(?<!post[_-])(?<!story[_-])header|masthead|menu|modal|nav|navbar|navigation|"
-    r"newsletter|notice|pager|pagination|popup|promo|promoted|related|replies|respond|share|sharing|sidebar|social|sponsor|sponsored|subscribe|toolbar|widget|complementary|contentinfo|search)(?:$|[\s_-])",
-    re.I,
+
+#: Names of what is never main text.
+FOREIGN = frozenset(
+    "ad ads advert adverts advertisement sponsor sponsored promo promoted cookie cookies consent notice notices popup modal "
+    "newsletter subscribe comment comments disqus replies respond".split()
+)
+#: Names of what is rarely main text.
+UNLIKELY = frozenset(
+    "nav navbar navigation menu breadcrumb breadcrumbs pager pagination sidebar complementary contentinfo footer share sharing "
+    "social related toolbar widget search".split()
 )
+#: Names of page headers; within an article they hold its headline.
+HEADERS = frozenset("header masthead banner".split())
+#: They may stand beside the names above without changing what these say.
+NEUTRAL = frozenset(
+    "area articles bar block bottom box button buttons container global group icons inner item items left link links list main "
+    "outer page panel posts primary right secondary section signup site slot stories thread top unit wrap wrapper".split()
+)
+
 HEAD_START = {"article": 25.0, "main": 15.0}
+#: What is left of the points of text in an unlikely element.
+UNLIKELY_SHARE = 0.1
 #: A sibling is kept from this share of the best score on.
 SIBLING_SHARE = 0.2
 STEPS_UP = 4
-#: Words that leave less than both, in characters and as a share of the text, are ignored.
-LITTLE, LITTLE_SHARE = 200, 0.1
 
 
-@dataclass(eq=False)
 class Node:
-    name: str
-    parent: Node | None
-    dropped: bool = False
-    unlikely: bool = False
-    score: float = 0.0
-    chars: int = 0
-    link_chars: int = 0
-    blocks: list[int] = field(default_factory=list)
+    """An element. Its figures leave out the unlikely elements in it."""
+
+    __slots__ = ("name", "parent", "block", "dropped", "unlikely", "doubt", "score", "chars", "link_chars", "first", "end")
+
+    def __init__(self, name: str, parent: Node | None, dropped: bool = False, unlikely: bool = False) -> None:
+        self.name, self.parent, self.dropped, self.unlikely = name, parent, dropped, unlikely
+        #: The closest element that is a block, itself included.
+        self.block = self if parent is None or name in BLOCKS else parent.block
+        #: How many unlikely elements it stands in, itself included.
+        self.doubt: int = unlikely + (parent.doubt if parent else 0)
+        self.score, self.chars, self.link_chars = 0.0, 0, 0
+        #: The range of its text blocks.
+        self.first, self.end = 1 << 62, 0
 
     def above(self) -> Iterator[Node]:
         node = self.parent
@@ -69,27 +91,38 @@ class Node:
             yield node
             node = node.parent
 
+    def points(self) -> float:
+        return self.score * self.prose_share()
+
+    def prose_share(self) -> float:
+        return 1 - self.link_chars / max(self.chars, 1)
+
 
-def _unlikely(attributes: str) -> bool:
-    return bool(attributes) and any(UNLIKELY.search(a or b or c) for a, b, c in NAMES.findall(attributes))
+def _named(attributes: str, words: frozenset[str]) -> bool:
+    """Whether a class, id or role consists of one of the words and neutral ones."""
+    for name in " ".join(a or b or c for a, b, c in NAMES.findall(attributes)).split():
+        parts = {x.lower() for x in PARTS.findall(name) if len(x) > 1}
+        if parts & words and parts <= words | NEUTRAL:
+            return True
+    return False
 
 
-def parse(page: str) -> tuple[Node, list[tuple[Node, str, int]]]:
-    """The root, and the text blocks in page order, each with its element and its characters in links."""
-    root = node = Node("", None)
-    found: list[tuple[Node, str, int]] = []
+def parse(page: str) -> tuple[list[Node], list[tuple[Node, str, int]]]:
+    """The elements, parents first, and the text blocks in page order, each with its element and its characters in links."""
+    node = Node("", None)
+    nodes, found = [node], []
+    inside: dict[str, list[Node]] = defaultdict(list)
     text: list[str] = []
-    links, at, linked = 0, 0, 0
+    at, linked = 0, 0
+    in_link = False
+    unclosed = set()
 
     def end_block() -> None:
         nonlocal linked
         if text:
             block = " ".join("".join(text).split())
             if block:
-                owner = node
-                while owner.name not in BLOCKS and owner.parent is not None:
-                    owner = owner.parent
-                found.append((owner, block, linked))
+                found.append((node.block, block, min(linked, len(block))))
         text.clear()
         linked = 0
 
@@ -98,104 +131,114 @@ def parse(page: str) -> tuple[Node, list[tuple[Node, str, int]]]:
         if part and not node.dropped:
             part = html.unescape(part)
             text.append(part)
-            linked += len(part) if links else 0
+            linked += len(part) if in_link else 0
+
+    def leave(last: Node) -> None:
+        """Closes the open elements up to the given one."""
+        nonlocal node
+        while True:
+            inside[node.name].pop()
+            node, left = node.parent, node
+            if left is last:
+                return
 
     while (token := TOKEN.search(page, at)) is not None:
         add(page[at : token.start()])
         at = token.end()
         if token[2] is None:
             continue
-        name = token[2].lower()
+        name, attributes = token[2].lower(), token[3]
         if token[1]:
             if name in BLOCKS:
                 end_block()
             if name == "a":
-                links = 0
-            if any(x.name == name for x in (node, *node.above())):
-                while node.name != name:
-                    node = node.parent
-                node = node.parent
+                in_link = False
+            # The end of a phrase doesn't close the blocks in it.
+            if inside[name] and (name in BLOCKS or inside[name][-1].block is node.block):
+                leave(inside[name][-1])
         elif name == "br":
             add(" ")
         elif name in RAW:
-            close = re.compile(rf"</{re.escape(name)}\s*>", re.I).search(page, at)
-            at = close.end() if close else len(page)
+            if name == "svg" and attributes.endswith("/"):
+                continue
+            close = None if name in unclosed else RAW[name].search(page, at)
+            if close:
+                at = close.end()
+            elif name == "svg":
+                unclosed.add(name)
+            else:
+                at = len(page)
         else:
             if name in BLOCKS:
                 end_block()
-                if name in CLOSES or name in BLOCKS:
-                    node = _closed(node, CLOSES.get(name, {"p"}) | {"p"})
+                ended = CLOSES.get(name, set()) | {"p"}
+                while node.block.name in ended:
+                    leave(node.block)
             if name == "a":
-                links = 1
-            if name not in VOID and not token[3].endswith("/"):
-                dropped = node.dropped or name in DROPPED or (name == "header" and node.name not in HEAD_START)
-                node = Node(name, node, dropped, _unlikely(token[3]))
+                in_link = True
+            if name not in VOID and not attributes.endswith("/"):
+                in_article = bool(inside["article"] or inside["main"])
+                dropped, unlikely = node.dropped or name in DROPPED or (name == "header" and not in_article), False
+                if attributes and not dropped and name not in ("html", "body", "main"):
+                    dropped = _named(attributes, FOREIGN)
+                    unlikely = name != "article" and _named(attributes, UNLIKELY if in_article else UNLIKELY | HEADERS)
+                node = Node(name, node, dropped, unlikely)
+                nodes.append(node)
+                inside[name].append(node)
     add(page[at:])
     end_block()
-    return root, found
-
-
-def _closed(node: Node, names: set[str]) -> Node:
-    """Leaves open elements that a new block ends, but no container around them."""
-    inner = node
-    while inner is not None and (inner.name in names or inner.name not in BLOCKS) and inner.name:
-        if inner.name in names:
-            node = inner.parent
-        inner = inner.parent
-    return node
-
+    return nodes, found
 
-def _likely(found: list[tuple[Node, str, int]]) -> list[tuple[Node, str, int]]:
-    """The blocks outside of elements that are unlikely by their words."""
-    sizes: dict[Node, int] = {}
-    for owner, block, _ in found:
-        for node in (owner, *owner.above()):
-            if node.name in HEAD_START and not node.unlikely:
-                sizes[node] = sizes.get(node, 0) + len(block)
-    largest = {name: max((n for x, n in sizes.items() if x.name == name), default=0) for name in HEAD_START}
-    # Comments and teasers may be articles too, but are short or named so.
-    holders = {x for node, n in sizes.items() if n >= SIBLING_SHARE * largest[node.name] for x in node.above()}
 
-    def out(node: Node) -> bool:
-        return node.unlikely and node not in holders and node.name not in ("html", "body", "article", "main")
-
-    likely = [x for x in found if not any(out(node) for node in (x[0], *x[0].above()))]
-    left, whole = (sum(len(block) for _, block, _ in x) for x in (likely, found))
-    return found if left < min(LITTLE, LITTLE_SHARE * whole) else likely
+def _score(nodes: list[Node], found: list[tuple[Node, str, int]]) -> None:
+    for i, (owner, block, linked) in enumerate(found):
+        owner.chars += len(block)
+        owner.link_chars += linked
+        owner.first, owner.end = min(owner.first, i), i + 1
+        points = (1 + block.count(",") + min(len(block) / 100, 3)) * UNLIKELY_SHARE**owner.doubt
+        node = owner if owner.name in ("", "div", "section", "article", "main", "body", "td") else owner.parent
+        for _ in range(STEPS_UP):
+            if node is None or node.doubt < owner.doubt:
+                break
+            node.score += points
+            points /= 2
+            node = node.parent
+    for node in reversed(nodes[1:]):
+        above = node.parent
+        above.first, above.end = min(above.first, node.first), max(above.end, node.end)
+        if not node.unlikely:
+            above.chars += node.chars
+            above.link_chars += node.link_chars
 
 
 def main_text(page: str) -> str:
     """The blocks of the main content, joined by line breaks."""
-    found = _likely(parse(page)[1])
-    nodes: dict[Node, None] = {}
-    for i, (owner, block, linked) in enumerate(found):
-        points = 1 + block.count(",") + min(len(block) / 100, 3)
-        steps = [owner, *owner.above()]
-        first = 1 if owner.name not in ("div", "section", "article", "main", "body", "td") else 0
-        for depth, node in enumerate(steps):
-            nodes[node] = None
-            node.chars += len(block)
-            node.link_chars += linked
-            node.blocks.append(i)
-            if first <= depth < first + STEPS_UP and len(block) >= 2:
-                node.score += points / 2 ** (depth - first)
-    if not nodes:
+    nodes, found = parse(page)
+    if not found:
         return ""
+    _score(nodes, found)
+    whole = sum(len(block) * UNLIKELY_SHARE**owner.doubt for owner, block, _ in found)
 
     def value(node: Node) -> float:
-        own = node.score + HEAD_START.get(node.name, 0.0)
-        return own * (1 - node.link_chars / max(node.chars, 1))
-
-    best = max(nodes, key=value)
-    # A container that only wraps paragraphs of an article gives way to it.
-    best = next((x for x in best.above() if x.name in HEAD_START and x in nodes), best)
-    kept = set(best.blocks)
-    for node in nodes:
-        if node.parent is best.parent and node is not best and best.name not in HEAD_START:
-            prose = node.name == "p" and node.chars > 80 and node.link_chars < node.chars / 4
-            if prose or (node.link_chars < node.chars / 2 and value(node) >= SIBLING_SHARE * value(best)):
-                kept.update(node.blocks)
-    return "\n".join(found[i][1] for i in sorted(kept))
+        share = node.chars * UNLIKELY_SHARE**node.doubt / whole
+        return (node.score + HEAD_START.get(node.name, 0.0) * share) * node.prose_share()
+
+    best = max((x for x in nodes if x.chars), key=value)
+    if best.name not in HEAD_START:
+        # A container that only wraps paragraphs of an article gives way to it.
+        best = next((x for x in best.above() if x.name in HEAD_START and x.doubt == best.doubt), best)
+
+    def belongs(node: Node) -> bool:
+        """Whether a sibling of the best container is main text too."""
+        alike = node.prose_share() > 0.5 and node.points() >= SIBLING_SHARE * best.points()
+        if best.name in HEAD_START:
+            headline = node.name in ("h1", "header") and best.parent.name == "main" and node.end <= best.first
+            return headline or (node.name == best.name and alike)
+        return alike or (node.name == "p" and node.chars > 80 and node.prose_share() > 0.75)
+
+    kept = [best, *(x for x in nodes if x.parent is best.parent and x is not best and x.chars and not x.unlikely and belongs(x))]
+    kept.sort(key=lambda x: x.first)
+    return "\n".join(found[i][1] for x in kept for i in range(x.first, x.end) if found[i][0].doubt == x.doubt)
 
 
 def extract(page: Column) -> Column:
