@@ -8,6 +8,10 @@ independent of each other.
 
 from __future__ import annotations
 
+import math
+from functools import reduce
+from operator import add
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -35,3 +39,12 @@ def pick(seed: int, tag: str, words: list[str], row_id: str | Column = "id") ->
     """One element of ``words`` drawn uniformly."""
     vocabulary = F.array(*[F.lit(w) for w in words])
     return F.element_at(vocabulary, uniform_int(seed, tag, 1, len(words), row_id).cast("int"))
+
+
+def poisson(drawn: Column) -> Column:
+    """A Poisson number of mean 1 from a draw: how often a member of a large sample is drawn again."""
+    # The chances of at most 0, 1, 2, ... as places in the range of a draw; 16 is beyond its resolution.
+    chances = [sum(math.exp(-1) / math.factorial(j) for j in range(k + 1)) for k in range(16)]
+    # As an argument the draw is computed once, not for each comparison.
+    count = lambda d: reduce(add, [(d >= F.lit(int(chance * 2**63))).cast("int") for chance in chances])
+    return F.transform(F.array(drawn), count)[0]

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from martlet.model import PRIMARY_KEYS, SALES_FACTS, TABLE_SCHEMAS, conform
-from martlet.operators import audit, clean_star, clustering, cube, feed, generate, reports, timings, trends, warehouse
+from martlet.operators import advantage, audit, clean_star, clustering, cube, feed, generate, reports, skewed, timings, trends, warehouse
 from martlet.plans import lab
 from martlet.plans.layout import SNOWFLAKE, STAR, Layout
 from martlet.session import fresh_dir
@@ -328,6 +328,10 @@ def layout_speed_confidence(spark: SparkSession, folder: str) -> DataFrame:
     return timings.speed_confidence(read_table(spark, folder, "query_timings"))
 
 
+def layout_advantage_interval(spark: SparkSession, folder: str) -> DataFrame:
+    return advantage.advantage_interval(read_table(spark, folder, "query_timings"))
+
+
 def timing_percentiles_approx(spark: SparkSession, folder: str) -> DataFrame:
     return timings.timing_percentiles(read_table(spark, folder, "query_timings"))
 
@@ -388,6 +392,11 @@ def gen_sales_facts(spark: SparkSession, folder: str, sizes: generate.Sizes = SI
     return _typed_like(spark, folder, "sales_facts", facts)
 
 
+def gen_skewed_sales(spark: SparkSession, folder: str, seed: int = SEED, n: int | None = None) -> DataFrame:
+    """Sales whose days, products, customers and salespeople are as unevenly busy as in the given feed."""
+    return skewed.skewed_sales(read_sources(spark, folder, ["sales_facts", *skewed.KEYS.values()]), seed, n)
+
+
 def generate_source_tables(spark: SparkSession, folder: str, sizes: generate.Sizes = SIZES, as_of: dt.date = AS_OF) -> DataFrame:
     """Generate the ten source tables as headed CSV, with the types of the given ones; (table_name, row_count) as written.
 

@@ -81,7 +81,7 @@ class Sizes:
 ROWS_PER_TASK = 4_000_000
 
 
-def _ids(spark: SparkSession, n: int) -> DataFrame:
+def numbered(spark: SparkSession, n: int) -> DataFrame:
     """Ids 1..n, split into tasks of at most ``ROWS_PER_TASK`` rows."""
     tasks = max(1, -(-n // ROWS_PER_TASK))
     return spark.range(1, n + 1, 1, tasks)
@@ -89,18 +89,18 @@ def _ids(spark: SparkSession, n: int) -> DataFrame:
 
 def geography(spark: SparkSession, seed: int, sizes: Sizes = Sizes()) -> dict[str, DataFrame]:
     """countries, regions (all in country 1) and cities (each in a drawn region)."""
-    countries = _ids(spark, sizes.countries).select(
+    countries = numbered(spark, sizes.countries).select(
         F.col("id").alias("country_id"),
         F.format_string("Country %d", F.col("id")).alias("country_name"),
     )
-    regions = _ids(spark, sizes.regions).select(
+    regions = numbered(spark, sizes.regions).select(
         F.col("id").alias("region_id"),
         F.format_string("%s Region %d", F.initcap(pick(seed, "region_name", WORDS)), F.col("id")).alias(
             "region_name"
         ),
         F.lit(1).cast("bigint").alias("country_id"),
     )
-    cities = _ids(spark, sizes.cities).select(
+    cities = numbered(spark, sizes.cities).select(
         F.col("id").alias("city_id"),
         F.format_string("%s City %d", F.initcap(pick(seed, "city_name", WORDS)), F.col("id")).alias(
             "city_name"
@@ -145,12 +145,12 @@ def geography_levels(tables: dict[str, DataFrame]) -> DataFrame:
 
 def taxonomy(spark: SparkSession, seed: int, sizes: Sizes = Sizes()) -> dict[str, DataFrame]:
     """categories and subcategories, numbered consecutively in category order."""
-    categories = _ids(spark, sizes.categories).select(
+    categories = numbered(spark, sizes.categories).select(
         F.col("id").alias("category_id"),
         F.format_string("Category %d", F.col("id")).alias("category_name"),
     )
     per = sizes.subcategories_per_category
-    subcategories = _ids(spark, sizes.subcategories).select(
+    subcategories = numbered(spark, sizes.subcategories).select(
         F.col("id").alias("subcategory_id"),
         F.format_string("%s Line %d", F.initcap(pick(seed, "subcategory_name", WORDS)), F.col("id")).alias(
             "subcategory_name"
@@ -172,7 +172,7 @@ def taxonomy_rows(tables: dict[str, DataFrame]) -> DataFrame:
 
 def products(spark: SparkSession, seed: int, sizes: Sizes = Sizes()) -> DataFrame:
     """Products: two capitalized words, code PRD + id padded to 5 digits, drawn subcategory and price."""
-    df = _ids(spark, sizes.products).select(
+    df = numbered(spark, sizes.products).select(
         F.col("id").alias("product_id"),
         F.concat_ws(
             " ",
@@ -195,7 +195,7 @@ def _person_name(seed: int, tag: str):
 def customers(spark: SparkSession, seed: int, as_of: dt.date, sizes: Sizes = Sizes()) -> DataFrame:
     """Customers with name, email, phone, drawn city and a registration in the 3 years up to ``as_of``."""
     today = F.lit(as_of)
-    df = _ids(spark, sizes.customers).select(
+    df = numbered(spark, sizes.customers).select(
         F.col("id").alias("customer_id"),
         _person_name(seed, "customer").alias("customer_name"),
         F.format_string(
@@ -220,7 +220,7 @@ def customers(spark: SparkSession, seed: int, as_of: dt.date, sizes: Sizes = Siz
 def salespeople(spark: SparkSession, seed: int, as_of: dt.date, sizes: Sizes = Sizes()) -> DataFrame:
     """Salespeople with a name, a hire date 5 to 1 years before ``as_of`` and a drawn region."""
     today = F.lit(as_of)
-    df = _ids(spark, sizes.salespeople).select(
+    df = numbered(spark, sizes.salespeople).select(
         F.col("id").alias("salesperson_id"),
         _person_name(seed, "salesperson").alias("salesperson_name"),
         uniform_date(seed, "hire", F.add_months(today, -60), F.add_months(today, -12)).alias("hire_date"),
@@ -246,7 +246,7 @@ def sales_facts(
     The unit price is the drawn product's, looked up with an equi-join on the
     dense product id; quantity is 1..10 and discount 0.000..0.200.
     """
-    draws = _ids(spark, sizes.facts).select(
+    draws = numbered(spark, sizes.facts).select(
         F.col("id").alias("sale_id"),
         uniform_int(seed, "fact_day", 1, sizes.days).alias("time_id"),
         uniform_int(seed, "fact_product", 1, sizes.products).alias("product_id"),

@@ -33,7 +33,7 @@ def read_stream(
     return reader.parquet(source_dir)
 
 
-def _run(query_df: DataFrame, mode: str, sink, checkpoint: str) -> None:
+def run_stream(query_df: DataFrame, mode: str, sink, checkpoint: str) -> None:
     query = (
         query_df.writeStream.outputMode(mode)
         .foreachBatch(sink)
@@ -89,7 +89,7 @@ def run_daily_sales(
     totals = accepted.groupBy("sale_start", "sale_date").agg(
         F.sum("total_amount").alias("amount"), F.count(F.lit(1)).alias("row_count")
     )
-    _run(totals.select("sale_date", "amount", "row_count"), "update", versioned_sink(sink_path), checkpoint)
+    run_stream(totals.select("sale_date", "amount", "row_count"), "update", versioned_sink(sink_path), checkpoint)
 
 
 def daily_sales(spark: SparkSession, sink_path: str) -> DataFrame:
@@ -135,7 +135,7 @@ def run_sales_by_region(
             F.count("total_amount").alias("amounts"),
         )
     )
-    _run(totals, "update", versioned_sink(sink_path), checkpoint)
+    run_stream(totals, "update", versioned_sink(sink_path), checkpoint)
 
 
 def sales_by_region(spark: SparkSession, sink_path: str) -> DataFrame:
@@ -172,7 +172,7 @@ def run_fact_load(
     def load(batch: DataFrame, batch_id: int) -> None:
         sink(latest_deliveries(batch), batch_id)
 
-    _run(feed, "append", load, checkpoint)
+    run_stream(feed, "append", load, checkpoint)
 
 
 def loaded_facts(spark: SparkSession, table_path: str) -> DataFrame:
@@ -229,7 +229,7 @@ def run_variant_comparison(
         snow_sum.alias("snowflake_sum"),
         snow_n.alias("snowflake_n"),
     )
-    _run(totals, "update", versioned_sink(sink_path), checkpoint)
+    run_stream(totals, "update", versioned_sink(sink_path), checkpoint)
 
 
 def variant_comparison(spark: SparkSession, sink_path: str) -> DataFrame:
