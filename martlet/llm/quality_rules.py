@@ -112,18 +112,23 @@ def _distance2(rows: DataFrame) -> DataFrame:
     return rows.withColumn("distance2", reduce(add, [F.col(f"z_{i}") ** 2 for i in range(4)]))
 
 
+def _stored(rows: DataFrame) -> DataFrame:
+    """Figures of the groups as a table. Spark knows its size and, while that is small, needn't shuffle the documents to join it."""
+    path = fresh_dir(rows.sparkSession, "estimates")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
 def robust_estimates(rows: DataFrame) -> DataFrame:
     """rows: a column group and the features. Starts from each group's medians and moves to its closest half."""
-    middle = rows.groupBy("group").agg(*[F.percentile_approx(x, 0.5, 1000).alias(f"mean_{x}") for x in FEATURES])
+    middle = _stored(rows.groupBy("group").agg(*[F.percentile_approx(x, 0.5, 1000).alias(f"mean_{x}") for x in FEATURES]))
     near = rows.join(middle, "group").withColumn("distance2", reduce(add, [(F.col(x) - F.col(f"mean_{x}")) ** 2 for x in FEATURES]))
     for step in range(STEPS):
-        half = near.groupBy("group").agg(F.percentile_approx("distance2", 0.5, 1000).alias("limit"))
+        half = _stored(near.groupBy("group").agg(F.percentile_approx("distance2", 0.5, 1000).alias("limit")))
         close = near.select("group", *FEATURES, "distance2").join(half, "group").where("distance2 <= limit")
-        estimates = _estimates(close)
+        estimates = _stored(_estimates(close))
         if step < STEPS - 1:
-            path = fresh_dir(rows.sparkSession, "estimates")
-            estimates.write.parquet(path)
-            near = _distance2(rows.join(rows.sparkSession.read.parquet(path), "group"))
+            near = _distance2(rows.join(estimates, "group"))
     return estimates
 
 
@@ -141,7 +146,7 @@ def judge(documents: DataFrame, text: str = "text", group: tuple[str, ...] = ("l
     rows = spark.read.parquet(path)
 
     sound = rows.where("not base_failed")
-    large = sound.groupBy("own").count().where(F.col("count") >= MIN_GROUP).select("own", F.lit(True).alias("large"))
+    large = _stored(sound.groupBy("own").count().where(F.col("count") >= MIN_GROUP).select("own", F.lit(True).alias("large")))
     rows = rows.join(large, "own", "left").withColumn("group", F.when(F.col("large"), F.col("own")).otherwise(""))
     own_groups = rows.where("not base_failed and large").select("group", *FEATURES)
     estimates = robust_estimates(own_groups.union(sound.select(F.lit(""), *FEATURES)))
