@@ -133,11 +133,14 @@ def _stored(rows: DataFrame, name: str) -> DataFrame:
 def link_vectors(vectors: DataFrame, key: str = "vec_id", vector: str = "embedding", label: str = "label", seed: int = 0) -> DataFrame:
     """Adds n_links, component_id (the smallest key that links reach) and kept (whether that is its own).
 
-    Rows without a key link with nothing and are kept.
+    Rows without a key link with nothing and are kept. Rows that share a key count as
+    one vector, that with the smallest label and numbers, and all get its results.
     """
     sound = F.forall(vector, lambda x: x.isNotNull() & (F.abs(x) < float("inf"))) & F.exists(vector, lambda x: x != 0)
     group = F.concat_ws(":", F.size(vector), F.col(label).cast("string"))
     rows = vectors.where(F.col(key).isNotNull() & F.col(label).isNotNull() & sound).select(F.col(key).cast("long").alias("id"), group.alias("label"), F.col(vector).alias("vector"))
+    if not rows.groupBy("id").count().where("count > 1").isEmpty():
+        rows = rows.groupBy("id").agg(F.min(F.struct("label", "vector")).alias("one")).select("id", "one.*")
     share = min(1.0, SAMPLE / max(rows.count(), 1))
     sample = rows.where(F.pmod(F.xxhash64(F.lit(seed), "id"), F.lit(1 << 30)) < share * (1 << 30)).limit(2 * SAMPLE).toArrow().combine_chunks()
     random, trees = np.random.default_rng(seed), {}
