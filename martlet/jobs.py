@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from martlet.model import PRIMARY_KEYS, SALES_FACTS, TABLE_SCHEMAS, conform
-from martlet.operators import advantage, audit, clean_star, clustering, cube, feed, generate, reports, skewed, timings, trends, warehouse
+from martlet.operators import advantage, audit, clean_star, clustering, cube, customers, feed, forecast, generate, reports, skewed, timings, trends, warehouse
 from martlet.plans import lab
 from martlet.plans.layout import SNOWFLAKE, STAR, Layout
 from martlet.session import fresh_dir
@@ -286,6 +286,24 @@ def customer_retention(spark: SparkSession, folder: str) -> DataFrame:
     return trends.customer_retention(s["sales_facts"], s["customers"], s["time_dimension"])
 
 
+def active_customers_rolling(spark: SparkSession, folder: str, days: int = 30) -> DataFrame:
+    """Replace the table ``customers_by_day``, a summary per category and day; active customers of each period, from it alone."""
+    s = read_sources(spark, folder, ["sales_facts", "products", "subcategories", "categories", "time_dimension"])
+    daily = replace_table(customers.daily_customers(s), "customers_by_day")
+    return customers.active_customers(daily, s["time_dimension"], days)
+
+
+def customer_value_scores(spark: SparkSession, folder: str) -> DataFrame:
+    s = read_sources(spark, folder, ["sales_facts", "customers", "time_dimension"])
+    return customers.value_scores(s["sales_facts"], s["customers"], s["time_dimension"])
+
+
+def demand_forecast(spark: SparkSession, folder: str, cutoff: dt.datetime = dt.datetime(2024, 7, 1)) -> DataFrame:
+    """Units of each product in the six months from the cutoff on, forecast from what was known then."""
+    s = read_sources(spark, folder, ["sales_facts", "products", "time_dimension"])
+    return forecast.demand_forecast(s["sales_facts"], s["products"], s["time_dimension"], cutoff)
+
+
 def net_amount(spark: SparkSession, folder: str) -> DataFrame:
     return feed.net_amounts(read_table(spark, folder, "sales_facts"))
 
