@@ -7,14 +7,14 @@ document's group, from the half of the group that lies closest together
 a limit is rejected.
 
 Null and empty texts have no words, so they fail the fixed limits. Null
-languages and sources form groups like any others. Groups with fewer than
-MIN_GROUP documents to estimate from are judged by the estimates of all documents.
+languages and sources form groups like any others. A group's estimates are drawn
+towards those of all documents, the more so the smaller it is.
 """
 
 from __future__ import annotations
 
 from functools import reduce
-from operator import add
+from operator import add, mul
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,8 +28,8 @@ SYMBOLS = "[#*$%&|<>]+"
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 
-#: Documents that a group needs for estimates of its own.
-MIN_GROUP = 200
+#: Documents that the estimates of all count for beside a group's own closest half.
+PRIOR = 200
 #: Steps that move the estimates to the closest half; they settle after two or three.
 STEPS = 3
 #: Squared distances over this are outliers: ten standard deviations, as text statistics have heavy tails.
@@ -91,17 +91,21 @@ def _features() -> dict[str, Column]:
     }
 
 
-def _estimates(rows: DataFrame) -> DataFrame:
-    """Per group the mean and the lower triangle of the covariance's Cholesky factor."""
+def _estimates(rows: DataFrame, *by: str) -> DataFrame:
+    """The number of rows, the mean and the covariance, scaled to that of all rows if these are the closest half."""
     mean = {f"mean_{x}": F.avg(x) for x in FEATURES}
-    cross = {f"c_{i}_{j}": F.covar_pop(FEATURES[i], FEATURES[j]) for i in range(4) for j in range(i + 1)}
-    out = rows.groupBy("group").agg(*[c.alias(k) for k, c in (mean | cross).items()])
+    cross = {f"c_{i}_{j}": F.covar_pop(FEATURES[i], FEATURES[j]) * HALF_SCALE for i in range(4) for j in range(i + 1)}
+    return rows.groupBy(*by).agg(F.count("*").alias("n"), *[c.alias(k) for k, c in (mean | cross).items()])
+
+
+def _factored(estimates: DataFrame) -> DataFrame:
+    """Adds the lower triangle of the covariance's Cholesky factor."""
     for i in range(4):
         for j in range(i + 1):
-            rest = F.col(f"c_{i}_{j}") * HALF_SCALE - reduce(add, [F.col(f"l_{i}_{k}") * F.col(f"l_{j}_{k}") for k in range(j)], F.lit(0.0))
+            rest = F.col(f"c_{i}_{j}") - reduce(add, [F.col(f"l_{i}_{k}") * F.col(f"l_{j}_{k}") for k in range(j)], F.lit(0.0))
             factor = F.sqrt(F.greatest(rest, F.lit(0.0)) + NOISE) if i == j else rest / F.col(f"l_{j}_{j}")
-            out = out.withColumn(f"l_{i}_{j}", factor)
-    return out.drop(*cross)
+            estimates = estimates.withColumn(f"l_{i}_{j}", factor)
+    return estimates
 
 
 def _distance2(rows: DataFrame) -> DataFrame:
@@ -120,16 +124,31 @@ def _stored(rows: DataFrame) -> DataFrame:
 
 
 def robust_estimates(rows: DataFrame) -> DataFrame:
-    """rows: a column group and the features. Starts from each group's medians and moves to its closest half."""
-    middle = _stored(rows.groupBy("group").agg(*[F.percentile_approx(x, 0.5, 1000).alias(f"mean_{x}") for x in FEATURES]))
-    near = rows.join(middle, "group").withColumn("distance2", reduce(add, [(F.col(x) - F.col(f"mean_{x}")) ** 2 for x in FEATURES]))
+    """rows: a column group and the features. Per group the estimates from the half with the smaller determinant.
+
+    The search for the closest half starts twice from the group's medians: with
+    distances as they are, and with each feature divided by its own spread.
+    """
+    quartiles = _stored(rows.groupBy("group").agg(*[F.percentile_approx(x, [0.25, 0.5, 0.75], 1000).alias(f"q_{x}") for x in FEATURES]))
+    starts = rows.withColumn("start", F.explode(F.array(F.lit(0), F.lit(1))))
+    spread = lambda x: F.when(F.col("start") == 0, 1.0).otherwise(F.col(f"q_{x}")[2] - F.col(f"q_{x}")[0] + NOISE**0.5)
+    near = starts.join(quartiles, "group").withColumn("distance2", reduce(add, [((F.col(x) - F.col(f"q_{x}")[1]) / spread(x)) ** 2 for x in FEATURES]))
     for step in range(STEPS):
-        half = _stored(near.groupBy("group").agg(F.percentile_approx("distance2", 0.5, 1000).alias("limit")))
-        close = near.select("group", *FEATURES, "distance2").join(half, "group").where("distance2 <= limit")
-        estimates = _stored(_estimates(close))
+        half = _stored(near.groupBy("group", "start").agg(F.percentile_approx("distance2", 0.5, 1000).alias("limit")))
+        close = near.select("group", "start", *FEATURES, "distance2").join(half, ["group", "start"]).where("distance2 <= limit")
+        estimates = _stored(_factored(_estimates(close, "group", "start")))
         if step < STEPS - 1:
-            near = _distance2(rows.join(estimates, "group"))
-    return estimates
+            near = _distance2(starts.join(estimates, ["group", "start"]))
+    determinant = reduce(mul, [F.col(f"l_{i}_{i}") for i in range(4)])
+    best = F.min_by(F.struct("n", *[c for c in estimates.columns if c.startswith(("mean_", "c_"))]), F.struct(determinant, "start"))
+    return estimates.groupBy("group").agg(best.alias("best")).select("group", "best.*")
+
+
+def shrunk(own: DataFrame, everyone: DataFrame) -> DataFrame:
+    """The groups' estimates, drawn towards those of all documents as if these were PRIOR documents more."""
+    figures = [c for c in own.columns if c.startswith(("mean_", "c_"))]
+    both = own.withColumn("all", F.lit("")).join(everyone.select(F.col("group").alias("all"), *[F.col(c).alias(f"all_{c}") for c in figures]), "all")
+    return both.select("group", *[((F.col("n") * F.col(c) + PRIOR * F.col(f"all_{c}")) / (F.col("n") + PRIOR)).alias(c) for c in figures])
 
 
 def judge(documents: DataFrame, text: str = "text", group: tuple[str, ...] = ("lang", "source")) -> DataFrame:
@@ -146,11 +165,9 @@ def judge(documents: DataFrame, text: str = "text", group: tuple[str, ...] = ("l
     rows = spark.read.parquet(path)
 
     sound = rows.where("not base_failed")
-    large = _stored(sound.groupBy("own").count().where(F.col("count") >= MIN_GROUP).select("own", F.lit(True).alias("large")))
-    rows = rows.join(large, "own", "left").withColumn("group", F.when(F.col("large"), F.col("own")).otherwise(""))
-    own_groups = rows.where("not base_failed and large").select("group", *FEATURES)
-    estimates = robust_estimates(own_groups.union(sound.select(F.lit(""), *FEATURES)))
-    judged = _distance2(rows.join(estimates, "group", "left"))
+    estimates = _stored(robust_estimates(sound.select(F.col("own").alias("group"), *FEATURES).union(sound.select(F.lit(""), *FEATURES))))
+    groups = _stored(_factored(shrunk(estimates.where("group <> ''"), estimates.where("group = ''"))))
+    judged = _distance2(rows.join(groups.withColumnRenamed("group", "own"), "own", "left"))
     distance2 = F.when(~F.col("base_failed"), F.col("distance2"))
     kept = ~F.col("base_failed") & (F.col("distance2") <= MAX_DISTANCE2)
     return unpacked(judged, base_failed=F.col("base_failed"), distance2=distance2, kept=F.coalesce(kept, F.lit(False)))
