@@ -4,10 +4,10 @@ Each language stands for itself; a null one is ``und``. Texts are cut at
 punctuation and line ends, and phrases lie within the pieces. Letters A to Z are
 taken in lower case. Null and empty texts have no words.
 
-A phrase is at most as frequent as any part of it. Two passes over the texts find
-the frequent words and the frequent pairs, and leave them as bit sets of a fixed
-size that go to all tasks. The third takes, at each word, as many following words
-as are joined by frequent pairs. Those runs are counted exactly, as weighted
+A phrase is at most as frequent as any part of it. Three passes over the texts find
+the frequent words, pairs and triples, and leave them as bit sets of a fixed
+size that go to all tasks. The fourth takes, at each word, as many following words
+as are joined by frequent pairs and triples. Those runs are counted exactly, as weighted
 automata: each task builds one for each range of beginnings from its sorted runs,
 the automata of a range are united and their weights summed, and the counts of a
 phrase's parts are looked up in them. A bit may stand for several words, so the bit
@@ -17,7 +17,8 @@ sets let some rare runs through, but never drop a frequent one.
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import chain
 from zlib import crc32
 
 import numpy as np
@@ -31,8 +32,10 @@ from martlet.session import fresh_dir
 
 LONGEST = 5
 LEAST = 100
-#: Bits of the sets of frequent words and of frequent pairs. They take up 4 MB each.
+#: Bits of the sets of frequent words, pairs and triples. They take up 4 MB each.
 BITS = 25
+#: Hashes that a task gathers before it counts them.
+HASHES_AT_ONCE = 1_000_000
 #: Runs that a task gathers before it writes them out as automata.
 AT_ONCE = 300_000
 #: Words of all texts for each range of beginnings.
@@ -71,6 +74,22 @@ def _pairs(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return first, mix(words.hashes[first] * BASE + words.hashes[first + 1])
 
 
+def _triples(words: Words, joined: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first word of each three that two frequent pairs join, and their hash. joined: whether one joins a word to the next."""
+    first = np.flatnonzero(joined[:-1] & joined[1:])
+    pair = mix(words.hashes[first] * BASE + words.hashes[first + 1])
+    return first, mix(pair * BASE + words.hashes[first + 2])
+
+
+def _joined(words: Words, frequent_words: np.ndarray, frequent_pairs: np.ndarray) -> np.ndarray:
+    """Whether each word and the next are a frequent pair of frequent words."""
+    often = _has(frequent_words, words.hashes)
+    first, hashes = _pairs(words)
+    joined = np.zeros(len(often), bool)
+    joined[first] = often[first] & often[first + 1] & _has(frequent_pairs, hashes)
+    return joined
+
+
 def _has(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     at = hashes >> np.uint64(64 - BITS)
     return (bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 == 1
@@ -88,9 +107,17 @@ def _frequent(counts: DataFrame, least: int) -> np.ndarray:
     return out
 
 
-def _counted(hashes: np.ndarray) -> list[pa.Array]:
-    found, n = np.unique(hashes, return_counts=True)
-    return [pa.array(found.view(np.int64)), pa.array(n)]
+def _counted(blocks: Iterable[np.ndarray]) -> Iterator[list[pa.Array]]:
+    """Distinct hashes and how often each occurs, for many blocks together."""
+    waiting, size = [], 0
+    for hashes in chain(blocks, [None]):
+        if hashes is not None:
+            waiting.append(hashes)
+            size += len(hashes)
+        if size and (hashes is None or size >= HASHES_AT_ONCE):
+            found, n = np.unique(np.concatenate(waiting), return_counts=True)
+            yield [pa.array(found.view(np.int64)), pa.array(n)]
+            waiting, size = [], 0
 
 
 def _stored(rows: DataFrame, name: str) -> DataFrame:
@@ -104,36 +131,50 @@ def _range(sequence: Sequence, ranges: int) -> int:
     return crc32(b" ".join(sequence[:3])) % ranges
 
 
-def _runs(words: Words, lang: np.ndarray, names: list[str], frequent_words: np.ndarray, frequent_pairs: np.ndarray) -> Counter[Sequence]:
-    """How often each run occurs. Every frequent word counts as a run too."""
-    encoded, data = [x.encode() for x in names], words.data.tobytes()
-    often = np.flatnonzero(_has(frequent_words, words.hashes))
-    _, first, own = np.unique(words.hashes[often], return_index=True, return_inverse=True)
-    spans = zip(words.starts[often[first]].tolist(), words.ends[often[first]].tolist(), strict=True)
-    texts = [data[a:b] for a, b in spans]
-    out = Counter()
-    for i, n in enumerate(np.bincount(own, minlength=len(first)).tolist()):
-        out[encoded[lang[often[first[i]]]], texts[i]] = n
-
-    name = np.full(len(words.hashes), -1)
-    name[often] = own
-    start, hashes = _pairs(words)
-    joined = np.zeros(len(words.hashes) + LONGEST, bool)
-    joined[start] = (name[start] >= 0) & (name[start + 1] >= 0)
-    joined[start] &= _has(frequent_pairs, hashes)
+def _runs(words: Words, frequent_words: np.ndarray, frequent_pairs: np.ndarray, frequent_triples: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The hash of each distinct run, how often it occurs, and its first and last word at one place. Every frequent word counts as a run too."""
+    joined = _joined(words, frequent_words, frequent_pairs)
+    start, hashes = _triples(words, joined)
+    goes_on = np.zeros(len(joined) + LONGEST, bool)  # from a pair to the word after it
+    goes_on[start] = _has(frequent_triples, hashes)
     begins = np.flatnonzero(joined)
-    size, going, key = np.ones(len(begins), np.int64), np.ones(len(begins), bool), words.hashes[begins]
-    for k in range(LONGEST - 1):
-        going = going & joined[begins + k]
-        size += going
-        key = np.where(going, mix(key * BASE + words.hashes[np.minimum(begins + k + 1, len(name) - 1)]), key)
-    _, first, n = np.unique(key, return_index=True, return_counts=True)
-    for at, length, count in zip(begins[first].tolist(), size[first].tolist(), n.tolist(), strict=True):
-        out[encoded[lang[at]], *[texts[i] for i in name[at : at + length].tolist()]] += count
-    return out
-
-
-def _automata(runs: Counter[Sequence], ranges: int) -> pa.RecordBatch:
+    last, going = begins + 1, np.ones(len(begins), bool)
+    key = mix(words.hashes[begins] * BASE + words.hashes[last])
+    for k in range(LONGEST - 2):
+        going = going & goes_on[begins + k]
+        last = last + going
+        key = np.where(going, mix(key * BASE + words.hashes[last]), key)
+    single = np.flatnonzero(_has(frequent_words, words.hashes))
+    found, at, n = np.unique(np.concatenate([words.hashes[single], key]), return_index=True, return_counts=True)
+    return found, n, np.concatenate([single, begins])[at], np.concatenate([single, last])[at]
+
+
+class _Runs:
+    """Counts of runs by hash. Each run's words are kept once, in the order in which runs were found."""
+
+    def __init__(self) -> None:
+        self.sequences: list[Sequence] = []
+        self.hashes = np.empty(0, np.uint64)  # sorted, as are the next two
+        self.counts = np.empty(0, np.int64)
+        self.places = np.empty(0, np.int64)
+
+    def add(self, hashes: np.ndarray, n: np.ndarray) -> np.ndarray:
+        """Adds to the counts and returns which hashes are new; their sequences have to be appended in this order."""
+        at = np.searchsorted(self.hashes, hashes)
+        known = np.append(self.hashes, np.uint64(0))[at] == hashes
+        known &= at < len(self.hashes)
+        self.counts[at[known]] += n[known]
+        at, new = at[~known], np.flatnonzero(~known)
+        self.hashes = np.insert(self.hashes, at, hashes[new])
+        self.counts = np.insert(self.counts, at, n[new])
+        self.places = np.insert(self.places, at, len(self.sequences) + np.arange(len(new)))
+        return new
+
+    def counted(self) -> dict[Sequence, int]:
+        return {self.sequences[i]: n for i, n in zip(self.places.tolist(), self.counts.tolist(), strict=True)}
+
+
+def _automata(runs: dict[Sequence, int], ranges: int) -> pa.RecordBatch:
     parts = defaultdict(list)
     for sequence in sorted(runs):
         parts[_range(sequence, ranges)].append((sequence, runs[sequence]))
@@ -147,9 +188,13 @@ def count_phrases(documents: DataFrame, least: int = LEAST) -> tuple[DataFrame,
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = Counter()
-        for words, lang, names in _blocks(batches):
-            total.update(dict(zip(names, np.bincount(lang, minlength=len(names)).tolist(), strict=True)))
-            hashes, n = _counted(words.hashes)
+
+        def hashes_of_words() -> Iterator[np.ndarray]:
+            for words, lang, names in _blocks(batches):
+                total.update(dict(zip(names, np.bincount(lang, minlength=len(names)).tolist(), strict=True)))
+                yield words.hashes
+
+        for hashes, n in _counted(hashes_of_words()):
             yield pa.RecordBatch.from_arrays([pa.nulls(len(n), pa.string()), hashes, n], ["lang", "hash", "n"])
         yield pa.RecordBatch.from_arrays([pa.array(list(total), pa.string()), pa.nulls(len(total), pa.int64()), pa.array(list(total.values()), pa.int64())], ["lang", "hash", "n"])
 
@@ -158,23 +203,37 @@ def count_phrases(documents: DataFrame, least: int = LEAST) -> tuple[DataFrame,
     sizes = counts.where("lang is not null").select("lang", "n")
     frequent_words = _frequent(counts.where("hash is not null"), least)
 
-    def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for words, _, _ in _blocks(batches):
-            often = _has(frequent_words, words.hashes)
-            first, hashes = _pairs(words)
-            yield pa.RecordBatch.from_arrays(_counted(hashes[often[first] & often[first + 1]]), ["hash", "n"])
+    def pairs(words: Words) -> np.ndarray:
+        often = _has(frequent_words, words.hashes)
+        first, hashes = _pairs(words)
+        return hashes[often[first] & often[first + 1]]
+
+    def triples(words: Words) -> np.ndarray:
+        return _triples(words, _joined(words, frequent_words, frequent_pairs))[1]
+
+    def count(hashes_of: Callable[[Words], np.ndarray]) -> DataFrame:
+        def count_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for columns in _counted(hashes_of(words) for words, _, _ in _blocks(batches)):
+                yield pa.RecordBatch.from_arrays(columns, ["hash", "n"])
+
+        return texts.mapInArrow(count_hashes, "hash long, n long")
 
-    frequent_pairs = _frequent(texts.mapInArrow(count_pairs, "hash long, n long"), least)
+    frequent_pairs = _frequent(count(pairs), least)
+    frequent_triples = _frequent(count(triples), least)
     ranges = 1 + (sizes.agg(F.sum("n")).first()[0] or 0) // RANGE_WORDS
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        runs = Counter()
+        runs = _Runs()
         for words, lang, names in _blocks(batches):
-            runs.update(_runs(words, lang, names, frequent_words, frequent_pairs))
-            if len(runs) > AT_ONCE:
-                yield _automata(runs, ranges)
-                runs.clear()
-        yield _automata(runs, ranges)
+            found, n, first, last = _runs(words, frequent_words, frequent_pairs, frequent_triples)
+            new = runs.add(found, n)
+            encoded, data = [x.encode() for x in names], words.data.tobytes()
+            for name, start, end in zip(lang[first[new]].tolist(), words.starts[first[new]].tolist(), words.ends[last[new]].tolist(), strict=True):
+                runs.sequences.append((encoded[name], *data[start:end].split()))
+            if len(runs.sequences) > AT_ONCE:
+                yield _automata(runs.counted(), ranges)
+                runs = _Runs()
+        yield _automata(runs.counted(), ranges)
 
     def unite(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
         # Words count as they are; what follows them may lie in another range.

@@ -84,8 +84,12 @@ def blocks(texts: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[tuple[int, pa.
 def lowered(texts: pa.Array) -> pa.Array:
     """Large strings without nulls, with the letters A to Z in lower case and all others as they are."""
     _, offsets, raw = texts.buffers()
-    data = pa.py_buffer(LOWER[np.frombuffer(raw, np.uint8)]) if raw else raw
-    return pa.LargeStringArray.from_buffers(len(texts), offsets, data, offset=texts.offset)
+    offsets = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    if not raw or not len(texts):
+        return texts
+    # Texts may be a small part of a large buffer.
+    data = LOWER[np.frombuffer(raw, np.uint8)[offsets[0] : offsets[-1]]]
+    return pa.LargeStringArray.from_buffers(len(texts), pa.py_buffer(offsets - offsets[0]), pa.py_buffer(data))
 
 
 def split_words(texts: pa.Array, breaks: np.ndarray = SPACE) -> Words:

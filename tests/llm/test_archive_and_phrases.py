@@ -9,10 +9,12 @@ import re
 import zlib
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from martlet.llm import phrases, resampling, warc
 from martlet.llm.transducer import Transducer, beginnings, union
+from martlet.llm.words import lowered
 
 DATE = "2024-05-01T00:00:00Z"
 
@@ -158,3 +160,11 @@ def test_collocations_equal_a_plain_version(spark, monkeypatch):
     got = sorted(tuple(r) for r in phrases.collocations(docs, least=8, most=40).collect())
     assert got == plain_collocations(rows, 8, 40)
     assert phrases.collocations(docs.limit(0)).count() == 0
+
+
+def test_a_few_texts_are_lowered_without_the_rest_of_their_buffer():
+    texts = pa.array(["x" * 5000, "Ab", "ÉD", "y" * 5000], pa.large_string())
+    part = lowered(texts[1:3])
+    assert part.to_pylist() == ["ab", "Éd"]
+    assert part.buffers()[2].size == 5
+    assert lowered(texts[:0]).to_pylist() == []
