@@ -1,23 +1,20 @@
 """The best salespeople, kept current while sales and their corrections arrive.
 
-The stream keeps the newest delivery of each sale in its state. A newer one takes
-back what the old one had added, also from another salesperson. Each micro-batch
-stores one row of changes per salesperson, so the leaderboard is the sum of a small
-table and never reads a sale twice. A replayed batch replaces its own changes.
-
-A sale may be corrected at any time, so its state is never dropped. For many sales,
-set ``spark.sql.streaming.stateStore.providerClass`` to Spark's RocksDB store, which
-keeps it on disk.
+Each micro-batch stores the newest delivery of each of its sales, beside what was
+known of the sale before. A newer one takes back what the old one had added, also
+from another salesperson. The batch also stores one row of changes per salesperson,
+so the leaderboard is the sum of a small table and never reads a sale twice. A
+replayed batch replaces its own rows.
+
+A sale may be corrected at any time, so all sales are kept, as files. A micro-batch
+reads four columns of those of earlier batches once, so it pays to take in many
+deliveries at a time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from martlet.functions.money import as_double, mean_as_double
 from martlet.model import SALES_FEED
@@ -26,45 +23,62 @@ from martlet.streaming.sink import BATCH, versioned_sink
 
 #: What a sale adds to its salesperson. Amounts are in cents.
 CHANGE = "salesperson_id long, sales long, amounts long, cents long"
-
-
-def _changes(_sale: tuple, deliveries: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """What to add, and what to take back, now that these deliveries of a sale are known."""
-    old = state.getOption
-    # All columns but the sale's id are whole numbers without nulls.
-    newest = tuple(map(int, max(row[1:] for rows in deliveries for row in rows.to_numpy().tolist())))
-    if old is None or newest[0] > old[0]:
-        state.update(newest)
-        changes = [newest[1:]]
-        if old is not None:
-            changes.append((old[1], *(-x for x in old[2:])))
-        yield pd.DataFrame(changes, columns=["salesperson_id", "sales", "amounts", "cents"])
+#: A sale's newest delivery in a batch, and the one that it replaces.
+SALE = "sale_id long, arrived timestamp_ntz, salesperson_id long, cents long, old_salesperson_id long, old_cents long"
+
+
+def _newest(sales: DataFrame, prefix: str = "") -> DataFrame:
+    values = [F.max_by(c, "arrived").alias(prefix + c) for c in ("salesperson_id", "cents")]
+    return sales.groupBy("sale_id").agg(F.max("arrived").alias(f"{prefix}arrived"), *values)
+
+
+def _replacing(deliveries: DataFrame, known: DataFrame) -> DataFrame:
+    """The newest delivery of each sale, if none that is known is as new, with the values of the newest known one."""
+    newest = _newest(deliveries)
+    # Few sales are delivered again, so the known ones are matched before the newest of each is sought.
+    old = _newest(known.join(newest.select("sale_id"), "sale_id", "left_semi"), "old_")
+    joined = newest.join(old, "sale_id", "left").where("old_arrived is null or arrived > old_arrived")
+    return joined.drop("old_arrived")
+
+
+def _changes(sales: DataFrame) -> DataFrame:
+    """What to add to each salesperson, and what to take back."""
+    sides = [F.struct(F.col(f"{old}salesperson_id").alias("salesperson_id"), F.col(f"{old}cents").alias("cents"), F.lit(n).alias("n")) for old, n in (("", 1), ("old_", -1))]
+    return (
+        sales.select(F.inline(F.array(*sides)))
+        .where("salesperson_id is not null")
+        .groupBy("salesperson_id")
+        .agg(
+            F.sum("n").alias("sales"),
+            F.sum(F.when(F.col("cents").isNotNull(), F.col("n")).otherwise(0)).alias("amounts"),
+            F.coalesce(F.sum(F.col("cents") * F.col("n")), F.lit(0)).alias("cents"),
+        )
+    )
 
 
 def run_leaderboard(spark: SparkSession, source_dir: str, sink_path: str, checkpoint: str, files_per_batch: int | None = None) -> None:
     """Take in the deliveries that have arrived, in any order. Sales without a salesperson add nothing."""
-    credited = F.col("salesperson_id").isNotNull()
-    amount = F.when(credited, F.col("total_amount"))
     feed = read_stream(spark, source_dir, SALES_FEED, files_per_batch).select(
-        "sale_id",
-        F.unix_micros(F.col("ingested_at").cast("timestamp")).alias("arrived"),
-        F.coalesce("salesperson_id", F.lit(0)).cast("long").alias("salesperson_id"),
-        credited.cast("long").alias("sales"),
-        amount.isNotNull().cast("long").alias("amounts"),
-        F.coalesce(amount * 100, F.lit(0)).cast("long").alias("cents"),
+        "sale_id", F.col("ingested_at").alias("arrived"), "salesperson_id", (F.col("total_amount") * 100).cast("long").alias("cents")
     )
-    changes = feed.groupBy("sale_id").applyInPandasWithState(_changes, CHANGE, f"arrived long, {CHANGE}", "append", GroupStateTimeout.NoTimeout)
-    sink = versioned_sink(sink_path)
+    sales_path = f"{sink_path}/sales"
+    store_sales, store_changes = versioned_sink(sales_path), versioned_sink(f"{sink_path}/changes")
+    # So that the first batch finds a table, though an empty one.
+    spark.createDataFrame([], f"{SALE}, {BATCH} long").write.mode("ignore").partitionBy(BATCH).parquet(sales_path)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        sink(batch.groupBy("salesperson_id").agg(*[F.sum(x).alias(x) for x in ("sales", "amounts", "cents")]), batch_id)
+        sales = batch.sparkSession.read.schema(f"{SALE}, {BATCH} long").parquet(sales_path)
+        known = sales.where(F.col(BATCH) < batch_id).select("sale_id", "arrived", "salesperson_id", "cents")
+        store_sales(_replacing(batch, known), batch_id)
+        sales = batch.sparkSession.read.schema(f"{SALE}, {BATCH} long").parquet(sales_path)
+        store_changes(_changes(sales.where(F.col(BATCH) == batch_id)), batch_id)
 
-    run_stream(changes, "append", store, checkpoint)
+    run_stream(feed, "append", store, checkpoint)
 
 
 def leaderboard(spark: SparkSession, sink_path: str, salespeople: DataFrame, regions: DataFrame, n: int = 20) -> DataFrame:
     """The ``n`` salespeople with the largest totals as of the last batch, with their own region."""
-    changes = spark.read.schema(f"{CHANGE}, {BATCH} long").parquet(sink_path)
+    changes = spark.read.schema(f"{CHANGE}, {BATCH} long").parquet(f"{sink_path}/changes")
     totals = changes.groupBy("salesperson_id").agg(
         F.sum("sales").alias("deals_count"), F.sum("amounts").alias("amounts"), F.sum(F.col("cents").cast("decimal(28,0)")).alias("cents")
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import time
 
 from compare import assert_matches_sql, rows_of
 from helpers import base_sources, fact
@@ -42,3 +43,20 @@ def test_a_correction_moves_a_sale_to_another_salesperson(spark):
         s["sales_facts"].write.mode("append").parquet(f"{root}/feed")
         leaderboard.run_leaderboard(spark, f"{root}/feed", f"{root}/changes", f"{root}/checkpoint")
         assert rows_of(leaderboard.leaderboard(spark, f"{root}/changes", s["sales_people"], s["regions"])) == expected
+
+
+def test_many_sales_are_taken_in_without_a_call_for_each(spark):
+    rows = spark.range(400_000).selectExpr(
+        "id % 300000 sale_id", "1L time_id", "1L product_id", "1L customer_id", "id div 300000 + 1 salesperson_id", "1 quantity",
+        "cast(1 as decimal(12,2)) unit_price", "cast(0 as decimal(4,3)) discount", "cast(1 as decimal(18,2)) total_amount",
+        "timestamp_ntz'2024-01-01 00:00:00' + make_interval(0, 0, 0, id div 300000) ingested_at",
+    )
+    root = fresh_dir(spark, "leaderboard-test")
+    s = base_sources(spark, [])
+    started = time.monotonic()
+    for part in ("sale_id % 2 = 0", "sale_id % 2 = 1"):
+        rows.where(part).write.mode("append").parquet(f"{root}/feed")
+        leaderboard.run_leaderboard(spark, f"{root}/feed", f"{root}/changes", f"{root}/checkpoint")
+    found = rows_of(leaderboard.leaderboard(spark, f"{root}/changes", s["sales_people"], s["regions"]))
+    assert found == [(1, 1, "Sam", "South", 200000.0, 200000, 1.0), (2, 2, "Sue", "North", 100000.0, 100000, 1.0)]
+    assert time.monotonic() - started < 60
