@@ -5,7 +5,8 @@ fields, leading and trailing spaces are kept, a null is written as ``\N``
 (the marker Hive and PostgreSQL use) while an empty string is a quoted empty
 field, and timestamps keep their microseconds. Text that begins with a
 backslash gets another one in front, so that the text ``\N`` isn't read as null. Fields may contain line
-breaks, so files are read record-aware.
+breaks, so files are read record-aware. One task then reads a whole file, so files
+hold a limited number of rows each.
 """
 
 from __future__ import annotations
@@ -32,10 +33,14 @@ CSV_OPTIONS = {
 }
 
 
+#: Rows of one file at most.
+FILE_ROWS = 1_000_000
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` as one CSV folder at ``path``, replacing earlier output."""
     escaped = lambda c: F.when(F.startswith(c, F.lit("\\")), F.concat(F.lit("\\"), c)).otherwise(c)
-    _map_text(df, escaped).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    _map_text(df, escaped).write.mode("overwrite").option("maxRecordsPerFile", FILE_ROWS).options(**CSV_OPTIONS).csv(path)
 
 
 def _map_text(df: DataFrame, change: Callable[[Column], Column]) -> DataFrame:
