@@ -6,17 +6,17 @@ the batch, keeps the latest delivery per sale_id, stages the result, and then
 replaces just those bucket folders (dynamic partition overwrite). Re-merging a batch
 leaves the table unchanged, because a delivery never loses to itself.
 
-Writes range-partition on (bucket, sale_id): each task covers a contiguous run
-of one or two buckets, so a bucket folder holds few files and no task has to
-hold a whole large bucket.
+Rows are dealt to tasks by bucket once. That puts all deliveries of a sale together,
+so the latest is found without dealing them again, and each task writes one bucket as
+one file. Choose the number of buckets so that a task can sort one.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from martlet.operators.feed import FEED_COLUMNS, latest_deliveries
+from martlet.operators.feed import FEED_COLUMNS
 
 BUCKET = "sale_bucket"
 
@@ -25,16 +25,16 @@ def bucket_of(buckets: int) -> Column:
     return F.pmod(F.xxhash64("sale_id"), F.lit(buckets)).cast("int")
 
 
+def _latest_by_bucket(deliveries: DataFrame, buckets: int) -> DataFrame:
+    """The latest delivery per sale_id with its bucket, each bucket in one task."""
+    dealt = deliveries.select(*FEED_COLUMNS, bucket_of(buckets).alias(BUCKET)).repartitionById(buckets, BUCKET)
+    latest_first = Window.partitionBy(BUCKET, "sale_id").orderBy(F.desc("ingested_at"))
+    return dealt.withColumn("_version", F.row_number().over(latest_first)).where("_version = 1").drop("_version")
+
+
 def create_fact_table(rows: DataFrame, path: str, buckets: int) -> None:
     """Store the latest delivery per sale_id of ``rows`` as a bucketed fact table at ``path``."""
-    (
-        latest_deliveries(rows)
-        .withColumn(BUCKET, bucket_of(buckets))
-        .repartitionByRange(BUCKET, "sale_id")
-        .write.mode("overwrite")
-        .partitionBy(BUCKET)
-        .parquet(path)
-    )
+    _latest_by_bucket(rows, buckets).write.mode("overwrite").partitionBy(BUCKET).parquet(path)
 
 
 def read_fact_table(spark: SparkSession, path: str) -> DataFrame:
@@ -55,14 +55,8 @@ def merge_latest(spark: SparkSession, path: str, batch: DataFrame, buckets: int,
     if not touched:
         return
     stored = spark.read.parquet(path).where(F.col(BUCKET).isin(touched))
-    merged = latest_deliveries(stored.select(*FEED_COLUMNS).unionByName(incoming.drop(BUCKET)))
-    (
-        merged.withColumn(BUCKET, bucket_of(buckets))
-        .repartitionByRange(BUCKET, "sale_id")
-        .write.mode("overwrite")
-        .partitionBy(BUCKET)
-        .parquet(staging)
-    )
+    merged = _latest_by_bucket(stored.select(*FEED_COLUMNS).unionByName(incoming.drop(BUCKET)), buckets)
+    merged.write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
     (
         spark.read.parquet(staging)
         .write.mode("overwrite")

@@ -116,3 +116,21 @@ def test_merge_never_reads_untouched_buckets(spark):
     merge.merge_latest(spark, f"{root}/t", correction, 16, f"{root}/s1")
     merged = spark.read.parquet(f"{root}/t").where(f"{merge.BUCKET} = {touched}")
     assert (7, 2) in rows_of(merged.select("sale_id", "salesperson_id"))
+
+
+def test_a_fact_table_is_stored_with_one_file_a_bucket_and_one_shuffle(spark):
+    rows = spark.createDataFrame([fact(i % 300, 1, 1, 1, 1, 1, "1", "0", "1", dt.datetime(2024, 1, 1 + i // 300)) for i in range(600)], SALES_FEED)
+    assert plan_text(merge._latest_by_bucket(rows, 8), "simple").count("Exchange") == 1
+    root = fresh_dir(spark, "upsert-test")
+    merge.create_fact_table(rows, f"{root}/t", 8)
+    assert [len(files) for files in _bucket_files(f"{root}/t").values()] == [1] * 8
+    assert merge.read_fact_table(spark, f"{root}/t").where("ingested_at = timestamp_ntz'2024-01-02'").count() == 300
+
+
+def test_csv_files_hold_a_limited_number_of_rows(spark, monkeypatch):
+    monkeypatch.setattr("martlet.sources.csv.FILE_ROWS", 10)
+    path = fresh_dir(spark, "csv-test")
+    write_csv(spark.range(95).coalesce(1), path)
+    back = read_csv(spark, path, spark.range(1).schema)
+    assert back.count() == 95
+    assert len(back.inputFiles()) == 10
