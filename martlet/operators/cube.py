@@ -2,14 +2,16 @@
 
 Each of the three hierarchies is taken as a whole or down to one of its levels,
 which gives 3 x 4 x 4 groupings. The facts are read once. They are first summed per
-subcategory, month and customer, so that a customer is one row of each group from
-then on and counting customers is counting rows. A customer lives in one city, so
-the counts of cities add up to those of regions and countries.
+subcategory, month and customer, and all rows of a customer are then brought together.
+For each grouping by product and calendar, one row of the customer in each group is
+marked, so that counting customers is adding up marks and no customer has to be
+shuffled once for each grouping. A customer lives in one city, so the counts of cities
+add up to those of regions and countries.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martlet.operators.feed import dedupe_products, latest_deliveries
@@ -38,10 +40,23 @@ def customer_month_sales(sources: dict[str, DataFrame]) -> DataFrame:
             F.sum("quantity").alias("total_quantity"),
             F.count(F.lit(1)).alias("transaction_count"),
         )
+        .repartition("customer_id")
         .join(sources["customers"].select("customer_id", "city_id"), "customer_id")
     )
 
 
+def _customer_marks() -> dict[str, Column]:
+    """For each grouping by product and calendar, 1 on one row of each of a customer's groups and 0 on the others."""
+    marks = {}
+    for p in _levels(PRODUCT):
+        by_month = Window.partitionBy("customer_id", "city_id", *p).orderBy(*CALENDAR)
+        for t in _levels(CALENDAR):
+            # A row's group is a struct, so that only a missing row before it is null, not a missing name.
+            group = F.struct(F.lit(1), *t)
+            marks[f"first_{len(p)}_{len(t)}"] = (~F.lag(group).over(by_month).eqNullSafe(group)).cast("int")
+    return marks
+
+
 def sales_cube(sources: dict[str, DataFrame]) -> DataFrame:
     """One row per grouping and combination of names with at least one sale.
 
@@ -50,14 +65,18 @@ def sales_cube(sources: dict[str, DataFrame]) -> DataFrame:
     tells such a null from a missing name.
     """
     sums = [F.sum(c).alias(c) for c in MEASURES[:3]]
-    kept = ["customer_id", "city_id"]
-    by_customer = customer_month_sales(sources).groupingSets(
-        [[*p, *t, *kept] for p in _levels(PRODUCT) for t in _levels(CALENDAR)], *PRODUCT, *CALENDAR, *kept
+    marks = _customer_marks()
+    by_city = (
+        customer_month_sales(sources)
+        .withColumns(marks)
+        .groupingSets([[*p, *t, "city_id"] for p in _levels(PRODUCT) for t in _levels(CALENDAR)], *PRODUCT, *CALENDAR, "city_id")
+        .agg(*sums, *[F.sum(m).alias(m) for m in marks], *[F.grouping(c).alias(f"all_{c}") for c in PRODUCT + CALENDAR])
     )
-    by_customer = by_customer.agg(*sums, *[F.grouping(c).alias(f"all_{c}") for c in PRODUCT + CALENDAR])
-
     above = [f"all_{c}" for c in PRODUCT + CALENDAR]
-    by_city = by_customer.groupBy(*PRODUCT, *CALENDAR, *above, "city_id").agg(*sums, F.count(F.lit(1)).alias("unique_customers"))
+    depth = [F.lit(len(h)) - sum((F.col(f"all_{c}") for c in h), F.lit(0)) for h in (PRODUCT, CALENDAR)]
+    # Marks are in the order of their groupings: all calendar levels of one product level, then the next.
+    customers = F.get(F.array(*marks), depth[0] * (len(CALENDAR) + 1) + depth[1])
+    by_city = by_city.select(*PRODUCT, *CALENDAR, *above, "city_id", *MEASURES[:3], customers.alias("unique_customers"))
     places = (
         by_city.join(sources["cities"].select("city_id", "city_name", "region_id"), "city_id")
         .join(sources["regions"].select("region_id", "region_name", "country_id"), "region_id")

@@ -71,6 +71,17 @@ def test_cube_tells_a_missing_name_from_a_summed_up_level(spark):
     assert len(rows) == 2 and len({r.level for r in rows}) == 2 and all(r.unique_customers == 1 for r in rows)
 
 
+def test_cube_counts_a_customer_once_in_each_group_without_copying_the_customers_rows(spark):
+    sales = [fact(n, day, product, 1, 1, 1, "10.00", "0.000", "10.00") for n, (day, product) in enumerate([(1, 1), (2, 2), (3, 1), (4, 2)])]
+    result = cube.sales_cube(base_sources(spark, [*sales, fact(9, 1, 1, 2, 1, 1, "10.00", "0.000", "10.00")]))
+    grand = result.where("level = 255").collect()
+    assert [(r.transaction_count, r.unique_customers) for r in grand] == [(5, 2)]
+    per_year = result.where("level = 251").collect()
+    assert {r.year: r.unique_customers for r in per_year} == {2023: 2, 2024: 1}
+    copied = [line for line in plan_text(result, "simple").splitlines() if "Expand" in line]
+    assert copied and not any("customer_id" in line for line in copied)
+
+
 def test_clean_star_loses_no_sale_and_every_key_leads_to_a_row(spark, folder, duck):
     assert_matches_sql(jobs.load_clean_star(spark, folder), duck, clean_star.CLEAN_STAR_SALES_SQL)
     first = {t: spark.table(f"clean_star_{t}").count() for t in [*clean_star.KEYS, "sales_facts"]}
