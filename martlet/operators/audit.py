@@ -195,17 +195,22 @@ def mismatched_rows(left: DataFrame, right: DataFrame) -> DataFrame:
 def reconcile_layouts(star: Layout, snowflake: Layout) -> DataFrame:
     """(query_name, star_rows, snowflake_rows, mismatched_rows) for the five reports."""
     assert star.kind == STAR and snowflake.kind == SNOWFLAKE
-    frames = []
-    for name, report in reports.REPORTS.items():
-        frames.append(
-            mismatched_rows(report(star), report(snowflake)).select(
+    return reconcile_results({name: (report(star), report(snowflake)) for name, report in reports.REPORTS.items()})
+
+
+def reconcile_results(results: dict[str, tuple[DataFrame, DataFrame]]) -> DataFrame:
+    """(query_name, star_rows, snowflake_rows, mismatched_rows) for each report's results on the star and the snowflake."""
+    return _union(
+        [
+            mismatched_rows(star, snowflake).select(
                 F.lit(name).alias("query_name"),
                 F.col("left_rows").alias("star_rows"),
                 F.col("right_rows").alias("snowflake_rows"),
                 "mismatched_rows",
             )
-        )
-    return _union(frames)
+            for name, (star, snowflake) in results.items()
+        ]
+    )
 
 
 # Reference SQL over the source tables.

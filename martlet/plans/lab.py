@@ -104,11 +104,13 @@ def time_reports(
     )
 
 
-def reconcile_stored(spark: SparkSession, root: str) -> DataFrame:
-    """Reconcile the five reports between the two stored layouts."""
-    return audit.reconcile_layouts(
-        Layout.stored(spark, f"{root}/{STAR}", STAR),
-        Layout.stored(spark, f"{root}/{SNOWFLAKE}", SNOWFLAKE),
+def reconcile_results(spark: SparkSession, root: str) -> DataFrame:
+    """Reconcile the five reports between the layouts, from the results that their last timed runs stored."""
+    return audit.reconcile_results(
+        {
+            name: tuple(spark.read.parquet(f"{root}/results/{name}_{variant}") for variant in (STAR, SNOWFLAKE))
+            for name in reports.REPORTS
+        }
     )
 
 
@@ -123,7 +125,7 @@ def compare_layouts(
     """
     store_layouts(spark, sources, root)
     measured = time_reports(spark, root, f"{root}/query_log", warmups, runs)
-    reconcile_stored(spark, root).write.mode("overwrite").parquet(f"{root}/reconciliation")
+    reconcile_results(spark, root).write.mode("overwrite").parquet(f"{root}/reconciliation")
     return measured, spark.read.parquet(f"{root}/reconciliation")
 
 

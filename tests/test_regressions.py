@@ -6,11 +6,12 @@ import datetime as dt
 
 import pytest
 from compare import assert_matches_sql, rows_of
+from helpers import base_sources, fact
 from pyspark.sql import functions as F
 
 from martlet import jobs
 from martlet.model import QUERY_TIMINGS, SALES_FEED
-from martlet.operators import audit, timings
+from martlet.operators import audit, reports, timings
 from martlet.plans import lab
 from martlet.session import fresh_dir
 from martlet.sources.csv import read_csv, write_csv
@@ -76,3 +77,12 @@ def test_layout_comparison_times_every_report_and_stores_its_reconciliation(spar
     assert spark.read.parquet(f"{root}/query_log").count() == 10
     # The test tables name a region without a country, which only the star drops.
     assert sorted(rows_of(check)) == sorted(rows_of(jobs.layout_reconciliation(spark, folder)))
+
+
+def test_layout_comparison_reconciles_the_stored_results_without_running_the_reports_again(spark, monkeypatch):
+    report, calls = reports.top_products, []
+    monkeypatch.setattr(reports, "REPORTS", {"top_products": lambda layout: calls.append(layout.kind) or report(layout)})
+    sources = base_sources(spark, [fact(1, 1, 1, 1, 1, 2, "10.00", "0.000", "20.00")])
+    _, check = lab.compare_layouts(spark, sources, fresh_dir(spark, "comparison-test"), warmups=0, runs=1)
+    assert sorted(calls) == ["snowflake", "star"]
+    assert rows_of(check) == [("top_products", 1, 1, 0)]
