@@ -138,7 +138,9 @@ def category_region_quarter(
     Groups whose exact total is not strictly above ``min_sales`` are dropped.
     Facts are first reduced to one row per (category, customer, quarter, year),
     which bounds what any single customer contributes to the customer join and
-    makes the distinct-customer count a count of those rows' customer ids.
+    makes the distinct-customer count a count of those rows. Only customers whose
+    rows the join may have multiplied are told apart by their ids, so that no task
+    has to remember all its customers a second time.
     With ``approximate_customers`` the distinct count is a HyperLogLog++
     estimate with a 1% relative standard deviation.
     """
@@ -158,14 +160,14 @@ def category_region_quarter(
             F.count("discount").alias("discounts"),
         )
     )
-    customers = (
-        F.approx_count_distinct("customer_id", 0.01)
-        if approximate_customers
-        else F.count_distinct("customer_id")
-    )
+    if approximate_customers:
+        placed = layout.with_customer_region(per_customer)
+        customers = F.approx_count_distinct("customer_id", 0.01)
+    else:
+        placed = layout.with_customer_region(per_customer, repeats="repeated")
+        customers = F.count_if(~F.col("repeated")) + F.count_distinct(F.when(F.col("repeated"), F.col("customer_id")))
     grouped = (
-        layout.with_customer_region(per_customer)
-        .groupBy("category_name", "region_name", "quarter", "year")
+        placed.groupBy("category_name", "region_name", "quarter", "year")
         .agg(
             F.sum("amount").alias("amount"),
             F.sum("quantity").alias("quantity"),

@@ -57,6 +57,14 @@ def test_facts_are_aggregated_per_customer_before_the_customer_join(spark, folde
     assert per_customer < min(joins_on_customer)
 
 
+@pytest.mark.parametrize("job", [jobs.category_region_quarter_star, jobs.category_region_quarter_snowflake])
+def test_customers_are_not_grouped_again_once_they_have_a_region(spark, folder, job):
+    keys = re.findall(r"Keys \[\d+\]: \[([^\n]*)\]", plan_text(job(spark, folder)))
+    grouped_by = [{key.split("#")[0] for key in line.split(", ")} for line in keys]
+    assert any("customer_id" in names for names in grouped_by)
+    assert not any({"customer_id", "region_name"} <= names for names in grouped_by)
+
+
 def test_latest_delivery_limits_each_group_before_the_shuffle(spark, folder):
     plan = plan_text(jobs.dedupe_sales_facts(spark, folder))
     assert "WindowGroupLimit" in plan

@@ -8,6 +8,7 @@ from helpers import base_sources, fact
 
 from martlet import jobs
 from martlet.operators import reports
+from martlet.plans.lab import store_layouts
 from martlet.plans.layout import SNOWFLAKE, STAR, Layout
 
 CASES = [
@@ -105,6 +106,22 @@ def test_threshold_is_strict_and_customers_are_distinct(spark):
     assert out == [("Toys", "South", "Q1", 2024, 10000.01, 2, 0.1, 1)]
 
 
+@pytest.mark.parametrize("table", ["customers", "cities", "regions", "countries"])
+def test_customers_count_once_where_a_level_has_repeated_rows(spark, tmp_path, table):
+    facts = [fact(i, 3 + i % 2, 1 + i % 2, 1 + i % 3, 1, 1, "10.00", "0.000", "9000.00") for i in range(1, 25)]
+    sources = base_sources(spark, facts)
+    plain = rows_of(reports.category_region_quarter(Layout.from_sources(STAR, sources), years=(2024,)))
+    sources[table] = sources[table].union(sources[table])
+    store_layouts(spark, sources, str(tmp_path))
+    star, snow = Layout.from_sources(STAR, sources), Layout.from_sources(SNOWFLAKE, sources)
+    doubled = [(*row[:4], 2 * row[4], 2 * row[5], *row[6:]) for row in plain]
+    assert plain
+    for layout in (star, Layout.stored(spark, f"{tmp_path}/star", STAR)):
+        assert rows_of(reports.category_region_quarter(layout, years=(2024,))) == doubled
+    expected = plain if table == "countries" else doubled
+    assert rows_of(reports.category_region_quarter(snow, years=(2024,))) == expected
+
+
 def test_no_facts_gives_no_rows_with_full_schema(spark):
     star, snow = layouts(spark, [])
     for layout in (star, snow):
