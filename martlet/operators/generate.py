@@ -244,18 +244,23 @@ def sales_facts(
     """Sales drawing day, product, customer and salesperson uniformly with replacement.
 
     The unit price is the drawn product's, looked up with an equi-join on the
-    dense product id; quantity is 1..10 and discount 0.000..0.200.
+    dense product id; quantity is 1..10 and discount 0.000..0.200. All other
+    columns follow from the sale's id and are drawn after the lookup, so that a
+    shuffle for it moves two ids per sale.
     """
-    draws = numbered(spark, sizes.facts).select(
+    chosen = numbered(spark, sizes.facts).select(
+        "id", uniform_int(seed, "fact_product", 1, sizes.products).alias("product_id")
+    )
+    priced = chosen.join(product_table.select("product_id", "unit_price"), "product_id").select(
         F.col("id").alias("sale_id"),
         uniform_int(seed, "fact_day", 1, sizes.days).alias("time_id"),
-        uniform_int(seed, "fact_product", 1, sizes.products).alias("product_id"),
+        "product_id",
         uniform_int(seed, "fact_customer", 1, sizes.customers).alias("customer_id"),
         uniform_int(seed, "fact_salesperson", 1, sizes.salespeople).alias("salesperson_id"),
         uniform_int(seed, "fact_quantity", 1, 10).cast("int").alias("quantity"),
+        "unit_price",
         (uniform_int(seed, "fact_discount", 0, 200).cast("decimal(4,0)") / 1000).cast(RATE).alias("discount"),
     )
-    priced = draws.join(product_table.select("product_id", "unit_price"), "product_id")
     return conform(priced.withColumn("total_amount", net_amount()), SALES_FACTS)
 
 

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 from decimal import Decimal
 
-from compare import assert_matches_sql, rows_of
+from compare import assert_matches_sql, plan_text, rows_of
 
 from martlet import jobs
 from martlet.operators import audit, generate
@@ -31,6 +32,14 @@ def test_product_codes_never_truncate(spark):
     assert codes == {7: "PRD00007", 123456: "PRD123456"}
 
 
+def test_price_lookup_shuffles_only_the_ids_of_a_sale(spark):
+    products = generate.products(spark, 7, SMALL)
+    several_tasks = Sizes(products=60, facts=2 * generate.ROWS_PER_TASK)
+    plan = plan_text(generate.sales_facts(spark, 7, products.hint("merge"), several_tasks))
+    shuffled = re.findall(r"\) Exchange\s+Input \[(\d+)\]", plan)
+    assert shuffled and set(shuffled) == {"2"}
+
+
 def test_generated_values_stay_in_range(spark):
     products = generate.products(spark, 7, SMALL)
     row = products.selectExpr(
